@@ -217,15 +217,14 @@ def classify(train: DataFrame, queries: DataFrame, dim: int, k: int, method: str
     if collapse:
         train = collapse_training(train, k)
         # One query per distinct vector, named by the smallest query id holding it.
-        distinct_q = queries.groupBy("features").agg(F.min("id").alias("id"))
-        neigh = nearest(train, distinct_q, dim, k, method)
-        pred = majority(vote_counts(neigh))
-        keyed = distinct_q.withColumnRenamed("id", "_vid")
+        vectors = queries.groupBy(F.col("features").alias("_qv")).agg(F.min("id").alias("_vid"))
+        neigh = nearest(train, vectors.select(F.col("_vid").alias("id"), F.col("_qv").alias("features")),
+                        dim, k, method)
+        pred = majority(vote_counts(neigh)).withColumnRenamed("query_id", "_vid")
         return (
-            queries.select(F.col("id").alias("query_id"), "features")
-            .join(keyed, "features")
-            .join(pred.withColumnRenamed("query_id", "_vid"), "_vid")
-            .select("query_id", "predicted_class", "vote_count")
+            queries.join(vectors, queries["features"] == vectors["_qv"])
+            .join(pred, "_vid")
+            .select(F.col("id").alias("query_id"), "predicted_class", "vote_count")
         )
     neigh = nearest(train, queries, dim, k, method)
     return majority(vote_counts(neigh))
