@@ -34,20 +34,21 @@ SCORE_DECIMALS = 9
 class NaiveBayesModel:
     """Model tables: per-class counts and the sparse contingency table."""
 
-    classes: DataFrame  # label, class_count, total_count
-    counts: DataFrame   # label, attr_idx, attr_value, attr_count
+    classes: DataFrame  # *group, label, class_count, total_count
+    counts: DataFrame   # *group, label, attr_idx, attr_value, attr_count
+    group: tuple[str, ...] = ()
 
     def priors(self) -> DataFrame:
         """``label, prior`` with prior = N_c / N."""
         return self.classes.select(
-            "label", (F.col("class_count") / F.col("total_count")).alias("prior")
+            *self.group, "label", (F.col("class_count") / F.col("total_count")).alias("prior")
         )
 
     def likelihoods(self) -> DataFrame:
         """``label, attr_idx, attr_value, attr_count, likelihood`` for observed cells."""
-        cls = F.broadcast(self.classes.select("label", "class_count"))
-        return self.counts.join(cls, "label").select(
-            "label", "attr_idx", "attr_value", "attr_count",
+        cls = broadcast_if_small(self.classes.select(*self.group, "label", "class_count"))
+        return self.counts.join(cls, [*self.group, "label"]).select(
+            *self.group, "label", "attr_idx", "attr_value", "attr_count",
             ((F.col("attr_count") + 1) / (F.col("class_count") + 1)).alias("likelihood"),
         )
 
@@ -65,27 +66,31 @@ def feature_cells(df: DataFrame, id_col: str, features_col: str, label_col: str)
     )
 
 
-def class_counts(df: DataFrame, label_col: str) -> DataFrame:
-    """``label, class_count, total_count``; total is the sum over the class rows."""
-    counts = df.groupBy(F.col(label_col).alias("label")).agg(F.count(F.lit(1)).alias("class_count"))
+def class_counts(df: DataFrame, label_col: str, group: tuple[str, ...] = ()) -> DataFrame:
+    """``*group, label, class_count, total_count``; total is the sum over the class rows."""
+    counts = df.groupBy(*group, F.col(label_col).alias("label")).agg(F.count(F.lit(1)).alias("class_count"))
     # The window runs over one row per class, not over data rows.
-    return counts.withColumn("total_count", F.sum("class_count").over(Window.partitionBy()))
+    return counts.withColumn("total_count", F.sum("class_count").over(Window.partitionBy(*group)))
 
 
-def fit(df: DataFrame, features_col: str = "features", label_col: str = "label") -> NaiveBayesModel:
-    """Fit on rows with an ``array<string>`` of features and a non-NULL label."""
+def fit(df: DataFrame, features_col: str = "features", label_col: str = "label",
+        group: tuple[str, ...] = ()) -> NaiveBayesModel:
+    """Fit on rows with an ``array<string>`` of features and a label.
+
+    Rows whose label is NULL are not training rows and are left out.  With
+    ``group`` columns, one model is fitted per group value.
+    """
     labelled = df.select(
-        F.col(features_col).alias("features"),
-        F.coalesce(F.col(label_col), F.raise_error(F.lit("training label is NULL"))).alias("label"),
-    )
-    classes = class_counts(labelled, "label")
+        *group, F.col(features_col).alias("features"), F.col(label_col).alias("label"),
+    ).filter(F.col("label").isNotNull())
+    classes = class_counts(labelled, "label", group)
     cells = labelled.select(
-        "label", F.posexplode("features").alias("attr_idx", "attr_value")
+        *group, "label", F.posexplode("features").alias("attr_idx", "attr_value")
     ).filter(F.col("attr_value").isNotNull())
     counts = cells.groupBy(
-        "label", F.col("attr_idx").cast("int").alias("attr_idx"), "attr_value"
+        *group, "label", F.col("attr_idx").cast("int").alias("attr_idx"), "attr_value"
     ).agg(F.count(F.lit(1)).alias("attr_count"))
-    return NaiveBayesModel(classes=classes, counts=counts)
+    return NaiveBayesModel(classes=classes, counts=counts, group=tuple(group))
 
 
 def _cell_key(pos: Column, value: Column) -> Column:
@@ -95,27 +100,32 @@ def _cell_key(pos: Column, value: Column) -> Column:
 def _model_row(model: NaiveBayesModel) -> DataFrame:
     """The model as one row: ``cls`` (classes sorted by label) and ``lik``
     (map from position-and-value to a map from label to log-likelihood)."""
+    g = list(model.group)
     cls = model.classes.select(
-        "label",
+        *g, "label",
         F.log(F.col("class_count") / F.col("total_count")).alias("log_prior"),
         F.log(F.lit(1.0) / (F.col("class_count") + 1)).alias("log_unseen"),
     )
-    cls_row = cls.groupBy().agg(
+    cls_row = cls.groupBy(*g).agg(
         F.array_sort(F.collect_list(F.struct("label", "log_prior", "log_unseen"))).alias("cls")
     )
     lik = model.likelihoods().select(
-        _cell_key(F.col("attr_idx"), F.col("attr_value")).alias("key"),
+        *g, _cell_key(F.col("attr_idx"), F.col("attr_value")).alias("key"),
         "label",
         F.log("likelihood").alias("ll"),
     )
-    per_key = lik.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("label", "ll"))).alias("m"))
-    lik_row = per_key.groupBy().agg(
+    per_key = lik.groupBy(*g, "key").agg(F.map_from_entries(F.collect_list(F.struct("label", "ll"))).alias("m"))
+    lik_row = per_key.groupBy(*g).agg(
         F.coalesce(
             F.map_from_entries(F.collect_list(F.struct("key", "m"))),
             F.create_map().cast("map<string,map<string,double>>"),
         ).alias("lik")
     )
-    return cls_row.crossJoin(lik_row)
+    if not g:
+        return cls_row.crossJoin(lik_row)
+    return cls_row.join(lik_row, g, "left").withColumn(
+        "lik", F.coalesce(F.col("lik"), F.create_map().cast("map<string,map<string,double>>"))
+    )
 
 
 def _cell_ll(lik: Column, cls: Column, pos: Column, value: Column) -> Column:
@@ -135,9 +145,8 @@ def _scored(model: NaiveBayesModel, queries: DataFrame, features_col: str) -> Da
         total = F.aggregate(cells, c["log_prior"], lambda acc, x: acc + x)
         return F.struct(c["label"].alias("label"), total.alias("log_score"))
 
-    return queries.crossJoin(model_row).withColumn("_scores", F.transform(F.col("cls"), class_score)).drop(
-        "cls", "lik"
-    )
+    joined = queries.join(model_row, list(model.group)) if model.group else queries.crossJoin(model_row)
+    return joined.withColumn("_scores", F.transform(F.col("cls"), class_score)).drop("cls", "lik")
 
 
 def _model_is_small(model: NaiveBayesModel) -> bool:
@@ -149,20 +158,22 @@ def log_scores(model: NaiveBayesModel, queries: DataFrame, id_col: str = "id",
     """``id, label, log_score`` for every query row and training class."""
     if not _model_is_small(model):
         return _log_scores_by_join(model, queries, id_col, features_col)
-    scored = _scored(model, queries.select(F.col(id_col).alias("id"), features_col), features_col)
+    g = list(model.group)
+    scored = _scored(model, queries.select(F.col(id_col).alias("id"), *g, features_col), features_col)
     return scored.select("id", F.explode("_scores").alias("s")).select("id", "s.label", "s.log_score")
 
 
 def likelihood_lookup(model: NaiveBayesModel, queries: DataFrame, id_col: str = "id",
                       features_col: str = "features") -> DataFrame:
     """``id, label, attr_idx, likelihood, is_unseen`` per query, class and position."""
-    cls = broadcast_if_small(model.classes.select("label", "class_count"))
+    g = list(model.group)
+    cls = broadcast_if_small(model.classes.select(*g, "label", "class_count"))
     cells = queries.select(
-        F.col(id_col).alias("id"), F.posexplode(features_col).alias("attr_idx", "attr_value")
+        F.col(id_col).alias("id"), *g, F.posexplode(features_col).alias("attr_idx", "attr_value")
     ).withColumn("attr_idx", F.col("attr_idx").cast("int"))
-    grid = cells.crossJoin(cls)
+    grid = cells.join(cls, g) if g else cells.crossJoin(cls)
     counts = broadcast_if_small(model.counts)
-    looked = grid.join(counts, ["label", "attr_idx", "attr_value"], "left")
+    looked = grid.join(counts, [*g, "label", "attr_idx", "attr_value"], "left")
     unseen = F.col("attr_count").isNull()
     return looked.select(
         "id", "label", "attr_idx",
@@ -175,10 +186,12 @@ def likelihood_lookup(model: NaiveBayesModel, queries: DataFrame, id_col: str =
 
 def _log_scores_by_join(model: NaiveBayesModel, queries: DataFrame, id_col: str,
                         features_col: str) -> DataFrame:
+    g = list(model.group)
     cls = model.classes.select(
-        "label", F.log(F.col("class_count") / F.col("total_count")).alias("log_prior")
+        *g, "label", F.log(F.col("class_count") / F.col("total_count")).alias("log_prior")
     )
-    base = queries.select(F.col(id_col).alias("id")).crossJoin(F.broadcast(cls))
+    ids = queries.select(F.col(id_col).alias("id"), *g)
+    base = ids.join(F.broadcast(cls), g) if g else ids.crossJoin(F.broadcast(cls))
     cells = likelihood_lookup(model, queries, id_col, features_col)
     sums = cells.groupBy("id", "label").agg(F.sum(F.log("likelihood")).alias("_ll"))
     return base.join(sums, ["id", "label"], "left").select(
@@ -210,7 +223,8 @@ def predict(model: NaiveBayesModel, queries: DataFrame, id_col: str = "id",
         base = queries.select(F.col(id_col).alias("id"), *keep)
         out = base.join(best, "id", "left")
     else:
-        scored = _scored(model, queries.select(F.col(id_col).alias("id"), features_col, *keep), features_col)
+        g = [c for c in model.group if c not in keep]
+        scored = _scored(model, queries.select(F.col(id_col).alias("id"), *g, features_col, *keep), features_col)
         out = scored.withColumn("b", _best(F.col("_scores")))
     return out.select(
         F.col("id").alias(id_col), *keep,
