@@ -19,11 +19,11 @@ def accuracy_row(pairs: DataFrame, label: str = "label", predicted: str = "predi
 
 
 def class_metrics(pairs: DataFrame, classes: DataFrame, group: str = "run_name",
-                  label: str = "label", predicted: str = "predicted") -> DataFrame:
+                  label: str = "label", predicted: str = "predicted", runs: DataFrame | None = None) -> DataFrame:
     """Precision, recall and F1 per ``group`` and class.
 
-    ``classes`` has one column ``label``; every group gets a row for every
-    class, even with no pairs.  Counts are found in one pass: each pair adds
+    ``classes`` has one column ``label``; every group (from ``runs`` when
+    given, else those present in ``pairs``) gets a row for every class.  Counts are found in one pass: each pair adds
     to its true class and to its predicted class.
     """
     hits = pairs.select(
@@ -38,7 +38,8 @@ def class_metrics(pairs: DataFrame, classes: DataFrame, group: str = "run_name",
         F.sum("h.t").alias("n_true"), F.sum("h.p").alias("n_pred"),
         F.sum(F.coalesce(F.col("h.tp"), F.lit(0))).alias("n_tp"),
     )
-    grid = pairs.select(group).distinct().crossJoin(F.broadcast(classes.select("label").distinct()))
+    groups = runs.select(group) if runs is not None else pairs.select(group)
+    grid = groups.distinct().crossJoin(F.broadcast(classes.select("label").distinct()))
     out = grid.join(counts, [group, "label"], "left").select(
         group, "label",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("n_true", "n_pred", "n_tp")],
