@@ -25,9 +25,11 @@ Two exact search strategies give identical results:
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,8 +42,15 @@ SQL_PAIR_LIMIT = 4_000_000
 # Rows per training block and per query block in the blocked strategy.
 TRAIN_BLOCK_ROWS = 25_000
 QUERY_BLOCK_ROWS = 4_000
-# Queries handled at once inside a block pair (bounds task memory).
-QUERY_CHUNK = 256
+MIN_BLOCK_ROWS = 1_000
+# Queries handled at once inside a block pair, and the largest number of
+# distances held at once (bounds task memory and keeps buffers in cache).
+QUERY_CHUNK = 1024
+CHUNK_CELLS = 262_144
+
+# The block search runs in Python workers; ship this module's code with the
+# task instead of requiring the library to be installed on every executor.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 NEIGHBOUR_SCHEMA = T.StructType([
     T.StructField("query_id", T.LongType()),
@@ -82,36 +91,64 @@ def rank_neighbours(candidates: DataFrame, k: int, partition: list[str] | None =
     return candidates.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
 
 
+def _small_integers(x: np.ndarray) -> bool:
+    """True when every value is an integer of magnitude below 2**20."""
+    return bool(np.all(np.abs(x) < 2.0 ** 20) and np.all(np.floor(x) == x))
+
+
 def _block_topk(k: int, dim: int):
     def run(key, train_pdf: pd.DataFrame, query_pdf: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({"query_id": pd.Series(dtype="int64"), "train_id": pd.Series(dtype="int64"),
-                              "label": pd.Series(dtype="object"), "distance": pd.Series(dtype="float64")})
         if train_pdf.empty or query_pdf.empty:
-            return empty
+            return pd.DataFrame({"query_id": pd.Series(dtype="int64"), "train_id": pd.Series(dtype="int64"),
+                                 "label": pd.Series(dtype="object"), "distance": pd.Series(dtype="float64")})
+        # Training rows sorted by id, so that column order breaks distance ties.
+        train_pdf = train_pdf.sort_values("id", kind="stable")
         tx = np.stack(train_pdf["features"].to_numpy()).astype(np.float64).reshape(len(train_pdf), dim)
+        tcols = [np.ascontiguousarray(tx[:, j]) for j in range(dim)]
         tid = train_pdf["id"].to_numpy(dtype=np.int64)
         tlab = train_pdf["label"].to_numpy(dtype=object)
         qx = np.stack(query_pdf["features"].to_numpy()).astype(np.float64).reshape(len(query_pdf), dim)
         qid = query_pdf["id"].to_numpy(dtype=np.int64)
-        kk = min(k, len(tid))
+        nt, kk = len(tid), min(k, len(tid))
+        chunk = max(1, min(QUERY_CHUNK, CHUNK_CELLS // nt))
+        # With small integer coordinates (such as category codes) every
+        # partial sum is an exact integer, so a matrix product gives the same
+        # squared distances as the term-by-term sum, much faster.
+        integral = _small_integers(tx) and _small_integers(qx)
+        if integral:
+            tn = (tx * tx).sum(axis=1)
+        acc = np.empty((chunk, nt))
+        buf = np.empty((chunk, nt))
         out_q, out_t, out_d = [], [], []
-        for start in range(0, len(qid), QUERY_CHUNK):
-            qc = qx[start:start + QUERY_CHUNK]
-            # Sum squared differences position by position, left to right, as
-            # the SQL strategy does, so both give bit-identical distances.
-            acc = np.zeros((len(qc), len(tid)))
-            for j in range(dim):
-                diff = tx[None, :, j] - qc[:, j:j + 1]
-                acc += diff * diff
-            dist = np.sqrt(acc)
-            kth = np.partition(dist, kk - 1, axis=1)[:, kk - 1]
-            for r in range(len(qc)):
-                cand = np.nonzero(dist[r] <= kth[r])[0]
-                order = np.lexsort((tid[cand], dist[r, cand]))[:kk]
-                sel = cand[order]
-                out_q.append(np.full(len(sel), qid[start + r], dtype=np.int64))
-                out_t.append(sel)
-                out_d.append(dist[r, sel])
+        for start in range(0, len(qid), chunk):
+            qc = qx[start:start + chunk]
+            m = len(qc)
+            a, b = acc[:m], buf[:m]
+            if integral:
+                np.matmul(qc, tx.T, out=a)
+                a *= -2.0
+                a += tn[None, :]
+                a += (qc * qc).sum(axis=1)[:, None]
+            # Otherwise sum squared differences position by position, left to
+            # right, as the SQL strategy does, for bit-identical distances.
+            for j in range(0 if not integral else dim, dim):
+                np.subtract(tcols[j][None, :], qc[:, j:j + 1], out=b)
+                np.multiply(b, b, out=b)
+                if j == 0:
+                    a[...] = b
+                else:
+                    np.add(a, b, out=a)
+            np.sqrt(a, out=a)
+            kth = np.partition(a, kk - 1, axis=1)[:, kk - 1]
+            rows, cols = np.nonzero(a <= kth[:, None])
+            dv = a[rows, cols]
+            order = np.lexsort((cols, dv, rows))
+            rows, cols, dv = rows[order], cols[order], dv[order]
+            first = np.searchsorted(rows, np.arange(m))
+            keep = (np.arange(len(rows)) - first[rows]) < kk
+            out_q.append(qid[start + rows[keep]])
+            out_t.append(cols[keep])
+            out_d.append(dv[keep])
         idx = np.concatenate(out_t)
         return pd.DataFrame({
             "query_id": np.concatenate(out_q),
@@ -126,8 +163,13 @@ def _block_topk(k: int, dim: int):
 def blocked_candidates(train: DataFrame, queries: DataFrame, dim: int, k: int,
                        n_train: int, n_query: int) -> DataFrame:
     """Per query and training block, the k nearest candidates (see module doc)."""
-    tb = max(1, math.ceil(n_train / TRAIN_BLOCK_ROWS))
     qb = max(1, math.ceil(n_query / QUERY_BLOCK_ROWS))
+    tb = max(1, math.ceil(n_train / TRAIN_BLOCK_ROWS))
+    # Enough block pairs to keep every core busy, without splitting blocks
+    # below a useful size.
+    target = 2 * train.sparkSession.sparkContext.defaultParallelism
+    if tb * qb < target:
+        tb = max(tb, min(math.ceil(target / qb), math.ceil(n_train / MIN_BLOCK_ROWS)))
     t = train.select("id", "label", "features", F.pmod(F.xxhash64("id"), F.lit(tb)).alias("tb")).withColumn(
         "qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1)))
     )

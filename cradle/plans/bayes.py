@@ -218,11 +218,18 @@ def nb_orders_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _coded_examples(apps: DataFrame) -> DataFrame:
-    """Applications with all attributes present, coded by sorted distinct value, as double vectors."""
-    dictionary = category_dictionary(apps, list(ATTRIBUTES))
+def _coded_examples(apps: DataFrame, out_dir: str) -> DataFrame:
+    """Applications coded by sorted distinct value per attribute, as double vectors.
+
+    The dictionary and the coded table are written under ``out_dir``: the
+    search below reads the coded rows several times (sizes, blocks), and
+    reading files is cheaper and safer than recomputing the lineage.
+    """
+    dictionary = write_and_read(category_dictionary(apps, list(ATTRIBUTES)), f"{out_dir}/dictionary")
     coded = encode_columns(apps, dictionary, {a: f"_code_{a}" for a in ATTRIBUTES})
-    return coded.withColumn("codes", F.array(*[F.col(f"_code_{a}").cast("double") for a in ATTRIBUTES]))
+    coded = coded.withColumn("codes", F.array(*[F.col(f"_code_{a}").cast("double") for a in ATTRIBUTES]))
+    return write_and_read(coded.select("app_id", "decision", "label", "is_test", "features", "codes"),
+                          f"{out_dir}/coded")
 
 
 def _hit(col: str) -> F.Column:
@@ -234,7 +241,7 @@ def knn_vs_nb_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     apps = with_features(normalized_applications(spark, data_dir))
     examples = apps.filter(F.col("decision").isNotNull() & all_present(apps))
     examples = with_hash_split(examples.withColumn("label", F.col("decision")), "app_id")
-    coded = _coded_examples(examples)
+    coded = _coded_examples(examples, work_path(spark, "knn_vs_nb_examples", data_dir))
     train, test = coded.filter(~F.col("is_test")), coded.filter(F.col("is_test"))
     knn_pred = knn.classify(
         train.select(F.col("app_id").alias("id"), F.col("codes").alias("features"), "label"),
@@ -267,7 +274,9 @@ def knn_classify_undecided(spark: SparkSession, data_dir: str) -> DataFrame:
         apps.filter(~all_present(apps)).select("app_id", "decision", "features"),
         work_path(spark, "knn_undecided_quarantine", data_dir),
     )
-    eligible = _coded_examples(apps.filter(all_present(apps)))
+    eligible = apps.filter(all_present(apps)).withColumn("label", F.col("decision")).withColumn(
+        "is_test", F.lit(False))
+    eligible = _coded_examples(eligible, work_path(spark, "knn_undecided_examples", data_dir))
     train = eligible.filter(F.col("decision").isNotNull()).select(
         F.col("app_id").alias("id"), F.col("codes").alias("features"), F.col("decision").alias("label")
     )

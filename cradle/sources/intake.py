@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cradle.functions.text import WHITESPACE_CLASS, clean_value
+from cradle.functions.text import WHITESPACE_CLASS
 from cradle.operators.domain import ATTRIBUTES, CLASS_NAME
 from cradle.session import BROADCAST_ROW_LIMIT, has_at_most
 
@@ -27,22 +27,31 @@ def stripped_line(line: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(line, "^\\uFEFF", ""), "\\r$", "")
 
 
+def unquoted_line(line: Column) -> Column:
+    """The prepared line with every field wholly enclosed in double quotes unquoted.
+
+    A field is a run of characters between commas, so a quoted field cannot
+    hold a comma; the rewrite is one regular expression over the line.
+    """
+    return F.regexp_replace(stripped_line(line), '(^|,)"([^,]*)"(?=,|$)', "$1$2")
+
+
 def split_fields(line: Column) -> Column:
-    """``array<string>`` of the fields of a prepared line, quotes removed."""
-    parts = F.split(stripped_line(line), ",", -1)
-    return F.transform(
-        parts,
-        lambda f: F.when(
-            (F.length(f) >= 2) & f.startswith('"') & f.endswith('"'),
-            F.substring(f, 2, F.length(f) - 2),
-        ).otherwise(f),
-    )
+    """``array<string>`` of the fields of a line, quotes removed, values as written."""
+    return F.split(unquoted_line(line), ",", -1)
+
+
+def normalized_fields(line: Column) -> Column:
+    """``array<string>`` of the fields, each trimmed of white space and lower-cased."""
+    ws = WHITESPACE_CLASS
+    trimmed = F.regexp_replace(unquoted_line(line), f"{ws}+(?=,|$)|(?<=^|,){ws}+", "")
+    return F.split(F.lower(trimmed), ",", -1)
 
 
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``_fields`` (the split fields) and ``_norm`` (each field cleaned)."""
     return lines.withColumn("_fields", split_fields(F.col(line_col))).withColumn(
-        "_norm", F.transform("_fields", lambda f: clean_value(f))
+        "_norm", normalized_fields(F.col(line_col))
     )
 
 

@@ -6,5 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """Read table ``name`` stored as ``<data_dir>/<name>.parquet``.
+
+    A table stored in fewer splits than the cluster has cores (a small file
+    with one row group cannot be split) is spread round-robin over the
+    cores, so row-wise parsing and checks run in parallel.  Large tables
+    already arrive in many splits and are left as they are.
+    """
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
