@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cradle.functions.vectors import vector_problem
 from cradle.operators import knn
 from cradle.operators.split import with_hash_split
 from cradle.plans.common import BUCKET_SQL
@@ -159,16 +160,23 @@ EMBEDDING_DIM = 64
 
 
 def knn_embeddings_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-neighbour predictions for a 30% hash hold-out of the embeddings."""
+    """Five-neighbour predictions for a 30% hash hold-out of the embeddings.
+
+    Embeddings whose vector is missing, of the wrong length or not finite
+    (or, for training, whose label is missing) do not take part in the
+    search; a test row without a usable vector gets no prediction.
+    """
     emb = read_table(spark, data_dir, "embeddings").select(
         F.col("vec_id").cast("bigint").alias("id"),
         F.col("embedding").cast("array<double>").alias("features"),
         F.col("label").cast("string").alias("label"),
     )
-    rows = with_hash_split(emb, "id")
-    train = rows.filter(~F.col("is_test")).select("id", "features", "label")
+    rows = with_hash_split(emb, "id").withColumn("_bad", vector_problem("features", EMBEDDING_DIM))
+    train = rows.filter(~F.col("is_test") & F.col("_bad").isNull() & F.col("label").isNotNull()).select(
+        "id", "features", "label")
     test = rows.filter(F.col("is_test"))
-    pred = knn.classify(train, test.select("id", "features"), EMBEDDING_DIM, DEFAULT_K)
+    pred = knn.classify(train, test.filter(F.col("_bad").isNull()).select("id", "features"), EMBEDDING_DIM,
+                        DEFAULT_K)
     return test.select("id", "label").join(pred.select(F.col("query_id").alias("id"), "predicted_class"), "id",
                                            "left").select(
         "id", "label", "predicted_class",
@@ -269,9 +277,13 @@ FROM pts CROSS JOIN ks LEFT JOIN pred ON pred.query_id = pts.id AND pred.k = ks.
 
 KNN_EMBEDDINGS_HOLDOUT_SQL = """
 WITH e AS (SELECT vec_id AS id, CAST(embedding AS DOUBLE[]) AS vec, CAST(label AS VARCHAR) AS label,
-           """ + BUCKET_SQL.format(id="vec_id") + """ < 30 AS is_test FROM embeddings),
-pairs AS (SELECT q.id AS qid, t.id AS tid, t.label, list_distance(q.vec, t.vec) AS d FROM e q, e t
-          WHERE q.is_test AND NOT t.is_test),
+           """ + BUCKET_SQL.format(id="vec_id") + """ < 30 AS is_test,
+           coalesce(len(embedding) = 64 AND len(list_filter(embedding, lambda x: x IS NULL OR isnan(x) OR isinf(x))) = 0,
+                    false) AS ok
+           FROM embeddings),
+tr AS MATERIALIZED (SELECT * FROM e WHERE NOT is_test AND ok AND label IS NOT NULL),
+qs AS MATERIALIZED (SELECT * FROM e WHERE is_test AND ok),
+pairs AS (SELECT q.id AS qid, t.id AS tid, t.label, list_distance(q.vec, t.vec) AS d FROM qs q, tr t),
 nn AS (SELECT *, row_number() OVER (PARTITION BY qid ORDER BY d, tid) AS rk FROM pairs QUALIFY rk <= 5),
 votes AS (SELECT qid, label, count(*) AS vc, min(rk) AS br FROM nn GROUP BY ALL),
 pred AS (SELECT qid, arg_min(label, (-vc, br)) AS p FROM votes GROUP BY qid)
