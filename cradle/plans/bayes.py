@@ -110,12 +110,12 @@ def undecided_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nb_classify_undecided(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions for undecided applications, written as a table (reruns overwrite)."""
-    return write_and_read(undecided_predictions(spark, data_dir), work_path(spark, "nb_undecided", data_dir))
+    return write_and_read(undecided_predictions(spark, data_dir), work_path(spark, "nb_undecided", data_dir, stable=True))
 
 
 def prediction_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Undecided-application predictions written to a Parquet folder and read back."""
-    return write_and_read(undecided_predictions(spark, data_dir), work_path(spark, "prediction_sink", data_dir))
+    return write_and_read(undecided_predictions(spark, data_dir), work_path(spark, "prediction_sink", data_dir, stable=True))
 
 
 def nb_kfold_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

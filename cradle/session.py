@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,14 +42,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def work_path(spark: SparkSession, job: str, *inputs: str) -> str:
-    """Folder for the written tables of ``job`` run over ``inputs``.
+def work_path(spark: SparkSession, job: str, *inputs: str, stable: bool = False) -> str:
+    """Folder under the shared checkpoint root for tables written by ``job``.
 
-    The folder depends only on the job name and its input paths, so a rerun
-    over the same inputs overwrites its own earlier output.
+    With ``stable`` the folder depends only on the job name and its input
+    paths: a rerun over the same inputs replaces the job's earlier output
+    (result tables) or resumes from it (stream checkpoints).  Otherwise every
+    call gets a fresh folder, so intermediate tables written by one call never
+    replace files that a DataFrame from an earlier call still reads.
     """
     digest = hashlib.sha1("\x00".join(os.path.abspath(p) for p in inputs).encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/cradle/{job}/{digest}"
+    path = f"{checkpoint_root(spark)}/cradle/{job}/{digest}"
+    return path if stable else f"{path}/run-{uuid.uuid4().hex[:12]}"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
