@@ -96,7 +96,9 @@ def _small_integers(x: np.ndarray) -> bool:
     return bool(np.all(np.abs(x) < 2.0 ** 20) and np.all(np.floor(x) == x))
 
 
-def _block_topk(k: int, dim: int):
+def block_topk_function(k: int, dim: int):
+    """Function for ``cogroup().applyInPandas``: k nearest of each query within a block pair."""
+
     def run(key, train_pdf: pd.DataFrame, query_pdf: pd.DataFrame) -> pd.DataFrame:
         if train_pdf.empty or query_pdf.empty:
             return pd.DataFrame({"query_id": pd.Series(dtype="int64"), "train_id": pd.Series(dtype="int64"),
@@ -179,7 +181,7 @@ def blocked_candidates(train: DataFrame, queries: DataFrame, dim: int, k: int,
     return (
         t.groupBy("tb", "qb")
         .cogroup(q.groupBy("tb", "qb"))
-        .applyInPandas(_block_topk(k, dim), NEIGHBOUR_SCHEMA)
+        .applyInPandas(block_topk_function(k, dim), NEIGHBOUR_SCHEMA)
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cradle.functions.vectors import vector_problem
-from cradle.operators import knn
+from cradle.operators import approx_knn, knn
 from cradle.operators.split import with_hash_split
 from cradle.plans.common import BUCKET_SQL
 from cradle.session import work_path
@@ -155,6 +155,18 @@ def knn_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("accuracy", F.try_divide(F.col("n_correct").cast("double"), F.col("n_test")))
 
 
+def knn_approx_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate five nearest labelled points per valid query (exact distances, probed cells only)."""
+    near = approx_knn.approx_nearest(_train(spark, data_dir), _queries(spark, data_dir), FEATURE_DIM, DEFAULT_K)
+    return near.select("query_id", "train_id", "label", "distance")
+
+
+def knn_approx_classify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate five-neighbour label for every valid query vector."""
+    pred = approx_knn.approx_classify(_train(spark, data_dir), _queries(spark, data_dir), FEATURE_DIM, DEFAULT_K)
+    return pred.select("query_id", "predicted_class")
+
+
 # Dimension of the stored embeddings.
 EMBEDDING_DIM = 64
 
