@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cradle.session import BROADCAST_ROW_LIMIT, broadcast_if_small, has_at_most
+from cradle.sources.sinks import write_and_read
 
 # Number of decimals scores are rounded to before they are compared.
 SCORE_DECIMALS = 9
@@ -53,6 +54,20 @@ class NaiveBayesModel:
         )
 
 
+def materialize(model: NaiveBayesModel, path: str) -> NaiveBayesModel:
+    """Write the model tables under ``path`` and return the model read back.
+
+    The tables are small (classes times observed values), and scoring reads
+    them several times: size check, broadcast row, lookups.  Reading them
+    back avoids recounting the training data each time.
+    """
+    return NaiveBayesModel(
+        classes=write_and_read(model.classes, f"{path}/classes"),
+        counts=write_and_read(model.counts, f"{path}/counts"),
+        group=model.group,
+    )
+
+
 def feature_cells(df: DataFrame, id_col: str, features_col: str, label_col: str) -> DataFrame:
     """Long form ``id, label, attr_idx, attr_value`` of the non-NULL feature cells."""
     return (

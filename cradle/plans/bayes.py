@@ -24,17 +24,33 @@ APPLICATION_K = 5
 
 
 def _decided(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decided current applications with ``features``, ``label`` and the hash split."""
+    """Decided current applications with ``features``, ``label`` and the hash split.
+
+    Written once per call: the model is fitted on one side and applied to the
+    other, and reading the written rows twice is cheaper than recomputing
+    the current revisions and their normalisation twice.
+    """
     df = with_features(normalized_applications(spark, data_dir)).filter(F.col("decision").isNotNull())
-    return with_hash_split(df.withColumn("label", F.col("decision")), "app_id")
+    df = with_hash_split(df.withColumn("label", F.col("decision")), "app_id").select(
+        "app_id", "office_id", "submitted_at", *ATTRIBUTES, "decision", "label", "features", "bucket", "is_test")
+    return write_and_read(df, work_path(spark, "decided_applications", data_dir))
 
 
-def _model(spark: SparkSession, data_dir: str) -> nb.NaiveBayesModel:
-    return nb.fit(_decided(spark, data_dir).filter(~F.col("is_test")), "features", "label")
+def _fit(spark: SparkSession, data_dir: str, rows: DataFrame, label: str = "label",
+         group: tuple[str, ...] = ()) -> nb.NaiveBayesModel:
+    """Fit and write the model tables for this call."""
+    model = nb.fit(rows, "features", label, group=group)
+    return nb.materialize(model, work_path(spark, "nb_model_tables", data_dir))
 
 
-def _test(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _decided(spark, data_dir).filter(F.col("is_test"))
+def _split_model(spark: SparkSession, data_dir: str) -> tuple[nb.NaiveBayesModel, DataFrame]:
+    """Model fitted on the training side of the decided applications, and the test side."""
+    rows = _decided(spark, data_dir)
+    return _fit(spark, data_dir, rows.filter(~F.col("is_test"))), rows.filter(F.col("is_test"))
+
+
+def _model(spark: SparkSession, data_dir: str) -> nb.NaiveBayesModel:
+    return _split_model(spark, data_dir)[0]
 
 
 def nb_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,24 +84,21 @@ def nb_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nb_likelihood_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likelihood of each test application's value per class and position."""
-    return nb.likelihood_lookup(_model(spark, data_dir), _test(spark, data_dir), "app_id", "features").withColumnRenamed(
-        "id", "app_id"
-    )
+    model, test = _split_model(spark, data_dir)
+    return nb.likelihood_lookup(model, test, "app_id", "features").withColumnRenamed("id", "app_id")
 
 
 def nb_log_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log score of every test application under every class."""
-    return nb.log_scores(_model(spark, data_dir), _test(spark, data_dir), "app_id", "features").withColumnRenamed(
-        "id", "app_id"
-    )
+    model, test = _split_model(spark, data_dir)
+    return nb.log_scores(model, test, "app_id", "features").withColumnRenamed("id", "app_id")
 
 
 def nb_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted class of every test application, with its features as text."""
-    test = _test(spark, data_dir).withColumn(
-        "features_text", F.array_join(F.transform("features", lambda v: F.coalesce(v, F.lit(""))), ",")
-    )
-    return nb.predict(_model(spark, data_dir), test, "app_id", "features", keep=["features_text"]).select(
+    model, test = _split_model(spark, data_dir)
+    test = test.withColumn("features_text", F.concat_ws(",", *[F.coalesce(F.col(a), F.lit("")) for a in ATTRIBUTES]))
+    return nb.predict(model, test, "app_id", "features", keep=["features_text"]).select(
         "app_id", "features_text", "predicted_class"
     )
 
@@ -95,15 +108,16 @@ def nb_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = load_intake_tables(spark, data_dir).examples.withColumn(
         "features", F.array(*[F.col(a) for a in ATTRIBUTES])
     )
-    model = nb.fit(examples, "features", CLASS_NAME)
+    model = _fit(spark, data_dir, examples, CLASS_NAME)
     apps = with_features(normalized_applications(spark, data_dir))
     return nb.predict(model, apps, "app_id", "features").select("app_id", "predicted_class", "log_score")
 
 
 def undecided_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """``app_id, predicted_class`` for every undecided current application."""
-    apps = with_features(normalized_applications(spark, data_dir))
-    model = nb.fit(apps.filter(F.col("decision").isNotNull()), "features", "decision")
+    apps = with_features(normalized_applications(spark, data_dir)).select("app_id", "decision", "features")
+    apps = write_and_read(apps, work_path(spark, "current_features", data_dir))
+    model = _fit(spark, data_dir, apps.filter(F.col("decision").isNotNull()), "decision")
     queries = apps.filter(F.col("decision").isNull())
     return nb.predict(model, queries, "app_id", "features").select("app_id", "predicted_class")
 
@@ -125,7 +139,7 @@ def nb_kfold_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     data is counted once rather than five times.
     """
     rows = with_fold(_decided(spark, data_dir), "app_id", N_FOLDS)
-    per_fold = nb.fit(rows, "features", "label", group=("fold",))
+    per_fold = _fit(spark, data_dir, rows, group=("fold",))
     whole_cls = per_fold.classes.groupBy("label").agg(F.sum("class_count").alias("_all"))
     whole_cnt = per_fold.counts.groupBy("label", "attr_idx", "attr_value").agg(F.sum("attr_count").alias("_all"))
     folds = spark.range(N_FOLDS).select(F.col("id").cast("int").alias("fold"))
@@ -143,7 +157,9 @@ def nb_kfold_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
                 (F.col("_all") - F.coalesce(F.col("attr_count"), F.lit(0))).alias("attr_count"))
         .filter(F.col("attr_count") > 0)
     )
-    model = nb.NaiveBayesModel(classes=cls, counts=cnt, group=("fold",))
+    model = nb.materialize(nb.NaiveBayesModel(classes=cls, counts=cnt, group=("fold",)),
+                           work_path(spark, "nb_fold_models", data_dir))
+    cls = model.classes
     pred = nb.predict(model, rows, "app_id", "features", keep=["fold", "label"])
     acc = accuracy_row(pred, group=["fold"])
     n_train = cls.groupBy("fold").agg(F.max("total_count").alias("n_train"))
@@ -161,7 +177,7 @@ def nb_monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     months), so the data is read once however many months there are.
     """
     rows = _decided(spark, data_dir).withColumn("month", F.trunc("submitted_at", "month").cast("date"))
-    monthly = nb.fit(rows, "features", "label", group=("month",))
+    monthly = _fit(spark, data_dir, rows, group=("month",))
     months = rows.select("month").distinct()
     first = months.agg(F.min("month").alias("_first"))
     test_months = months.join(F.broadcast(first), F.col("month") > F.col("_first")).select(
@@ -175,11 +191,12 @@ def nb_monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     cnt = monthly.counts.join(tm, F.col("month") < F.col("test_month")).groupBy(
         "test_month", "label", "attr_idx", "attr_value"
     ).agg(F.sum("attr_count").alias("attr_count"))
-    model = nb.NaiveBayesModel(
+    model = nb.materialize(nb.NaiveBayesModel(
         classes=cls.withColumnRenamed("test_month", "month"),
         counts=cnt.withColumnRenamed("test_month", "month"),
         group=("month",),
-    )
+    ), work_path(spark, "nb_month_models", data_dir))
+    cls = model.classes.withColumnRenamed("month", "test_month")
     test = rows.join(F.broadcast(test_months.withColumnRenamed("test_month", "month")), "month")
     pred = nb.predict(model, test, "app_id", "features", keep=["month", "label"])
     acc = accuracy_row(pred, group=["month"])
@@ -192,8 +209,8 @@ def nb_monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accuracy_by_office(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out accuracy of one Naive Bayes model, per intake office."""
-    pred = nb.predict(_model(spark, data_dir), _test(spark, data_dir), "app_id", "features",
-                      keep=["office_id", "label"])
+    model, test = _split_model(spark, data_dir)
+    pred = nb.predict(model, test, "app_id", "features", keep=["office_id", "label"])
     return accuracy_row(pred, group=["office_id"]).select(
         "office_id", F.col("n").alias("n_test"), "n_correct", "accuracy"
     )
@@ -212,7 +229,7 @@ def nb_orders_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("o_orderstatus").cast("string").alias("label"),
     )
     rows = with_hash_split(rows, "id")
-    model = nb.fit(rows.filter(~F.col("is_test")), "features", "label")
+    model = _fit(spark, data_dir, rows.filter(~F.col("is_test")))
     return nb.predict(model, rows.filter(F.col("is_test")), "id", "features", keep=["label"]).select(
         "id", "label", "predicted_class"
     )
@@ -248,7 +265,7 @@ def knn_vs_nb_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
         test.select(F.col("app_id").alias("id"), F.col("codes").alias("features")),
         len(ATTRIBUTES), APPLICATION_K, collapse=True,
     ).select(F.col("query_id").alias("app_id"), F.col("predicted_class").alias("knn_pred"))
-    model = nb.fit(train, "features", "label")
+    model = _fit(spark, data_dir, train)
     nb_pred = nb.predict(model, test, "app_id", "features").select(
         "app_id", F.col("predicted_class").alias("nb_pred")
     )
