@@ -89,7 +89,7 @@ SELECT app_id, [""" + ", ".join(ATTRIBUTES) + """] AS features, decision AS labe
 
 def assign_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense ``row_id`` 0..n-1 of current applications by (submitted_at, app_id)."""
-    cur = current_applications(spark, data_dir).select("app_id", "submitted_at")
+    cur = current_applications(spark, data_dir, ("submitted_at",)).select("app_id", "submitted_at")
     return dense_index(cur, [F.col("submitted_at"), F.col("app_id")], "row_id").select("app_id", "row_id")
 
 
@@ -113,7 +113,7 @@ SELECT app_id, CAST(bucket AS INTEGER) AS bucket, bucket < 30 AS is_test_hash, p
 
 
 def _decided_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    cur = current_applications(spark, data_dir).filter(F.col("decision").isNotNull())
+    cur = current_applications(spark, data_dir, ("decision",)).filter(F.col("decision").isNotNull())
     return with_hash_split(cur, "app_id")
 
 

@@ -10,15 +10,28 @@ from cradle.operators.domain import ATTRIBUTES, canonicalize
 from cradle.sources.tables import read_table
 
 
-def current_applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Highest revision per app_id, with ``n_revisions``."""
-    return current_rows(read_table(spark, data_dir, "applications"))
+# Columns the modelling jobs need from an application (free text is left behind).
+MODEL_COLUMNS = ("office_id", "submitted_at") + ATTRIBUTES + ("decision",)
+
+
+def current_applications(spark: SparkSession, data_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Highest revision per app_id.
+
+    With ``columns``, only those columns (besides app_id and revision) are
+    carried through the shuffle and no revision count is kept; otherwise
+    every column is kept and ``n_revisions`` is added.
+    """
+    apps = read_table(spark, data_dir, "applications")
+    if columns is None:
+        return current_rows(apps)
+    return current_rows(apps.select("app_id", "revision", *columns), count_name=None)
 
 
 def normalized_applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current applications with the eight attributes canonical or NULL."""
+    """Current applications (modelling columns) with the eight attributes canonical or NULL."""
     domain = read_table(spark, data_dir, "attribute_domain")
-    return canonicalize(current_applications(spark, data_dir), domain, {a: a for a in ATTRIBUTES})
+    current = current_applications(spark, data_dir, MODEL_COLUMNS)
+    return canonicalize(current, domain, {a: a for a in ATTRIBUTES})
 
 
 def with_features(df: DataFrame) -> DataFrame:

@@ -145,9 +145,7 @@ def knn_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     pred = knn.majority(votes, ["k"])
     truth = test.select(F.col("id").alias("query_id"), F.col("label").alias("truth"))
-    grid = truth.crossJoin(F.broadcast(
-        spark.range(1, SWEEP_MAX_K + 1).select(F.col("id").cast("int").alias("k"))
-    ))
+    grid = truth.withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(SWEEP_MAX_K))))
     scored = grid.join(pred, ["query_id", "k"], "left")
     return scored.groupBy("k").agg(
         F.count(F.lit(1)).alias("n_test"),

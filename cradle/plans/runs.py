@@ -49,7 +49,7 @@ def run_predictions_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aligned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest predictions beside the current true decision of their application."""
-    truth = current_applications(spark, data_dir).select(
+    truth = current_applications(spark, data_dir, ("decision",)).select(
         "app_id", F.col("decision").alias("label"), F.lit(True).alias("matched")
     )
     pairs = _latest(spark, data_dir).join(truth, "app_id", "left")

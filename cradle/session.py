@@ -64,10 +64,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def has_at_most(df: DataFrame, n: int) -> bool:
     """True when ``df`` has at most ``n`` rows.
 
-    The count stops after ``n + 1`` rows, so its cost is bounded by ``n``
-    rather than by the size of ``df``.
+    A plain count: every partition counts its own rows and only those counts
+    are combined.  (A limit before the count would be planned as a shuffle of
+    up to ``n`` rows from every partition into a single task.)
     """
-    return df.limit(n + 1).count() <= n
+    return df.count() <= n
 
 
 def broadcast_if_small(df: DataFrame, n: int = BROADCAST_ROW_LIMIT) -> DataFrame:

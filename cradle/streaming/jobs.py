@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from cradle.operators import knn
 from cradle.operators import naive_bayes as nb
 from cradle.operators.domain import ATTRIBUTES, CLASS_NAME, canonicalize
+from cradle.plans import bayes as _bayes
+from cradle.plans import intake as _intake
+from cradle.plans import points as _points
+from cradle.plans.common import CURRENT_SQL, NORMALIZED_SQL
 from cradle.plans.intake import _load as load_intake_tables
 from cradle.session import work_path
 from cradle.sources import intake as intake_src
@@ -156,11 +160,6 @@ def nb_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- DuckDB reference SQL: each stream, once fully read, equals a batch result.
 
-from cradle.plans import bayes as _bayes  # noqa: E402
-from cradle.plans import intake as _intake  # noqa: E402
-from cradle.plans import points as _points  # noqa: E402
-from cradle.plans.common import CURRENT_SQL, NORMALIZED_SQL  # noqa: E402
-
 APPLICATIONS_UPSERT_STREAM_SQL = "WITH " + CURRENT_SQL + """
 SELECT app_id, revision, office_id, submitted_at, decision FROM current"""
 
