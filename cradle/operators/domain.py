@@ -47,29 +47,32 @@ def canonicalize(df: DataFrame, domain: DataFrame, columns: dict[str, str]) -> D
     return out
 
 
-def value_quality(df: DataFrame, domain: DataFrame, columns: dict[str, str]) -> DataFrame:
+def value_quality(df: DataFrame, domain: DataFrame, columns: dict[str, str],
+                  by: tuple[str, ...] = ()) -> DataFrame:
     """Classify every stored value as canonical, repaired, junk or null.
 
-    Returns one row per column: ``attr_name, n_rows, n_canonical, n_repaired,
-    n_junk, n_null``.  The table is unpivoted to (attribute, value) and each
-    value looked up twice in the broadcast domain: as stored and cleaned.
+    Returns one row per column (and per value of the ``by`` columns):
+    ``*by, attr_name, n_rows, n_canonical, n_repaired, n_junk, n_null``.  The
+    table is unpivoted to (attribute, value) and each value looked up twice in
+    the broadcast domain: as stored and cleaned.
     """
     dom = _small(domain.select("attr_name", "value").distinct())
     stack = df.select(
+        *by,
         F.explode(
             F.array(*[
                 F.struct(F.lit(attr).alias("attr_name"), F.col(col).alias("raw"))
                 for col, attr in columns.items()
             ])
         ).alias("c")
-    ).select("c.attr_name", "c.raw")
+    ).select(*by, "c.attr_name", "c.raw")
     exact = dom.select(F.col("attr_name").alias("_a1"), F.col("value").alias("_exact"))
     fixed = dom.select(F.col("attr_name").alias("_a2"), F.col("value").alias("_fixed"))
     tagged = (
         stack.join(exact, (F.col("attr_name") == F.col("_a1")) & (F.col("raw") == F.col("_exact")), "left")
         .join(fixed, (F.col("attr_name") == F.col("_a2")) & (clean_value("raw") == F.col("_fixed")), "left")
     )
-    return tagged.groupBy("attr_name").agg(
+    return tagged.groupBy(*by, "attr_name").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("_exact").isNotNull()).alias("n_canonical"),
         F.count_if(F.col("_exact").isNull() & F.col("_fixed").isNotNull()).alias("n_repaired"),

@@ -245,3 +245,35 @@ def predict(model: NaiveBayesModel, queries: DataFrame, id_col: str = "id",
         F.col("id").alias(id_col), *keep,
         F.col("b.label").alias("predicted_class"), F.col("b.log_score").alias("log_score"),
     )
+
+
+def _winner_probability(scores: Column, best: Column) -> Column:
+    """Posterior probability of ``best`` among ``scores``: 1 / sum_c exp(s_c - s_best)."""
+    return F.lit(1.0) / F.aggregate(
+        scores, F.lit(0.0), lambda acc, x: acc + F.exp(x["log_score"] - best["log_score"]))
+
+
+def predict_with_probability(model: NaiveBayesModel, queries: DataFrame, id_col: str = "id",
+                             features_col: str = "features", keep: list[str] | None = None) -> DataFrame:
+    """``id_col, *keep, predicted_class, log_score, probability`` (normalised over the classes).
+
+    The class scores of a row are few (one per class), so they are gathered
+    per row: from the broadcast model in place, or, for a large model, after
+    the per-class sums are grouped by row.
+    """
+    keep = keep or []
+    if not _model_is_small(model):
+        scores = _log_scores_by_join(model, queries, id_col, features_col)
+        per_row = scores.groupBy("id").agg(
+            F.array_sort(F.collect_list(F.struct("label", "log_score"))).alias("_scores"))
+        base = queries.select(F.col(id_col).alias("id"), *keep)
+        out = base.join(per_row, "id", "left")
+    else:
+        g = [c for c in model.group if c not in keep]
+        out = _scored(model, queries.select(F.col(id_col).alias("id"), *g, features_col, *keep), features_col)
+    out = out.withColumn("b", _best(F.col("_scores")))
+    return out.select(
+        F.col("id").alias(id_col), *keep,
+        F.col("b.label").alias("predicted_class"), F.col("b.log_score").alias("log_score"),
+        _winner_probability(F.col("_scores"), F.col("b")).alias("probability"),
+    )

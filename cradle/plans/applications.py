@@ -64,6 +64,42 @@ SELECT c.attr_name, count(*) AS n_rows,
 FROM cells c GROUP BY c.attr_name"""
 
 
+def attribute_quality_by_office(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per office and month of submission: shares of repaired, junk and NULL attribute values.
+
+    Every stored row counts (repeats included), each with its eight attribute
+    values.  Finds offices and months where input quality drops.
+    """
+    apps = read_table(spark, data_dir, "applications").withColumn(
+        "month", F.trunc("submitted_at", "month"))
+    domain = read_table(spark, data_dir, "attribute_domain")
+    per_attr = value_quality(apps, domain, {a: a for a in ATTRIBUTES}, by=("office_id", "month"))
+    sums = per_attr.groupBy("office_id", "month").agg(
+        *[F.sum(c).alias(c) for c in ("n_rows", "n_repaired", "n_junk", "n_null")])
+    return sums.select(
+        "office_id", "month", F.col("n_rows").alias("n_values"), "n_repaired", "n_junk", "n_null",
+        *[(F.col(f"n_{c}") / F.col("n_rows")).alias(f"share_{c}") for c in ("repaired", "junk", "null")],
+    )
+
+
+ATTRIBUTE_QUALITY_BY_OFFICE_SQL = "WITH cells AS (" + " UNION ALL ".join(
+    f"SELECT office_id, CAST(date_trunc('month', submitted_at) AS DATE) AS month, '{a}' AS attr_name, {a} AS raw "
+    f"FROM applications" for a in ATTRIBUTES
+) + """),
+tagged AS (SELECT c.*,
+  raw IN (SELECT value FROM attribute_domain d WHERE d.attr_name = c.attr_name) AS exact,
+  """ + CLEAN_SQL.format(x="raw") + """ IN (SELECT value FROM attribute_domain d WHERE d.attr_name = c.attr_name) AS fixed
+  FROM cells c)
+SELECT office_id, month, count(*) AS n_values,
+  count(*) FILTER (WHERE NOT exact AND fixed) AS n_repaired,
+  count(*) FILTER (WHERE raw IS NOT NULL AND NOT fixed) AS n_junk,
+  count(*) FILTER (WHERE raw IS NULL) AS n_null,
+  count(*) FILTER (WHERE NOT exact AND fixed) / count(*) AS share_repaired,
+  count(*) FILTER (WHERE raw IS NOT NULL AND NOT fixed) / count(*) AS share_junk,
+  count(*) FILTER (WHERE raw IS NULL) / count(*) AS share_null
+FROM tagged GROUP BY office_id, month"""
+
+
 def applications_out_of_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revisions that loaded before an earlier revision of the same application."""
     return out_of_order_revisions(read_table(spark, data_dir, "applications"))

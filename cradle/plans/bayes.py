@@ -216,6 +216,30 @@ def accuracy_by_office(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Bins of the winner's probability in the calibration report.
+CALIBRATION_BINS = 10
+
+
+def nb_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per predicted class and probability decile of the winner, the share of correct hold-out predictions.
+
+    The winner's probability is its score normalised over the classes; it is
+    rounded to 9 decimals before binning so that tied classes land in the
+    same bin whatever the order of summation.  Tells how far a score can be
+    trusted.
+    """
+    model, test = _split_model(spark, data_dir)
+    pred = nb.predict_with_probability(model, test, "app_id", "features", keep=["label"])
+    binned = pred.withColumn("score_decile", F.least(
+        F.floor(F.round("probability", 9) * CALIBRATION_BINS), F.lit(CALIBRATION_BINS - 1)).cast("int"))
+    return binned.groupBy("predicted_class", "score_decile").agg(
+        F.count(F.lit(1)).alias("n_predictions"),
+        F.count_if(F.col("predicted_class") == F.col("label")).alias("n_correct"),
+        F.avg("probability").alias("mean_probability"),
+    ).withColumn("share_correct", F.col("n_correct") / F.col("n_predictions")).select(
+        "predicted_class", "score_decile", "n_predictions", "n_correct", "share_correct", "mean_probability")
+
+
 def nb_orders_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order status predicted from priority, segment, nation and year, 30% held out."""
     orders = read_table(spark, data_dir, "orders")
@@ -351,6 +375,19 @@ SELECT office_id, count(*) AS n_test, count(*) FILTER (WHERE predicted_class = l
        CAST(count(*) FILTER (WHERE predicted_class = label) AS DOUBLE) / count(*) AS accuracy
 FROM test JOIN pred USING (app_id) GROUP BY office_id"""
 
+NB_CALIBRATION_SQL = "WITH " + _MODEL_SQL + """,
+win AS (SELECT s.app_id, pred.predicted_class, 1.0 / sum(exp(s.log_score - w.log_score)) AS probability
+        FROM scores s JOIN pred USING (app_id)
+        JOIN scores w ON w.app_id = s.app_id AND w.label = pred.predicted_class
+        GROUP BY s.app_id, pred.predicted_class),
+binned AS (SELECT win.*, test.label, CAST(least(floor(round(probability, 9) * 10), 9) AS INTEGER) AS score_decile
+           FROM win JOIN test USING (app_id))
+SELECT predicted_class, score_decile, count(*) AS n_predictions,
+       count(*) FILTER (WHERE predicted_class = label) AS n_correct,
+       count(*) FILTER (WHERE predicted_class = label) / count(*) AS share_correct,
+       avg(probability) AS mean_probability
+FROM binned GROUP BY predicted_class, score_decile"""
+
 _UNDECIDED_SQL = NORMALIZED_SQL + """,
 train AS (SELECT *, decision AS label FROM normalized WHERE decision IS NOT NULL),
 test AS (SELECT * FROM normalized WHERE decision IS NULL),

@@ -134,18 +134,22 @@ def knn_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return n_train.crossJoin(acc)
 
 
-def knn_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold-out accuracy for every k from 1 to 15, from one 15-neighbour search."""
-    train, test = _holdout(spark, data_dir)
-    neigh = knn.nearest(train, test.select("id", "features"), FEATURE_DIM, SWEEP_MAX_K)
+def k_sweep(train: DataFrame, test: DataFrame, dim: int, max_k: int = SWEEP_MAX_K) -> DataFrame:
+    """Hold-out accuracy for every k from 1 to ``max_k``, from one ``max_k``-neighbour search.
+
+    ``test`` holds ``id, features, label``; rows whose ``features`` is NULL
+    get no prediction and count as wrong for every k.
+    """
+    searchable = test.filter(F.col("features").isNotNull()).select("id", "features")
+    neigh = knn.nearest(train, searchable, dim, max_k)
     ks = neigh.select("query_id", "label", "rank", F.explode(F.sequence(F.col("rank").cast("int"),
-                                                                          F.lit(SWEEP_MAX_K))).alias("k"))
+                                                                          F.lit(max_k))).alias("k"))
     votes = ks.groupBy("query_id", "k", "label").agg(
         F.count(F.lit(1)).alias("vote_count"), F.min("rank").alias("best_rank")
     )
     pred = knn.majority(votes, ["k"])
     truth = test.select(F.col("id").alias("query_id"), F.col("label").alias("truth"))
-    grid = truth.withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(SWEEP_MAX_K))))
+    grid = truth.withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(max_k))))
     scored = grid.join(pred, ["query_id", "k"], "left")
     return scored.groupBy("k").agg(
         F.count(F.lit(1)).alias("n_test"),
@@ -153,6 +157,12 @@ def knn_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("accuracy", F.try_divide(F.col("n_correct").cast("double"), F.col("n_test")))
 
 
+def knn_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out accuracy for every k from 1 to 15, from one 15-neighbour search."""
+    train, test = _holdout(spark, data_dir)
+    return k_sweep(train, test.select("id", "features", "label"), FEATURE_DIM)
+
+
 def knn_approx_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate five nearest labelled points per valid query (exact distances, probed cells only)."""
     near = approx_knn.approx_nearest(_train(spark, data_dir), _queries(spark, data_dir), FEATURE_DIM, DEFAULT_K)
@@ -169,13 +179,8 @@ def knn_approx_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 EMBEDDING_DIM = 64
 
 
-def knn_embeddings_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-neighbour predictions for a 30% hash hold-out of the embeddings.
-
-    Embeddings whose vector is missing, of the wrong length or not finite
-    (or, for training, whose label is missing) do not take part in the
-    search; a test row without a usable vector gets no prediction.
-    """
+def _embedding_holdout(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Training side (usable vector and label) and test side (``features`` NULL when unusable)."""
     emb = read_table(spark, data_dir, "embeddings").select(
         F.col("vec_id").cast("bigint").alias("id"),
         F.col("embedding").cast("array<double>").alias("features"),
@@ -184,8 +189,20 @@ def knn_embeddings_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = with_hash_split(emb, "id").withColumn("_bad", vector_problem("features", EMBEDDING_DIM))
     train = rows.filter(~F.col("is_test") & F.col("_bad").isNull() & F.col("label").isNotNull()).select(
         "id", "features", "label")
-    test = rows.filter(F.col("is_test"))
-    pred = knn.classify(train, test.filter(F.col("_bad").isNull()).select("id", "features"), EMBEDDING_DIM,
+    test = rows.filter(F.col("is_test")).select(
+        "id", F.when(F.col("_bad").isNull(), F.col("features")).alias("features"), "label")
+    return train, test
+
+
+def knn_embeddings_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-neighbour predictions for a 30% hash hold-out of the embeddings.
+
+    Embeddings whose vector is missing, of the wrong length or not finite
+    (or, for training, whose label is missing) do not take part in the
+    search; a test row without a usable vector gets no prediction.
+    """
+    train, test = _embedding_holdout(spark, data_dir)
+    pred = knn.classify(train, test.filter(F.col("features").isNotNull()).select("id", "features"), EMBEDDING_DIM,
                         DEFAULT_K)
     return test.select("id", "label").join(pred.select(F.col("query_id").alias("id"), "predicted_class"), "id",
                                            "left").select(
@@ -194,6 +211,16 @@ def knn_embeddings_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def knn_embeddings_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out accuracy on the embeddings for every k from 1 to 15.
+
+    Same split and vector checks as the embedding hold-out; test rows without
+    a usable vector count in ``n_test`` and are never correct.
+    """
+    train, test = _embedding_holdout(spark, data_dir)
+    return k_sweep(train, test, EMBEDDING_DIM)
+
+
 # --- DuckDB reference SQL ---------------------------------------------------
 
 _VALID = """(features IS NOT NULL AND len(features) = 16
@@ -299,3 +326,20 @@ votes AS (SELECT qid, label, count(*) AS vc, min(rk) AS br FROM nn GROUP BY ALL)
 pred AS (SELECT qid, arg_min(label, (-vc, br)) AS p FROM votes GROUP BY qid)
 SELECT e.id, e.label, pred.p AS predicted_class, coalesce(pred.p = e.label, false) AS correct
 FROM e LEFT JOIN pred ON pred.qid = e.id WHERE e.is_test"""
+
+KNN_EMBEDDINGS_K_SWEEP_SQL = """
+WITH e AS (SELECT vec_id AS id, CAST(embedding AS DOUBLE[]) AS vec, CAST(label AS VARCHAR) AS label,
+           """ + BUCKET_SQL.format(id="vec_id") + """ < 30 AS is_test,
+           coalesce(len(embedding) = 64 AND len(list_filter(embedding, lambda x: x IS NULL OR isnan(x) OR isinf(x))) = 0,
+                    false) AS ok
+           FROM embeddings),
+tr AS MATERIALIZED (SELECT * FROM e WHERE NOT is_test AND ok AND label IS NOT NULL),
+qs AS MATERIALIZED (SELECT * FROM e WHERE is_test AND ok),
+pairs AS (SELECT q.id AS qid, t.id AS tid, t.label, list_distance(q.vec, t.vec) AS d FROM qs q, tr t),
+nn AS (SELECT *, row_number() OVER (PARTITION BY qid ORDER BY d, tid) AS rk FROM pairs QUALIFY rk <= 15),
+ks AS (SELECT CAST(range AS INTEGER) AS k FROM range(1, 16)),
+votes AS (SELECT ks.k, qid, label, count(*) AS vc, min(rk) AS br FROM nn JOIN ks ON rk <= ks.k GROUP BY ALL),
+pred AS (SELECT k, qid, arg_min(label, (-vc, br)) AS p FROM votes GROUP BY k, qid)
+SELECT ks.k, count(*) AS n_test, count(*) FILTER (WHERE p = e.label) AS n_correct,
+       CAST(count(*) FILTER (WHERE p = e.label) AS DOUBLE) / nullif(count(*), 0) AS accuracy
+FROM e CROSS JOIN ks LEFT JOIN pred ON pred.qid = e.id AND pred.k = ks.k WHERE e.is_test GROUP BY ks.k"""

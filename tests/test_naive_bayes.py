@@ -105,3 +105,21 @@ def test_grouped_models_are_independent(spark):
     got = {r.id: r.predicted_class for r in nb.predict(model, q, keep=["g"]).collect()}
     assert got == {10: "q", 11: "p"}
     assert model.classes.filter(F.col("g") == 2).count() == 1
+
+
+@pytest.mark.parametrize("limit", [None, 0])
+def test_winner_probability_is_normalised_score(spark, weather, monkeypatch, limit):
+    if limit is not None:
+        monkeypatch.setattr(nb, "BROADCAST_ROW_LIMIT", limit)
+    q = _queries(spark, [(1, ["sunny", "mild", "normal", "true"]), (2, ["overcast", "hot", "normal", "false"])])
+    got = {r.id: (r.predicted_class, r.probability) for r in nb.predict_with_probability(weather, q).collect()}
+    no, yes = 96 / 3125, 36 / 2401
+    assert got[1][0] == "no" and got[1][1] == pytest.approx(no / (no + yes), abs=1e-12)
+    no, yes = 36 / 3125, 108 / 2401
+    assert got[2][0] == "yes" and got[2][1] == pytest.approx(yes / (no + yes), abs=1e-12)
+
+
+def test_tied_classes_share_probability(spark):
+    model = nb.fit(spark.createDataFrame([(0, ["v"], "b"), (1, ["v"], "a")], TRAIN_SCHEMA))
+    row = nb.predict_with_probability(model, _queries(spark, [(5, ["v"])])).collect()[0]
+    assert row.predicted_class == "a" and row.probability == pytest.approx(0.5)
