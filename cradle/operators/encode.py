@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cradle.session import broadcast_if_small
+from cradle.session import BROADCAST_ROW_LIMIT, broadcast_if_small, has_at_most
 
 
 def category_dictionary(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -34,11 +34,13 @@ def encode_columns(df: DataFrame, dictionary: DataFrame, columns: dict[str, str]
     dictionary gives a NULL code.
     """
     out = df
+    # One count decides for every slice when the slices together are small.
+    all_small = has_at_most(dictionary.filter(F.col("column_name").isin(list(columns))), BROADCAST_ROW_LIMIT)
     for col, target in columns.items():
         part = dictionary.filter(F.col("column_name") == col).select(
             F.col("value").alias(f"_v_{col}"), F.col("code").alias(f"_c_{col}")
         )
-        part = broadcast_if_small(part)
+        part = F.broadcast(part) if all_small else broadcast_if_small(part)
         out = (
             out.join(part, F.col(col) == F.col(f"_v_{col}"), "left")
             .drop(f"_v_{col}")

@@ -262,10 +262,12 @@ def nb_orders_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 def _coded_examples(apps: DataFrame, out_dir: str) -> DataFrame:
     """Applications coded by sorted distinct value per attribute, as double vectors.
 
-    The dictionary and the coded table are written under ``out_dir``: the
+    The input, the dictionary and the coded table are written under
+    ``out_dir``: the dictionary and the codes both read the input, the
     search below reads the coded rows several times (sizes, blocks), and
     reading files is cheaper and safer than recomputing the lineage.
     """
+    apps = write_and_read(apps, f"{out_dir}/input")
     dictionary = write_and_read(category_dictionary(apps, list(ATTRIBUTES)), f"{out_dir}/dictionary")
     coded = encode_columns(apps, dictionary, {a: f"_code_{a}" for a in ATTRIBUTES})
     coded = coded.withColumn("codes", F.array(*[F.col(f"_code_{a}").cast("double") for a in ATTRIBUTES]))
@@ -310,7 +312,8 @@ def knn_classify_undecided(spark: SparkSession, data_dir: str) -> DataFrame:
     Applications with a missing or invalid attribute are written to a
     quarantine table and left out on both sides; predictions are written.
     """
-    apps = with_features(normalized_applications(spark, data_dir))
+    apps = write_and_read(with_features(normalized_applications(spark, data_dir)),
+                          work_path(spark, "knn_undecided_applications", data_dir))
     write_and_read(
         apps.filter(~all_present(apps)).select("app_id", "decision", "features"),
         work_path(spark, "knn_undecided_quarantine", data_dir),
