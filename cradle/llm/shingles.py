@@ -58,10 +58,13 @@ def groups(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, white: np.ndarray = _WHITE) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, white: np.ndarray = _WHITE,
+                beginnings: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray]:
     """Hash of each word, in order, and the index of each text's first word.
 
-    A word is a run of bytes outside ``white``; it never spans two texts.
+    A word is a run of bytes outside ``white``; it never spans two texts.  With
+    ``beginnings`` each word is followed by its first so many bytes, for every length
+    given (a shorter word by itself again).
     """
     n = len(data)
     if not n:
@@ -75,8 +78,11 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, white: np.ndarray = _WHIT
     up, down = _power(n)
     total = np.zeros(n + 1, np.uint64)
     np.cumsum(_BYTE[data] * up, out=total[1:])
-    words = mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
-    return words, np.searchsorted(starts, offsets)
+    first = np.searchsorted(starts, offsets)
+    if beginnings:
+        ends = np.column_stack([ends, *(np.minimum(starts + k, ends) for k in beginnings)]).ravel()
+        starts, first = np.repeat(starts, 1 + len(beginnings)), first * (1 + len(beginnings))
+    return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64)), first
 
 
 def _ends(gap: np.ndarray, offsets: np.ndarray) -> np.ndarray:
