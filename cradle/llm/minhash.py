@@ -5,6 +5,10 @@ and the largest, so half the hash evaluations of plain MinHash are needed.  Four
 values, each from another permutation, make a band; texts that share a band are
 compared.  With 36 bands a pair at similarity 0.75 is missed about once in a
 million, and every pair found is confirmed on its full shingle sets.
+
+Two bits of every signature value form a sketch.  Pairs whose sketches differ in more
+than ``MOST_DIFFERING_BITS`` are not compared further: at similarity 0.75 they differ in
+36 bits on average, with a standard deviation below 7.
 """
 
 from __future__ import annotations
@@ -24,22 +28,28 @@ from cradle.session import broadcast_if_small, read_table, work_path, write_tabl
 BAND_ROWS = 4
 BANDS = 36
 LEAST_PERCENT = 75
+MOST_DIFFERING_BITS = 72
+SKETCH_WORDS = (2 * BANDS * BAND_ROWS + 63) // 64
 
-_SIGNATURES = "doc_id bigint, text_key bigint, n_shingles bigint, f1 bigint, f2 bigint, bands array<bigint>"
+_SIGNATURES = "doc_id bigint, text_key bigint, n_shingles bigint, f1 bigint, f2 bigint, bands array<bigint>, sketch array<bigint>"
 _SETS = "id bigint, key bigint, shingles array<bigint>"
 
 
-def min_max_bands(sets: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Band keys (texts x BANDS) of non-empty shingle sets."""
+def min_max_bands(sets: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Band keys (texts x BANDS) and sketches (texts x SKETCH_WORDS) of non-empty shingle sets."""
     rng = np.random.Generator(np.random.PCG64(11))
     factors = rng.integers(1, 1 << 63, BANDS // 2 * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     keys = np.zeros((len(first) - 1, BANDS), np.uint64)
+    sketches = np.zeros((len(first) - 1, SKETCH_WORDS), np.uint64)
     for i, factor in enumerate(factors):
         band, place = divmod(i, BAND_ROWS)
         hashed = sh.mix(sets * factor)
         for side, extreme in enumerate((np.minimum, np.maximum)):
-            keys[:, 2 * band + side] += extreme.reduceat(hashed, first[:-1]) * factors[place]
-    return sh.mix(keys + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+            value = extreme.reduceat(hashed, first[:-1])
+            keys[:, 2 * band + side] += value * factors[place]
+            word, shift = divmod(2 * (2 * i + side), 64)
+            sketches[:, word] |= (sh.mix(value) & np.uint64(3)) << np.uint64(shift)
+    return sh.mix(keys + np.arange(BANDS, dtype=np.uint64)).view(np.int64), sketches.view(np.int64)
 
 
 def _lists(values: np.ndarray, first: np.ndarray) -> pa.Array:
@@ -52,13 +62,14 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start, sets, first in sh.shingle_sets(batch.column("text")):
             sizes = np.diff(first)
             full = sizes > 0
-            bands = np.empty((0, BANDS), np.int64)
+            bands, sketches = np.empty((0, BANDS), np.int64), np.empty((0, SKETCH_WORDS), np.int64)
             if full.any():
-                bands = min_max_bands(sets, np.concatenate([first[:-1][full], [len(sets)]]))
+                bands, sketches = min_max_bands(sets, np.concatenate([first[:-1][full], [len(sets)]]))
             ids = batch.slice(start, len(sizes))
             yield pa.RecordBatch.from_arrays(
                 [ids.column("doc_id"), ids.column("text_key"), pa.array(sizes), *map(pa.array, sh.fingerprints(sets, first)),
-                 _lists(bands.ravel(), np.concatenate([[0], np.cumsum(full * BANDS)]))], names)
+                 _lists(bands.ravel(), np.concatenate([[0], np.cumsum(full * BANDS)])),
+                 _lists(sketches.ravel(), np.concatenate([[0], np.cumsum(full * SKETCH_WORDS)]))], names)
 
 
 def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,9 +80,10 @@ def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                  _lists(sets.view(np.int64), first)], ["id", "key", "shingles"])
 
 
-def _similar_sizes(a: str, b: str) -> str:
-    """Sets whose sizes differ too much cannot reach the similarity."""
-    return f"100 * least({a}, {b}) >= {LEAST_PERCENT} * greatest({a}, {b})"
+def _may_match(a: str, b: str) -> str:
+    """Sizes (``{a}n``) and sketches (``{a}sketch``) that allow the similarity."""
+    bits = " + ".join(f"bit_count({a}sketch[{i}] ^ {b}sketch[{i}])" for i in range(SKETCH_WORDS))
+    return f"100 * least({a}n, {b}n) >= {LEAST_PERCENT} * greatest({a}n, {b}n) and {bits} <= {MOST_DIFFERING_BITS}"
 
 
 def _confirm(pairs: DataFrame, docs: DataFrame, path: str) -> DataFrame:
@@ -108,23 +120,24 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     signed = write_table(keyed.mapInArrow(_sign, _SIGNATURES), f"{path}/signatures")
     classes = write_table(
         signed.where("n_shingles > 0").groupBy("f1", "f2")
-        .agg(F.min(id_or_last()).alias("id"), F.max("n_shingles").alias("n"), F.any_value("bands").alias("bands"))
-        .select("f1", "f2", F.struct("id", F.col("f1").alias("key")).alias("node"), "n", "bands"), f"{path}/classes")
+        .agg(F.min(id_or_last()).alias("id"), F.max("n_shingles").alias("n"), F.any_value("bands").alias("bands"), F.any_value("sketch").alias("sketch"))
+        .select("f1", "f2", F.struct("id", F.col("f1").alias("key")).alias("node"), "n", "bands", "sketch"), f"{path}/classes")
 
-    banded = classes.select("node", "n", F.explode("bands").alias("band"))
+    banded = classes.select("node", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("members")).where("members > 1")
-    members = write_table(banded.join(shared, "band").select("band", "first", "node", "n"), f"{path}/members")
-    sizes = members.where("node = first").select("band", F.col("n").alias("first_n"))
-    pairs = members.where("node <> first").join(sizes, "band").where(_similar_sizes("n", "first_n"))
+    members = banded.join(shared, "band").select("band", "first", "node")
+    members = write_table(members.join(classes.select("node", "n", "sketch"), "node"), f"{path}/members")
+    firsts = members.where("node = first").select("band", F.col("n").alias("first_n"), F.col("sketch").alias("first_sketch"))
+    pairs = members.where("node <> first").join(firsts, "band").where(_may_match("", "first_"))
     pairs = write_table(pairs.select(F.col("first").alias("a"), F.col("node").alias("b")).distinct(), f"{path}/pairs")
     links = _confirm(pairs, docs, f"{path}/first")
     groups = write_table(connected_components(links), f"{path}/groups")
 
-    grouped = members.join(groups, "node", "left").select("band", "node", "n", F.coalesce("component", "node").alias("c"))
+    grouped = members.join(groups, "node", "left").select("band", "node", "n", "sketch", F.coalesce("component", "node").alias("c"))
     open_bands = grouped.groupBy("band").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low <> high").select("band")
     grouped = write_table(grouped.join(open_bands, "band", "left_semi"), f"{path}/open")
-    other = grouped.toDF("band", "b", "bn", "bc")
-    rest = grouped.toDF("band", "a", "an", "ac").join(other, "band").where("a < b and ac <> bc").where(_similar_sizes("an", "bn"))
+    other = grouped.toDF("band", "b", "b_n", "b_sketch", "b_c")
+    rest = grouped.toDF("band", "a", "a_n", "a_sketch", "a_c").join(other, "band").where("a < b and a_c <> b_c").where(_may_match("a_", "b_"))
     rest = write_table(rest.select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti"), f"{path}/rest")
     links = links.union(_confirm(rest, docs, f"{path}/second"))
     groups = connected_components(links)
