@@ -6,9 +6,8 @@ values, each from another permutation, make a band; texts that share a band are
 compared.  With 36 bands a pair at similarity 0.75 is missed about once in a
 million, and every pair found is confirmed on its full shingle sets.
 
-Two bits of every signature value form a sketch.  Pairs whose sketches differ in more
-than ``MOST_DIFFERING_BITS`` are not compared further: at similarity 0.75 they differ in
-36 bits on average, with a standard deviation below 7.
+Before that, odd sketches rule pairs out without loss: each shingle flips one bit of its
+set's sketch, so two sketches never differ in more bits than the sets in shingles.
 """
 
 from __future__ import annotations
@@ -28,28 +27,36 @@ from cradle.session import broadcast_if_small, read_table, work_path, write_tabl
 BAND_ROWS = 4
 BANDS = 36
 LEAST_PERCENT = 75
-MOST_DIFFERING_BITS = 72
-SKETCH_WORDS = (2 * BANDS * BAND_ROWS + 63) // 64
+SKETCH_WORDS = 32  # of 64 bits
 
 _SIGNATURES = "doc_id bigint, text_key bigint, n_shingles bigint, f1 bigint, f2 bigint, bands array<bigint>, sketch array<bigint>"
 _SETS = "id bigint, key bigint, shingles array<bigint>"
 
 
-def min_max_bands(sets: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Band keys (texts x BANDS) and sketches (texts x SKETCH_WORDS) of non-empty shingle sets."""
+def min_max_bands(sets: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Band keys (texts x BANDS) of non-empty shingle sets."""
     rng = np.random.Generator(np.random.PCG64(11))
     factors = rng.integers(1, 1 << 63, BANDS // 2 * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     keys = np.zeros((len(first) - 1, BANDS), np.uint64)
-    sketches = np.zeros((len(first) - 1, SKETCH_WORDS), np.uint64)
     for i, factor in enumerate(factors):
         band, place = divmod(i, BAND_ROWS)
         hashed = sh.mix(sets * factor)
         for side, extreme in enumerate((np.minimum, np.maximum)):
-            value = extreme.reduceat(hashed, first[:-1])
-            keys[:, 2 * band + side] += value * factors[place]
-            word, shift = divmod(2 * (2 * i + side), 64)
-            sketches[:, word] |= (sh.mix(value) & np.uint64(3)) << np.uint64(shift)
-    return sh.mix(keys + np.arange(BANDS, dtype=np.uint64)).view(np.int64), sketches.view(np.int64)
+            keys[:, 2 * band + side] += extreme.reduceat(hashed, first[:-1]) * factors[place]
+    return sh.mix(keys + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+
+
+def odd_sketches(sets: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sketches (texts x SKETCH_WORDS): bit b is set when an odd number of shingles hash to b."""
+    bits = SKETCH_WORDS * 64
+    place = (sets % np.uint64(bits)).astype(np.int64)
+    parts = [np.empty((0, SKETCH_WORDS), np.int64)]
+    for at in range(0, len(first) - 1, 512):
+        edges = first[at:at + 513]
+        text = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
+        counts = np.bincount(text * bits + place[edges[0]:edges[-1]], minlength=(len(edges) - 1) * bits)
+        parts.append(np.packbits((counts & 1).astype(bool)).view(np.int64).reshape(-1, SKETCH_WORDS))
+    return np.concatenate(parts)
 
 
 def _lists(values: np.ndarray, first: np.ndarray) -> pa.Array:
@@ -62,14 +69,14 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start, sets, first in sh.shingle_sets(batch.column("text")):
             sizes = np.diff(first)
             full = sizes > 0
-            bands, sketches = np.empty((0, BANDS), np.int64), np.empty((0, SKETCH_WORDS), np.int64)
+            bands = np.empty((0, BANDS), np.int64)
             if full.any():
-                bands, sketches = min_max_bands(sets, np.concatenate([first[:-1][full], [len(sets)]]))
+                bands = min_max_bands(sets, np.concatenate([first[:-1][full], [len(sets)]]))
             ids = batch.slice(start, len(sizes))
             yield pa.RecordBatch.from_arrays(
                 [ids.column("doc_id"), ids.column("text_key"), pa.array(sizes), *map(pa.array, sh.fingerprints(sets, first)),
                  _lists(bands.ravel(), np.concatenate([[0], np.cumsum(full * BANDS)])),
-                 _lists(sketches.ravel(), np.concatenate([[0], np.cumsum(full * SKETCH_WORDS)]))], names)
+                 _lists(odd_sketches(sets, first).ravel(), np.arange(len(first)) * SKETCH_WORDS)], names)
 
 
 def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,9 +88,9 @@ def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _may_match(a: str, b: str) -> str:
-    """Sizes (``{a}n``) and sketches (``{a}sketch``) that allow the similarity."""
+    """False only where sizes (``{a}n``) or sketches (``{a}sketch``) prove two sets too different."""
     bits = " + ".join(f"bit_count({a}sketch[{i}] ^ {b}sketch[{i}])" for i in range(SKETCH_WORDS))
-    return f"100 * least({a}n, {b}n) >= {LEAST_PERCENT} * greatest({a}n, {b}n) and {bits} <= {MOST_DIFFERING_BITS}"
+    return f"100 * least({a}n, {b}n) >= {LEAST_PERCENT} * greatest({a}n, {b}n) and {100 + LEAST_PERCENT} * ({bits}) <= {100 - LEAST_PERCENT} * ({a}n + {b}n)"
 
 
 def _confirm(pairs: DataFrame, docs: DataFrame, path: str) -> DataFrame:
