@@ -12,9 +12,10 @@ are not counted, but their rows still count in ``N_c``.  The prediction is
 the class with the highest score compared after rounding to 9 decimals,
 with ties going to the smallest label.
 
-Fitting is a pair of grouped counts.  Scoring folds the (small) model into
-one broadcast row of maps, so query rows are scored where they lie, with no
-shuffle; above a size bound the model is joined instead.
+Fitting is a pair of grouped counts.  Scoring folds a small model into one
+broadcast row of maps, so query rows are scored where they lie, with no
+shuffle.  A larger model is joined with the distinct feature arrays.  Both ways
+give every row the same scores, also where ids repeat or arrays are missing.
 """
 
 from __future__ import annotations
@@ -24,11 +25,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cradle.session import BROADCAST_ROW_LIMIT, broadcast_if_small, has_at_most
+from cradle.session import broadcast_if_small, has_at_most
 from cradle.sources.sinks import write_and_read
 
 # Number of decimals scores are rounded to before they are compared.
 SCORE_DECIMALS = 9
+# Most cells of a model that is searched as a map within each row; larger ones are hash-joined.
+MAP_CELL_LIMIT = 5_000
 
 
 @dataclass
@@ -143,44 +146,46 @@ def _model_row(model: NaiveBayesModel) -> DataFrame:
     )
 
 
-def _cell_ll(lik: Column, cls: Column, pos: Column, value: Column) -> Column:
-    """Log-likelihood of one query cell under class struct ``cls``."""
-    per_label = F.try_element_at(lik, _cell_key(pos, value))
-    hit = F.try_element_at(per_label, cls["label"])
-    return F.when(value.isNull(), cls["log_unseen"]).otherwise(F.coalesce(hit, cls["log_unseen"]))
+def _features(features_col: str) -> Column:
+    """The feature array; a NULL one counts as empty, so its row is scored on the priors."""
+    return F.coalesce(F.col(features_col), F.array().cast("array<string>"))
 
 
 def _scored(model: NaiveBayesModel, queries: DataFrame, features_col: str) -> DataFrame:
-    """Queries with a ``_scores`` array of (label, log_score), in label order."""
+    """Queries with a ``_scores`` array of (label, log_score), in label order.
+
+    Each cell is looked up once; all classes then read what was found.
+    """
     model_row = F.broadcast(_model_row(model))
-    feats = F.col(features_col)
+    found = F.transform(_features(features_col), lambda v, i: F.try_element_at(F.col("lik"), _cell_key(i, v)))
 
-    def class_score(c: Column) -> Column:
-        cells = F.transform(feats, lambda v, i: _cell_ll(F.col("lik"), c, i, v))
-        total = F.aggregate(cells, c["log_prior"], lambda acc, x: acc + x)
-        return F.struct(c["label"].alias("label"), total.alias("log_score"))
+    def class_scores(cells: Column) -> Column:
+        def score(c: Column) -> Column:
+            total = F.aggregate(cells, c["log_prior"], lambda acc, cell: acc + F.coalesce(F.try_element_at(cell, c["label"]), c["log_unseen"]))
+            return F.struct(c["label"].alias("label"), total.alias("log_score"))
+        return F.transform(F.col("cls"), score)
 
     joined = queries.join(model_row, list(model.group)) if model.group else queries.crossJoin(model_row)
-    return joined.withColumn("_scores", F.transform(F.col("cls"), class_score)).drop("cls", "lik")
+    # As the argument of a lambda, the cells found are computed once per row.
+    scores = F.element_at(F.transform(F.array(found), class_scores), 1)
+    return joined.withColumn("_scores", scores).drop("cls", "lik")
 
 
 def _model_is_small(model: NaiveBayesModel) -> bool:
-    return has_at_most(model.counts, BROADCAST_ROW_LIMIT)
+    return has_at_most(model.counts, MAP_CELL_LIMIT)
 
 
 def log_scores(model: NaiveBayesModel, queries: DataFrame, id_col: str = "id",
                features_col: str = "features") -> DataFrame:
     """``id, label, log_score`` for every query row and training class."""
-    if not _model_is_small(model):
-        return _log_scores_by_join(model, queries, id_col, features_col)
-    g = list(model.group)
-    scored = _scored(model, queries.select(F.col(id_col).alias("id"), *g, features_col), features_col)
+    rows = queries.select(F.col(id_col).alias("id"), *model.group, features_col)
+    scored = _with_scores(model, rows, features_col)
     return scored.select("id", F.explode("_scores").alias("s")).select("id", "s.label", "s.log_score")
 
 
 def likelihood_lookup(model: NaiveBayesModel, queries: DataFrame, id_col: str = "id",
-                      features_col: str = "features") -> DataFrame:
-    """``id, label, attr_idx, likelihood, is_unseen`` per query, class and position."""
+                      features_col: str = "features", keep: list[str] | None = None) -> DataFrame:
+    """``*keep, id, label, attr_idx, likelihood, is_unseen`` per query, class and position."""
     g = list(model.group)
     cls = broadcast_if_small(model.classes.select(*g, "label", "class_count"))
     cells = queries.select(
@@ -191,7 +196,7 @@ def likelihood_lookup(model: NaiveBayesModel, queries: DataFrame, id_col: str =
     looked = grid.join(counts, [*g, "label", "attr_idx", "attr_value"], "left")
     unseen = F.col("attr_count").isNull()
     return looked.select(
-        "id", "label", "attr_idx",
+        *(keep or []), "id", "label", "attr_idx",
         (F.coalesce(F.col("attr_count"), F.lit(0)) + 1).cast("double").__truediv__(F.col("class_count") + 1).alias(
             "likelihood"
         ),
@@ -199,19 +204,27 @@ def likelihood_lookup(model: NaiveBayesModel, queries: DataFrame, id_col: str =
     )
 
 
-def _log_scores_by_join(model: NaiveBayesModel, queries: DataFrame, id_col: str,
-                        features_col: str) -> DataFrame:
+def _scored_by_join(model: NaiveBayesModel, queries: DataFrame, features_col: str) -> DataFrame:
+    """As :func:`_scored`, for a model of any size.
+
+    Every distinct feature array is scored once, by joins with the model
+    tables, and joined back on the array; row ids play no part.
+    """
     g = list(model.group)
-    cls = model.classes.select(
-        *g, "label", F.log(F.col("class_count") / F.col("total_count")).alias("log_prior")
-    )
-    ids = queries.select(F.col(id_col).alias("id"), *g)
-    base = ids.join(F.broadcast(cls), g) if g else ids.crossJoin(F.broadcast(cls))
-    cells = likelihood_lookup(model, queries, id_col, features_col)
-    sums = cells.groupBy("id", "label").agg(F.sum(F.log("likelihood")).alias("_ll"))
-    return base.join(sums, ["id", "label"], "left").select(
-        "id", "label", (F.col("log_prior") + F.coalesce(F.col("_ll"), F.lit(0.0))).alias("log_score")
-    )
+    rows = queries.withColumn("_x", _features(features_col))
+    arrays = rows.select(*g, "_x").distinct()
+    cls = broadcast_if_small(model.classes.select(*g, "label", F.log(F.col("class_count") / F.col("total_count")).alias("log_prior")))
+    base = arrays.join(cls, g) if g else arrays.crossJoin(cls)
+    cells = likelihood_lookup(model, arrays.withColumn("_id", F.col("_x")), "_id", "_x", g)
+    sums = cells.groupBy(*g, F.col("id").alias("_x"), "label").agg(F.sum(F.log("likelihood")).alias("_ll"))
+    scores = base.join(sums, [*g, "_x", "label"], "left").groupBy(*g, "_x").agg(F.array_sort(F.collect_list(
+        F.struct("label", (F.col("log_prior") + F.coalesce("_ll", F.lit(0.0))).alias("log_score")))).alias("_scores"))
+    return rows.join(scores, [*g, "_x"], "inner" if g else "left").drop("_x")
+
+
+def _with_scores(model: NaiveBayesModel, queries: DataFrame, features_col: str) -> DataFrame:
+    method = _scored if _model_is_small(model) else _scored_by_join
+    return method(model, queries, features_col)
 
 
 def _best(scores: Column) -> Column:
@@ -229,18 +242,9 @@ def predict(model: NaiveBayesModel, queries: DataFrame, id_col: str = "id",
             features_col: str = "features", keep: list[str] | None = None) -> DataFrame:
     """``id_col, *keep, predicted_class, log_score`` (score of the winner, unrounded)."""
     keep = keep or []
-    if not _model_is_small(model):
-        scores = _log_scores_by_join(model, queries, id_col, features_col)
-        best = scores.groupBy("id").agg(
-            F.min_by(F.struct("label", "log_score"),
-                     F.struct(-F.round("log_score", SCORE_DECIMALS), F.col("label"))).alias("b")
-        )
-        base = queries.select(F.col(id_col).alias("id"), *keep)
-        out = base.join(best, "id", "left")
-    else:
-        g = [c for c in model.group if c not in keep]
-        scored = _scored(model, queries.select(F.col(id_col).alias("id"), *g, features_col, *keep), features_col)
-        out = scored.withColumn("b", _best(F.col("_scores")))
+    g = [c for c in model.group if c not in keep]
+    scored = _with_scores(model, queries.select(F.col(id_col).alias("id"), *g, features_col, *keep), features_col)
+    out = scored.withColumn("b", _best(F.col("_scores")))
     return out.select(
         F.col("id").alias(id_col), *keep,
         F.col("b.label").alias("predicted_class"), F.col("b.log_score").alias("log_score"),
@@ -255,23 +259,11 @@ def _winner_probability(scores: Column, best: Column) -> Column:
 
 def predict_with_probability(model: NaiveBayesModel, queries: DataFrame, id_col: str = "id",
                              features_col: str = "features", keep: list[str] | None = None) -> DataFrame:
-    """``id_col, *keep, predicted_class, log_score, probability`` (normalised over the classes).
-
-    The class scores of a row are few (one per class), so they are gathered
-    per row: from the broadcast model in place, or, for a large model, after
-    the per-class sums are grouped by row.
-    """
+    """``id_col, *keep, predicted_class, log_score, probability`` (normalised over the classes)."""
     keep = keep or []
-    if not _model_is_small(model):
-        scores = _log_scores_by_join(model, queries, id_col, features_col)
-        per_row = scores.groupBy("id").agg(
-            F.array_sort(F.collect_list(F.struct("label", "log_score"))).alias("_scores"))
-        base = queries.select(F.col(id_col).alias("id"), *keep)
-        out = base.join(per_row, "id", "left")
-    else:
-        g = [c for c in model.group if c not in keep]
-        out = _scored(model, queries.select(F.col(id_col).alias("id"), *g, features_col, *keep), features_col)
-    out = out.withColumn("b", _best(F.col("_scores")))
+    g = [c for c in model.group if c not in keep]
+    scored = _with_scores(model, queries.select(F.col(id_col).alias("id"), *g, features_col, *keep), features_col)
+    out = scored.withColumn("b", _best(F.col("_scores")))
     return out.select(
         F.col("id").alias(id_col), *keep,
         F.col("b.label").alias("predicted_class"), F.col("b.log_score").alias("log_score"),

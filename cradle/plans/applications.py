@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cradle.operators.current import out_of_order_revisions
+from cradle.operators.current import merge_current, out_of_order_revisions
 from cradle.operators.domain import ATTRIBUTES, value_quality
 from cradle.operators.ids import dense_index
 from cradle.operators.split import exact_test_flags, with_hash_split
@@ -13,6 +13,8 @@ from cradle.plans.common import (
     BUCKET_SQL, CLEAN_SQL, CURRENT_SQL, NORMALIZED_SQL, current_applications, normalized_applications,
     with_features,
 )
+from cradle.session import work_path
+from cradle.sources.sinks import read_if_written, write_and_read
 from cradle.sources.tables import read_table
 
 # Number of attributes per example.
@@ -20,8 +22,16 @@ N_FEATURES = len(ATTRIBUTES)
 
 
 def applications_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current row per application (highest revision), with ``n_revisions``."""
-    return current_applications(spark, data_dir)
+    """One current row per application (highest revision), with ``n_revisions``.
+
+    Revisions are merged into a table that stays in place between runs.  The
+    merged rows are written aside first, as the table is one of their inputs.
+    """
+    path = work_path(spark, "applications_current", data_dir, stable=True)
+    merged = merge_current(read_if_written(spark, path), read_table(spark, data_dir, "applications"))
+    merged = write_and_read(merged, work_path(spark, "applications_merged", data_dir))
+    table = write_and_read(merged, path)
+    return table.withColumn("n_revisions", F.size("versions")).drop("versions")
 
 
 APPLICATIONS_CURRENT_SQL = "WITH " + CURRENT_SQL + """

@@ -11,7 +11,7 @@ from cradle.operators.domain import ATTRIBUTES, CLASS_NAME
 from cradle.operators.encode import category_dictionary, encode_columns
 from cradle.operators.evaluate import accuracy_row
 from cradle.operators.split import with_fold, with_hash_split
-from cradle.plans.common import BUCKET_SQL, CLEAN_SQL, NORMALIZED_SQL, all_present, normalized_applications, with_features
+from cradle.plans.common import BUCKET_SQL, CLEAN_SQL, NORMALIZED_SQL, all_present, current_applications, normalized_applications, with_features
 from cradle.plans.intake import _load as load_intake_tables
 from cradle.session import work_path
 from cradle.sources.sinks import write_and_read
@@ -53,14 +53,20 @@ def _model(spark: SparkSession, data_dir: str) -> nb.NaiveBayesModel:
     return _split_model(spark, data_dir)[0]
 
 
+def _class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class counts of the training side; reads decisions alone."""
+    decided = current_applications(spark, data_dir, ("decision",)).filter(F.col("decision").isNotNull())
+    return nb.class_counts(with_hash_split(decided, "app_id").filter(~F.col("is_test")), "decision")
+
+
 def nb_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows per decision class and in total."""
-    return _model(spark, data_dir).classes.select("label", "class_count", "total_count")
+    return _class_counts(spark, data_dir).select("label", "class_count", "total_count")
 
 
 def nb_priors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unsmoothed class priors N_c / N."""
-    return _model(spark, data_dir).priors()
+    return _class_counts(spark, data_dir).select("label", (F.col("class_count") / F.col("total_count")).alias("prior"))
 
 
 def nb_feature_cells(spark: SparkSession, data_dir: str) -> DataFrame:

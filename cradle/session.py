@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 import uuid
 
@@ -50,8 +51,12 @@ def work_path(spark: SparkSession, job: str, *inputs: str, stable: bool = False)
     (result tables) or resumes from it (stream checkpoints).  Otherwise every
     call gets a fresh folder, so intermediate tables written by one call never
     replace files that a DataFrame from an earlier call still reads.
+
+    Local input paths count as absolute ones; a path with a scheme
+    (``s3://``, ``hdfs:/``) is taken as written.
     """
-    digest = hashlib.sha1("\x00".join(os.path.abspath(p) for p in inputs).encode()).hexdigest()[:12]
+    full = [p if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:/", p) else os.path.abspath(p) for p in inputs]
+    digest = hashlib.sha1("\x00".join(full).encode()).hexdigest()[:12]
     path = f"{checkpoint_root(spark)}/cradle/{job}/{digest}"
     return path if stable else f"{path}/run-{uuid.uuid4().hex[:12]}"
 

@@ -9,7 +9,7 @@ file of any size is split across tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cradle.functions.text import WHITESPACE_CLASS
@@ -24,7 +24,7 @@ STATUSES = ("blank", "header", "field_count", "bad_value", "ok")
 
 def stripped_line(line: Column) -> Column:
     """The line without one leading U+FEFF and one trailing carriage return."""
-    return F.regexp_replace(F.regexp_replace(line, "^\\uFEFF", ""), "\\r$", "")
+    return F.regexp_replace(F.regexp_replace(line, "^\\uFEFF", ""), "\\r\\z", "")
 
 
 def unquoted_line(line: Column) -> Column:
@@ -64,10 +64,27 @@ def csv_rows(lines: DataFrame) -> DataFrame:
     )
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the text files under ``path`` as ``file_name, line_no, line``.
+
+    ``line_no`` counts from 1 within a file.  Large files are read in blocks:
+    lines are numbered within their block, and a block starts after the lines
+    of the blocks before it.  Lines end with a line feed alone.
+    """
+    text = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("line"))
+    before = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = text.groupBy("file_name", "block").agg(F.count("*").alias("n")).select(
+        "file_name", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("begin"))
+    place = F.row_number().over(Window.partitionBy("file_name", "block").orderBy("_order"))
+    numbered = text.withColumn("_order", F.monotonically_increasing_id()).withColumn("_place", place)
+    return numbered.join(blocks, ["file_name", "block"]).select(
+        "file_name", (F.col("begin") + F.col("_place")).alias("line_no"), "line")
+
+
 def _domain_row(domain: DataFrame) -> DataFrame:
     """One row holding, per column name, the array of canonical values."""
-    if not has_at_most(domain, BROADCAST_ROW_LIMIT):
-        raise ValueError("attribute domain is too large to broadcast")
     per_attr = domain.groupBy("attr_name").agg(F.collect_set("value").alias("values"))
     return per_attr.groupBy().agg(
         F.map_from_entries(F.collect_list(F.struct("attr_name", "values"))).alias("_dom")
@@ -80,25 +97,34 @@ def with_status(lines: DataFrame, domain: DataFrame) -> DataFrame:
     ``blank``: empty or only white space.  ``header``: nine fields equal to the
     column names after cleaning.  ``field_count``: not nine fields.
     ``bad_value``: a cleaned field is not a canonical value of its column.
-    ``ok`` otherwise.  The domain travels as one broadcast row of arrays.
+    ``ok`` otherwise.  The domain travels as one broadcast row of arrays; one
+    too large for that is joined, column by column.
     """
     parsed = parse_lines(lines)
-    dom = F.broadcast(_domain_row(domain))
+    small = has_at_most(domain, BROADCAST_ROW_LIMIT)
     blank = F.regexp_replace(stripped_line(F.col("line")), f"{WHITESPACE_CLASS}|\\s", "") == ""
     nine = F.size("_fields") == len(INTAKE_COLUMNS)
     header = nine & (F.col("_norm") == F.array(*[F.lit(c) for c in INTAKE_COLUMNS]))
     valid = F.lit(True)
+    tagged = parsed.crossJoin(F.broadcast(_domain_row(domain))) if small else parsed
     for i, name in enumerate(INTAKE_COLUMNS):
-        valid = valid & F.coalesce(F.array_contains(F.try_element_at(F.col("_dom"), F.lit(name)), F.get(F.col("_norm"), i)), F.lit(False))
+        value = F.get(F.col("_norm"), i)
+        if small:
+            known = F.coalesce(F.array_contains(F.try_element_at(F.col("_dom"), F.lit(name)), value), F.lit(False))
+        else:
+            values = domain.filter(F.col("attr_name") == name).select(F.col("value").alias(f"_dom_{i}")).distinct()
+            tagged = tagged.join(values, value == F.col(f"_dom_{i}"), "left")
+            known = F.col(f"_dom_{i}").isNotNull()
+        valid = valid & known
     status = (
         F.when(blank, "blank").when(header, "header").when(~nine, "field_count")
         .when(~valid, "bad_value").otherwise("ok")
     )
     return (
-        parsed.crossJoin(dom)
+        tagged
         .withColumn("n_fields", F.when(blank, 0).otherwise(F.size("_fields")).cast("int"))
         .withColumn("status", status)
-        .drop("_dom")
+        .drop("_dom", *[f"_dom_{i}" for i in range(len(INTAKE_COLUMNS))])
     )
 
 

@@ -22,7 +22,7 @@ from cradle.plans.intake import _load as load_intake_tables
 from cradle.session import work_path
 from cradle.sources import intake as intake_src
 from cradle.sources.points import FEATURE_DIM, point_problem, query_vectors, training_points
-from cradle.sources.sinks import write_and_read
+from cradle.sources.sinks import read_if_written, write_and_read
 from cradle.sources.tables import read_table
 from cradle.streaming.counts import read_counts, start_counts
 from cradle.streaming.sources import table_stream
@@ -121,19 +121,25 @@ def _normalized_stream(spark: SparkSession, data_dir: str, max_files: int | None
 
 def run_nb_score_stream(spark: SparkSession, data_dir: str, out_dir: str, max_files: int | None = None,
                         available_now: bool = True):
-    """Start scoring streamed revisions with a model fitted once on intake examples."""
-    examples = load_intake_tables(spark, data_dir).examples.withColumn(
-        "features", F.array(*[F.col(a) for a in ATTRIBUTES]))
-    model = nb.fit(examples, "features", CLASS_NAME)
-    model_dir = work_path(spark, "nb_stream_model", data_dir)
-    model = nb.NaiveBayesModel(
-        classes=write_and_read(model.classes, f"{model_dir}/classes"),
-        counts=write_and_read(model.counts, f"{model_dir}/counts"),
-    )
-    scored = nb.predict(model, _normalized_stream(spark, data_dir, max_files), "app_id", "features",
-                        keep=["revision"])
-    return start_upsert(scored, "app_id", "revision", ["predicted_class"], f"{out_dir}/table",
-                        f"{out_dir}/checkpoint", available_now)
+    """Start scoring streamed revisions with a model fitted once on intake examples.
+
+    The model is kept beside the checkpoint: a restarted stream goes on with it,
+    whatever the intake files hold by then.
+    """
+    model_dir = f"{out_dir}/model"
+    counts, classes = (read_if_written(spark, f"{model_dir}/{name}") for name in ("counts", "classes"))
+    if classes is None or counts is None:
+        examples = load_intake_tables(spark, data_dir).examples.withColumn(
+            "features", F.array(*[F.col(a) for a in ATTRIBUTES]))
+        model = nb.materialize(nb.fit(examples, "features", CLASS_NAME), model_dir)
+    else:
+        model = nb.NaiveBayesModel(classes, counts)
+
+    def score(rows: DataFrame) -> DataFrame:
+        return nb.predict(model, rows, "app_id", "features", keep=["revision"]).drop("log_score")
+
+    return start_upsert(_normalized_stream(spark, data_dir, max_files), "app_id", "revision", ["features"],
+                        f"{out_dir}/table", f"{out_dir}/checkpoint", available_now, finish=score)
 
 
 def nb_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:

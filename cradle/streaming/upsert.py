@@ -10,19 +10,27 @@ checkpoint folder, so the query resumes after a stop.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def start_upsert(stream: DataFrame, key: str, version: str, columns: list[str], table_dir: str,
-                 checkpoint_dir: str, available_now: bool = True, query_name: str | None = None):
-    """Start the streaming upsert; returns the running :class:`StreamingQuery`."""
+                 checkpoint_dir: str, available_now: bool = True, query_name: str | None = None,
+                 finish: Callable[[DataFrame], DataFrame] | None = None):
+    """Start the streaming upsert; returns the running :class:`StreamingQuery`.
+
+    ``finish`` turns the rows that a micro-batch changed into those to be stored;
+    as it gets a plain table, it may join and aggregate freely.
+    """
     latest = stream.groupBy(key).agg(
         F.max_by(F.struct(F.col(version), *[F.col(c) for c in columns]), F.col(version)).alias("_cur")
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.select(key, "_cur.*").write.mode("overwrite").parquet(f"{table_dir}/changes/batch={batch_id}")
+        rows = batch.select(key, "_cur.*")
+        (finish(rows) if finish else rows).write.mode("overwrite").parquet(f"{table_dir}/changes/batch={batch_id}")
 
     writer = (
         latest.writeStream.outputMode("update")

@@ -3,7 +3,7 @@
 import datetime as dt
 import random
 
-from cradle.operators.current import current_rows, out_of_order_revisions
+from cradle.operators.current import current_rows, merge_current, out_of_order_revisions
 
 SCHEMA = "app_id long, revision int, loaded_at timestamp, decision string"
 
@@ -34,3 +34,19 @@ def test_out_of_order_revisions(spark):
     out = out_of_order_revisions(spark.createDataFrame(_rows(), SCHEMA)).collect()
     assert out and all(r.app_id % 3 == 0 for r in out)
     assert all(r.loaded_at < r.prev_loaded_at for r in out)
+
+
+def test_merging_late_and_repeated_batches_changes_nothing_more(spark):
+    rows = _rows()
+    batches = [spark.createDataFrame(part, SCHEMA) for part in (rows[20:], rows[:25], rows[10:30])]
+    table = None
+    for batch in batches:
+        table = merge_current(table, batch)
+    whole = merge_current(None, spark.createDataFrame(rows, SCHEMA))
+    assert sorted(map(str, table.collect())) == sorted(map(str, whole.collect()))
+    assert {r.app_id: len(r.versions) for r in whole.collect()} == {i: i % 4 for i in range(30) if i % 4}
+
+
+def test_current_rows_shuffle_once(spark):
+    plan = current_rows(spark.createDataFrame(_rows(), SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1

@@ -74,3 +74,31 @@ def test_file_summary(tables):
     assert (r.n_lines, r.n_ok, r.n_blank, r.n_header, r.n_field_count, r.n_bad_value) == (11, 4, 2, 1, 2, 2)
     assert r.has_bom is True
     assert len(ATTRIBUTES) == 8
+
+
+def test_one_trailing_carriage_return_is_lost(spark):
+    lines = spark.createDataFrame([("f.csv", 1, GOOD + "\r\r"), ("f.csv", 2, GOOD + "\r")], "file_name string, line_no long, line string")
+    assert {r.line_no: r["class"] for r in intake.csv_rows(lines).collect()} == {1: "not_recom\r", 2: "not_recom"}
+
+
+def test_a_large_domain_gives_the_same_status(tables, monkeypatch):
+    monkeypatch.setattr(intake, "BROADCAST_ROW_LIMIT", 0)
+    test_status_of_each_line(tables)
+
+
+def test_files_are_read_with_line_numbers(spark, tables, scratch_dir):
+    text = {"a.csv": [l for _, l, _ in LINES], "b.csv": [f"{GOOD},{i}" for i in range(2000)], "empty.csv": []}
+    for name, lines in text.items():
+        with open(f"{scratch_dir}/{name}", "w", newline="") as f:
+            f.writelines(f"{line}\n" for line in lines)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")  # several blocks to a file
+    try:
+        read = intake.read_lines(spark, scratch_dir)
+        got = {(r.file_name.rsplit("/", 1)[1], r.line_no): r.line for r in read.collect()}
+        status = {r.line_no: r.status for r in intake.line_status(read.filter("file_name like '%a.csv'"), tables[1]).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    strip = lambda line: line.removeprefix("﻿")  # a reader may drop the mark itself
+    assert {k: strip(v) for k, v in got.items()} == {(name, i + 1): strip(line) for name, lines in text.items() for i, line in enumerate(lines)}
+    assert status == {n: s for n, _, s in LINES}

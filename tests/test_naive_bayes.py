@@ -92,12 +92,31 @@ def test_join_strategy_matches_map_strategy(spark, weather, monkeypatch):
     rows = [(i, f) for i, (_, f, _) in enumerate(WEATHER)] + [(20, ["x", None, "high", "true"])]
     q = _queries(spark, rows)
     fast = {r.id: (r.predicted_class, round(r.log_score, 9)) for r in nb.predict(weather, q).collect()}
-    monkeypatch.setattr(nb, "BROADCAST_ROW_LIMIT", 0)
+    monkeypatch.setattr(nb, "MAP_CELL_LIMIT", 0)
     slow = {r.id: (r.predicted_class, round(r.log_score, 9)) for r in nb.predict(weather, q).collect()}
     assert fast == slow
 
 
-def test_grouped_models_are_independent(spark):
+def test_repeated_ids_and_missing_arrays_score_alike_in_both_methods(spark, weather, monkeypatch):
+    rows = [(1, ["sunny", "mild", "normal", "true"]), (1, ["overcast", "hot", "normal", "false"]), (None, ["x"]), (2, None), (3, [])]
+    q = _queries(spark, rows)
+
+    def results():
+        predicted = [(r.id, r.predicted_class, round(r.log_score, 9)) for r in nb.predict(weather, q).collect()]
+        scores = [(r.id, r.label, round(r.log_score, 9)) for r in nb.log_scores(weather, q).collect()]
+        return sorted(predicted, key=str), sorted(scores, key=str)
+
+    small = results()
+    monkeypatch.setattr(nb, "MAP_CELL_LIMIT", 0)
+    assert results() == small
+    assert [r[1] for r in small[0] if r[0] == 1] == ["no", "yes"] and len(small[1]) == 2 * len(rows)
+    assert {r[2] for r in small[0] if r[0] in (2, 3)} == {round(math.log(0.6), 9)}
+
+
+@pytest.mark.parametrize("limit", [None, 0])
+def test_grouped_models_are_independent(spark, monkeypatch, limit):
+    if limit is not None:
+        monkeypatch.setattr(nb, "MAP_CELL_LIMIT", limit)
     rows = [(0, ["a"], "p", 1), (1, ["a"], "q", 1), (2, ["a"], "q", 1), (3, ["a"], "p", 2)]
     df = spark.createDataFrame(rows, "id long, features array<string>, label string, g int")
     model = nb.fit(df, group=("g",))
@@ -110,7 +129,7 @@ def test_grouped_models_are_independent(spark):
 @pytest.mark.parametrize("limit", [None, 0])
 def test_winner_probability_is_normalised_score(spark, weather, monkeypatch, limit):
     if limit is not None:
-        monkeypatch.setattr(nb, "BROADCAST_ROW_LIMIT", limit)
+        monkeypatch.setattr(nb, "MAP_CELL_LIMIT", limit)
     q = _queries(spark, [(1, ["sunny", "mild", "normal", "true"]), (2, ["overcast", "hot", "normal", "false"])])
     got = {r.id: (r.predicted_class, r.probability) for r in nb.predict_with_probability(weather, q).collect()}
     no, yes = 96 / 3125, 36 / 2401

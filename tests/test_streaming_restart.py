@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cradle.operators import naive_bayes as nb
 from cradle.plans.applications import applications_current
+from cradle.plans.bayes import nb_predict
 from cradle.plans.common import normalized_applications, with_features
 from cradle.streaming import jobs
 from cradle.streaming.counts import read_counts
@@ -71,3 +72,17 @@ def test_counts_retract_superseded_revisions(spark, staged, scratch_dir):
     want = model.counts.join(model.classes.select("label", "class_count"), "label")
     cols = ["label", "attr_idx", "attr_value", "attr_count", "class_count"]
     assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))
+
+
+def test_restarted_scoring_keeps_its_model(spark, staged, scratch_dir):
+    live, full, publish_rest = staged
+    out = os.path.join(scratch_dir, "scores")
+    jobs.run_nb_score_stream(spark, live, out, max_files=1).awaitTermination()
+    publish_rest()
+    # The intake files change while the stream is down: one line is all that is left.
+    os.unlink(os.path.join(live, "intake_lines.parquet"))
+    spark.read.parquet(os.path.join(full, "intake_lines.parquet")).limit(1).write.parquet(os.path.join(live, "intake_lines.parquet"))
+    jobs.run_nb_score_stream(spark, live, out, max_files=1).awaitTermination()
+    got = read_current(spark, f"{out}/table", "app_id", "revision").select("app_id", "predicted_class")
+    want = nb_predict(spark, full).select("app_id", "predicted_class")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
