@@ -48,17 +48,18 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column("toxic").slice(start, len(words)), words], ["toxic", "words"])
 
 
-def _telling_words(bags: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
-    """Buckets clearly more common in toxic than in unlabelled texts, most telling first."""
-    size = 1 << BUCKET_BITS
-    n1, n0 = toxic.sum(), (~toxic).sum()
-    in_toxic = np.bincount(np.concatenate([b for b, t in zip(bags, toxic) if t]), minlength=size)
-    in_rest = np.bincount(np.concatenate([b for b, t in zip(bags, toxic) if not t]), minlength=size)
-    share = (in_toxic + in_rest + 1) / (n1 + n0 + 2)
-    z = (in_toxic / n1 - in_rest / n0) / np.sqrt(share * (1 - share) * (1 / n1 + 1 / n0))
-    rarer = (in_toxic / n1) > 2 * (in_rest / n0)
-    chosen = np.flatnonzero((z > LEAST_Z) & rarer & (in_toxic >= max(4, LEAST_SHARE * n1)))
-    return chosen[np.argsort(-z[chosen], kind="stable")][:MOST_WORDS]
+def _telling_words(words: np.ndarray, in_toxic: np.ndarray, n_toxic: int, n_rest: int) -> np.ndarray:
+    """Buckets clearly more common in toxic than in unlabelled texts, most telling first.
+
+    ``words`` holds the distinct buckets of every text, ``in_toxic`` marks those of toxic ones.
+    """
+    toxic = np.bincount(words[in_toxic], minlength=1 << BUCKET_BITS)
+    common = np.flatnonzero(toxic >= max(4, LEAST_SHARE * n_toxic))
+    toxic, rest = toxic[common], np.bincount(words[~in_toxic], minlength=1 << BUCKET_BITS)[common]
+    share = (toxic + rest + 1) / (n_toxic + n_rest + 2)
+    z = (toxic / n_toxic - rest / n_rest) / np.sqrt(share * (1 - share) * (1 / n_toxic + 1 / n_rest))
+    telling = (z > LEAST_Z) & (toxic / n_toxic > 2 * (rest / n_rest))
+    return common[telling][np.argsort(-z[telling], kind="stable")][:MOST_WORDS]
 
 
 def fit_non_negative(x: np.ndarray, toxic: np.ndarray, prior: float, steps: int = 400, rate: float = 0.05, ridge: float = 1e-4) -> tuple[np.ndarray, float]:
@@ -125,19 +126,20 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, prior: float | None = Non
     confirmed = learnable.join(F.broadcast(toxic), "doc_id").select("text", F.lit(True).alias("toxic"))
     rest = _at_most(learnable.select("doc_id"), MOST_UNLABELLED).distinct()
     others = learnable.join(F.broadcast(rest), "doc_id", "left_semi").select("text", F.lit(False).alias("toxic"))
-    sample = confirmed.union(others).mapInArrow(_bags, "toxic boolean, words array<int>").toPandas()
+    sample = confirmed.union(others).mapInArrow(_bags, "toxic boolean, words array<int>").toArrow()
 
     buckets, weights, intercept = np.empty(0, np.int64), np.empty(0), float(np.log(prior / (1 - prior))) if share else -30.0
-    is_toxic = sample["toxic"].to_numpy(bool)
+    is_toxic = np.array(sample.column("toxic").to_pylist(), bool)
     if is_toxic.any() and not is_toxic.all():
-        bags = [np.asarray(b, np.int64) for b in sample["words"]]
-        buckets = _telling_words(bags, is_toxic)
-        column = np.full(1 << BUCKET_BITS, len(buckets))
+        lists = sample.column("words").combine_chunks()
+        words = lists.flatten().to_numpy()
+        text = np.repeat(np.arange(len(lists), dtype=np.int32), lists.value_lengths().to_numpy())
+        buckets = _telling_words(words, is_toxic[text], is_toxic.sum(), (~is_toxic).sum())
+        column = np.full(1 << BUCKET_BITS, -1, np.int32)
         column[buckets] = np.arange(len(buckets))
-        x = np.zeros((len(bags), len(buckets) + 1), np.float32)
-        for row, bag in zip(x, bags):
-            row[column[bag]] = 1
-        x = x[:, :-1]
+        column = column[words]
+        x = np.zeros((len(lists), len(buckets)), np.float32)
+        x[text[column >= 0], column[column >= 0]] = 1
         weights, intercept = fit_non_negative(x, is_toxic, prior)
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), held_out().alias("held_out"), "text")
     scored = texts.mapInArrow(_scorer(buckets, weights, intercept), "doc_id bigint, held_out boolean, score double")
