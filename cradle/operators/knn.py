@@ -35,10 +35,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cradle.functions.vectors import euclidean_distance
-from cradle.session import broadcast_if_small, has_at_most
+from cradle.session import broadcast_if_small
 
 # Above this many query-training pairs the blocked strategy is used.
 SQL_PAIR_LIMIT = 4_000_000
+# Largest side of a pairing in SQL that is sent to every task.
+BROADCAST_ROWS = 200_000
 # Rows per training block and per query block in the blocked strategy.
 TRAIN_BLOCK_ROWS = 25_000
 QUERY_BLOCK_ROWS = 4_000
@@ -69,14 +71,18 @@ def _flat(df: DataFrame, dim: int, prefix: str, keep: list[str]) -> DataFrame:
     return df.select(*keep, *[F.get(F.col("features"), i).alias(f"{prefix}{i}") for i in range(dim)])
 
 
-def pair_distances(train: DataFrame, queries: DataFrame, dim: int) -> DataFrame:
-    """Every (query, training row) pair: ``query_id, train_id, label, distance``."""
+def pair_distances(train: DataFrame, queries: DataFrame, dim: int, n_train: int | None = None,
+                   n_query: int | None = None) -> DataFrame:
+    """Every (query, training row) pair: ``query_id, train_id, label, distance``.
+
+    Row counts that the caller knows are not taken again.
+    """
     t = _flat(train.select(F.col("id").alias("train_id"), "label", "features"), dim, "_t", ["train_id", "label"])
     q = _flat(queries.select(F.col("id").alias("query_id"), "features"), dim, "_q", ["query_id"])
     dist = euclidean_distance([F.col(f"_t{i}") for i in range(dim)], [F.col(f"_q{i}") for i in range(dim)])
-    if has_at_most(queries, 200_000):
+    if (queries.count() if n_query is None else n_query) <= BROADCAST_ROWS:
         pairs = t.crossJoin(F.broadcast(q))
-    elif has_at_most(train, 200_000):
+    elif (train.count() if n_train is None else n_train) <= BROADCAST_ROWS:
         pairs = q.crossJoin(F.broadcast(t))
     else:
         pairs = t.crossJoin(q)
@@ -185,37 +191,74 @@ def blocked_candidates(train: DataFrame, queries: DataFrame, dim: int, k: int,
     )
 
 
-def nearest(train: DataFrame, queries: DataFrame, dim: int, k: int, method: str = "auto") -> DataFrame:
-    """``query_id, train_id, label, distance, rank`` for ranks 1..min(k, n_train)."""
+def grouped_candidates(train: DataFrame, queries: DataFrame, dim: int, k: int) -> DataFrame:
+    """Per query and cell, the k nearest training rows of that cell, with the ``cell``.
+
+    ``train`` has ``id, label, features, cell``; ``queries`` has ``id,
+    features, cell`` with one row per cell to search.  Each cell is cut into
+    training and query blocks according to its own sizes.
+    """
+    t_size = train.groupBy("cell").agg(F.count(F.lit(1)).alias("_nt"))
+    q_size = queries.groupBy("cell").agg(F.count(F.lit(1)).alias("_nq"))
+    sizes = t_size.join(q_size, "cell").select(
+        "cell",
+        F.greatest(F.lit(1), F.ceil(F.col("_nt") / TRAIN_BLOCK_ROWS)).cast("int").alias("_tbn"),
+        F.greatest(F.lit(1), F.ceil(F.col("_nq") / QUERY_BLOCK_ROWS)).cast("int").alias("_qbn"),
+    )
+    sizes = broadcast_if_small(sizes)
+    t = train.join(sizes, "cell").select(
+        "id", "label", "features", "cell", F.pmod(F.xxhash64("id"), F.col("_tbn")).cast("int").alias("tb"),
+        F.explode(F.sequence(F.lit(0), F.col("_qbn") - 1)).alias("qb"),
+    )
+    q = queries.join(sizes, "cell").select(
+        "id", "features", "cell", F.pmod(F.xxhash64("id"), F.col("_qbn")).cast("int").alias("qb"),
+        F.explode(F.sequence(F.lit(0), F.col("_tbn") - 1)).alias("tb"),
+    )
+    search = block_topk_function(k, dim)
+
+    def search_cell(key, train_pdf: pd.DataFrame, query_pdf: pd.DataFrame) -> pd.DataFrame:
+        return search(key, train_pdf, query_pdf).assign(cell=key[0])
+
+    schema = T.StructType([*NEIGHBOUR_SCHEMA, T.StructField("cell", train.schema["cell"].dataType)])
+    return t.groupBy("cell", "tb", "qb").cogroup(q.groupBy("cell", "tb", "qb")).applyInPandas(search_cell, schema)
+
+
+def nearest(train: DataFrame, queries: DataFrame, dim: int, k: int, method: str = "auto",
+            n_train: int | None = None) -> DataFrame:
+    """``query_id, train_id, label, distance, rank`` for ranks 1..min(k, n_train).
+
+    Pass ``n_train``, the number of training rows, where it is known already.
+    """
     _check_k(k)
-    if method == "auto":
-        n_train = train.count()
-        n_query = queries.count()
-        method = "sql" if n_train * n_query <= SQL_PAIR_LIMIT else "blocked"
-    if method == "sql":
-        return rank_neighbours(pair_distances(train, queries, dim), k)
-    if method == "blocked":
-        if "n_train" not in locals():
-            n_train, n_query = train.count(), queries.count()
-        return rank_neighbours(blocked_candidates(train, queries, dim, k, n_train, n_query), k)
-    raise ValueError(f"unknown method {method!r}")
-
-
-def shard_topk(train: DataFrame, queries: DataFrame, dim: int, k: int, shard_col: str = "shard") -> DataFrame:
+    if method not in ("auto", "sql", "blocked"):
+        raise ValueError(f"unknown method {method!r}")
+    n_train = train.count() if n_train is None else n_train
+    n_query = queries.count()
+    if method == "sql" or method == "auto" and n_train * n_query <= SQL_PAIR_LIMIT:
+        return rank_neighbours(pair_distances(train, queries, dim, n_train, n_query), k)
+    return rank_neighbours(blocked_candidates(train, queries, dim, k, n_train, n_query), k)
+
+
+def shard_topk(train: DataFrame, queries: DataFrame, dim: int, k: int, shard_col: str = "shard",
+               method: str = "auto") -> DataFrame:
     """Per query and training shard, ranks 1..k: ``query_id, shard, train_id, label, distance, rank``.
 
-    ``train`` must carry ``shard_col``.  The union over shards always
-    contains each query's global k nearest.
+    ``train`` must carry ``shard_col``; rows without a shard are in none.  The
+    union over shards always contains each query's global k nearest.
     """
-    t = train.select("id", "label", "features", F.col(shard_col).alias("shard"))
-    tf = _flat(t.select(F.col("id").alias("train_id"), "label", "features", "shard"), dim, "_t",
-               ["train_id", "label", "shard"])
-    q = _flat(queries.select(F.col("id").alias("query_id"), "features"), dim, "_q", ["query_id"])
-    dist = euclidean_distance([F.col(f"_t{i}") for i in range(dim)], [F.col(f"_q{i}") for i in range(dim)])
-    pairs = tf.crossJoin(broadcast_if_small(q, 200_000)).select(
-        "query_id", "shard", "train_id", "label", dist.alias("distance")
-    )
-    return rank_neighbours(pairs, k, ["shard"])
+    _check_k(k)
+    if method not in ("auto", "sql", "blocked"):
+        raise ValueError(f"unknown method {method!r}")
+    t = train.select("id", "label", "features", F.col(shard_col).alias("cell")).filter(F.col("cell").isNotNull())
+    n_train, n_query = t.count(), queries.count()
+    if method == "sql" or method == "auto" and n_train * n_query <= SQL_PAIR_LIMIT:
+        tagged = t.select("id", F.struct("label", "cell").alias("label"), "features")
+        pairs = pair_distances(tagged, queries, dim, n_train, n_query).select(
+            "query_id", F.col("label.cell").alias("shard"), "train_id", F.col("label.label").alias("label"), "distance")
+        return rank_neighbours(pairs, k, ["shard"])
+    cells = broadcast_if_small(t.select(F.col("cell").alias("cell")).distinct())  # a column apart from that of ``t``
+    found = grouped_candidates(t, queries.select("id", "features").crossJoin(cells), dim, k)
+    return rank_neighbours(found.withColumnRenamed("cell", "shard"), k, ["shard"])
 
 
 def vote_counts(neighbours: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
@@ -250,9 +293,11 @@ def collapse_training(train: DataFrame, k: int) -> DataFrame:
 
 
 def classify(train: DataFrame, queries: DataFrame, dim: int, k: int, method: str = "auto",
-             collapse: bool = False) -> DataFrame:
+             collapse: bool = False, n_train: int | None = None) -> DataFrame:
     """``query_id, predicted_class, vote_count`` for every query.
 
+    ``n_train`` saves counting the training rows where their number is known.
+
     With ``collapse`` the training side is cut to k rows per distinct vector
     and neighbours are found once per distinct query vector, then joined back
     to the queries (exact; worthwhile when vectors repeat, as with codes).
@@ -270,5 +315,5 @@ def classify(train: DataFrame, queries: DataFrame, dim: int, k: int, method: str
             .join(pred, "_vid")
             .select(F.col("id").alias("query_id"), "predicted_class", "vote_count")
         )
-    neigh = nearest(train, queries, dim, k, method)
+    neigh = nearest(train, queries, dim, k, method, n_train)
     return majority(vote_counts(neigh))

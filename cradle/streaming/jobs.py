@@ -87,13 +87,14 @@ def run_knn_stream(spark: SparkSession, data_dir: str, out_dir: str, max_files:
     """Start classifying streamed query vectors against the static training points."""
     train = write_and_read(training_points(read_table(spark, data_dir, "feature_points")),
                            work_path(spark, "knn_stream_training", data_dir))
+    n_train = train.count()  # once for all micro-batches
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         batch.select("query_id", point_problem(batch, FEATURE_DIM, None).alias("reason")).filter(
             F.col("reason").isNotNull()
         ).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
-        pred = knn.classify(train, query_vectors(batch), FEATURE_DIM, STREAM_K)
+        pred = knn.classify(train, query_vectors(batch), FEATURE_DIM, STREAM_K, n_train=n_train)
         pred.select("query_id", "predicted_class").write.mode("overwrite").parquet(
             f"{out_dir}/predictions/batch={batch_id}")
         batch.unpersist()

@@ -105,6 +105,19 @@ def test_blocked_neighbours_equal_sql_neighbours(spark, monkeypatch):
     assert a == b
 
 
+def test_blocked_shard_neighbours_equal_sql_ones(spark, monkeypatch):
+    from pyspark.sql import functions as F
+    train, queries, _, _ = _random_case(4, 300, 30, 6, False)
+    monkeypatch.setattr(knn, "TRAIN_BLOCK_ROWS", 40)
+    monkeypatch.setattr(knn, "QUERY_BLOCK_ROWS", 12)
+    shard = F.when(F.col("id") % 7 > 0, (F.col("id") % 3).cast("int"))  # some rows have none
+    t, q = _train(spark, train).withColumn("shard", shard), _query(spark, queries)
+    columns = ["query_id", "shard", "train_id", "label", "distance", "rank"]
+    a, b = (knn.shard_topk(t, q, 6, 4, method=m).select(*columns).collect() for m in ("sql", "blocked"))
+    assert len(a) == 30 * 3 * 4
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
 def test_shard_candidates_contain_global_neighbours(spark):
     from pyspark.sql import functions as F
     train, queries, _, _ = _random_case(5, 200, 10, 3, False)

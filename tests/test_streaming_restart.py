@@ -10,6 +10,8 @@ from cradle.operators import naive_bayes as nb
 from cradle.plans.applications import applications_current
 from cradle.plans.bayes import nb_predict
 from cradle.plans.common import normalized_applications, with_features
+from cradle.plans.intake import intake_line_status
+from cradle.plans.points import knn_classify
 from cradle.streaming import jobs
 from cradle.streaming.counts import read_counts
 from cradle.streaming.upsert import read_current
@@ -27,28 +29,57 @@ def _split_table(spark, src_dir, dst_dir, name, order_col):
             os.path.join(dst_dir, f"{name}.parquet"))
 
 
-@pytest.fixture()
-def staged(spark, sf_small, scratch_dir):
-    """Applications in loaded_at order, the first half of the files in place."""
+def _stage(spark, sf_small, scratch_dir, streamed, order_col, others):
+    """Table ``streamed`` in ``order_col`` order, the first half of its files in place, and ``others`` whole."""
     full = os.path.join(scratch_dir, "full")
-    _split_table(spark, sf_small, full, "applications", "loaded_at")
-    for name in ("attribute_domain", "intake_lines"):
+    _split_table(spark, sf_small, full, streamed, order_col)
+    for name in others:
         spark.read.parquet(os.path.join(sf_small, f"{name}.parquet")).write.parquet(
             os.path.join(full, f"{name}.parquet"))
-    files = sorted(f for f in os.listdir(os.path.join(full, "applications.parquet")) if f.endswith(".parquet"))
+    files = sorted(f for f in os.listdir(os.path.join(full, f"{streamed}.parquet")) if f.endswith(".parquet"))
     live = os.path.join(scratch_dir, "live")
-    os.makedirs(os.path.join(live, "applications.parquet"))
-    for name in ("attribute_domain", "intake_lines"):
+    os.makedirs(os.path.join(live, f"{streamed}.parquet"))
+    for name in others:
         os.symlink(os.path.join(full, f"{name}.parquet"), os.path.join(live, f"{name}.parquet"))
 
     def publish(part):
         for f in part:
-            os.symlink(os.path.join(full, "applications.parquet", f), os.path.join(live, "applications.parquet", f))
+            os.symlink(os.path.join(full, f"{streamed}.parquet", f), os.path.join(live, f"{streamed}.parquet", f))
 
     publish(files[: len(files) // 2])
     return live, full, lambda: publish(files[len(files) // 2:])
 
 
+@pytest.fixture()
+def staged(spark, sf_small, scratch_dir):
+    return _stage(spark, sf_small, scratch_dir, "applications", "loaded_at", ["attribute_domain", "intake_lines"])
+
+
+def test_intake_validation_survives_restart(spark, sf_small, scratch_dir):
+    live, full, publish_rest = _stage(spark, sf_small, scratch_dir, "intake_lines", "line_no", ["attribute_domain"])
+    out = os.path.join(scratch_dir, "intake")
+    for query in jobs.run_intake_validation(spark, live, out, max_files=1):
+        query.awaitTermination()
+    publish_rest()
+    for query in jobs.run_intake_validation(spark, live, out, max_files=1):
+        query.awaitTermination()
+    ok = spark.read.parquet(f"{out}/examples").select("file_name", "line_no", F.lit("ok").alias("status"))
+    got = ok.union(spark.read.parquet(f"{out}/quarantine").select("file_name", "line_no", "status"))
+    want = intake_line_status(spark, full).select("file_name", "line_no", "status")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_classification_survives_restart(spark, sf_small, scratch_dir):
+    live, full, publish_rest = _stage(spark, sf_small, scratch_dir, "query_points", "query_id", ["feature_points"])
+    out = os.path.join(scratch_dir, "classes")
+    jobs.run_knn_stream(spark, live, out, max_files=1).awaitTermination()
+    publish_rest()
+    jobs.run_knn_stream(spark, live, out, max_files=1).awaitTermination()
+    got = spark.read.parquet(f"{out}/predictions").select("query_id", "predicted_class")
+    want = knn_classify(spark, full).select("query_id", "predicted_class")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
 def test_upsert_survives_restart(spark, staged, scratch_dir):
     live, full, publish_rest = staged
     out = os.path.join(scratch_dir, "upsert")
