@@ -67,16 +67,17 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], sampled_share: float =
         wanted = target.select(name, (F.col("target") * sampled_share * total).alias(f"want_{name}"))
         cells = cells.join(wanted, name, "left").fillna(0.0, [f"want_{name}"])
     cells = write_table(cells, f"{path}/start")
-    expected = F.sum(F.col("tokens") * F.least("weight", F.lit(1.0)))
+    have = F.sum(F.col("tokens") * F.least("weight", F.lit(1.0)))
     last = None
-    for turn in range(MOST_ROUNDS if total else 0):
-        gap = 0.0
+    for turn in range(MOST_ROUNDS if total and targets else 0):
         for name in targets:
-            sums = write_table(cells.groupBy(name).agg(expected.alias("have"), F.max(f"want_{name}").alias("want")), f"{path}/{turn}-{name}-sums")
-            gap = max(gap, sums.agg(F.sum(F.abs(F.col("have") - F.col("want")))).first()[0] / total / sampled_share)
-            ratio = F.when(F.col("have") > 0, F.col("want") / F.col("have")).otherwise(1.0)
+            want = F.max(f"want_{name}")
+            # The gap of a category is spread over its cells, so that their sum is the gap of the dimension.
+            sums = cells.groupBy(name).agg(F.when(have > 0, want / have).otherwise(1.0).alias("ratio"), (F.abs(have - want) / F.count("*")).alias(f"gap_{name}"))
             weight = F.least(F.col("weight") * F.col("ratio"), F.lit(1e9))
-            cells = write_table(cells.join(sums.select(name, ratio.alias("ratio")), name).withColumn("weight", weight).drop("ratio"), f"{path}/{turn}-{name}")
+            cells = cells.drop(f"gap_{name}").join(sums, name).withColumn("weight", weight).drop("ratio")
+        cells = write_table(cells, f"{path}/{turn}")
+        gap = max(cells.agg(*(F.sum(f"gap_{name}") for name in targets)).first()) / total / sampled_share
         if gap < TOLERANCE or last is not None and abs(last - gap) < TOLERANCE / 10:
             break
         last = gap
