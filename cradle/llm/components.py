@@ -25,9 +25,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     path = work_path(spark, "components")
     oriented = edges.where("a > b").select("a", "b").union(edges.where("a < b").select("b", "a"))
     stars = write_table(oriented.toDF("hi", "lo").distinct(), f"{path}/0")
-    before, turn = None, 0
-    while (state := _state(stars)) != before:
-        before, turn = state, turn + 1
+    turn = 0
+    while not _are_stars(stars):
+        turn += 1
         both = stars.union(stars.select("lo", "hi")).toDF("u", "v")
         low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.when(F.col("m") < F.col("u"), F.col("m")).otherwise(F.col("u")).alias("m"))
         large = both.join(low, "u").where("v > u").select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct()
@@ -39,6 +39,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return stars.select(F.col("hi").alias("node"), F.col("lo").alias("component")).union(roots)
 
 
-def _state(stars: DataFrame) -> tuple:
-    """Number of edges and a checksum that does not depend on their order."""
-    return tuple(stars.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(20,0)"))).first())
+def _are_stars(edges: DataFrame) -> bool:
+    """True when every node is either a root or tied to one root alone."""
+    ends = edges.select(F.col("hi").alias("node"), F.lit(1).alias("above"), F.lit(0).alias("below")).union(edges.select("lo", F.lit(0), F.lit(1)))
+    ties = ends.groupBy("node").agg((F.sum("above") + F.max("below")).alias("ties"))
+    return ties.where("ties > 1").count() == 0
