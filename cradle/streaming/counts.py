@@ -4,8 +4,9 @@ Each application's current revision is held in Spark's state store by an
 ``applyInPandasWithState`` operator.  When a higher revision arrives, the
 operator emits count changes: -1 for every cell (and the class) of the
 revision it replaces, +1 for the new one.  Lower or repeated revisions emit
-nothing.  The changes of each micro-batch are written to their own folder,
-and the model counts are the sums of all changes.
+nothing.  Each micro-batch adds its changes to the counts that the one before it
+stored, and writes the result to its own folder (``counts/batch=<id>``), replaced
+if the batch is replayed.  The newest folder is the model.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DELTA_SCHEMA = "label string, attr_idx int, attr_value string, delta long"
 STATE_SCHEMA = "revision int, label string, features array<string>"
+CELL = ["label", "attr_idx", "attr_value"]
 # attr_idx of the rows that change a class count.
 CLASS_ROW = -1
 
@@ -61,7 +63,11 @@ def start_counts(revisions: DataFrame, table_dir: str, checkpoint_dir: str, avai
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_dir}/deltas/batch={batch_id}")
+        changed = batch.select(*CELL, F.col("delta").alias("n"))
+        if batch_id:
+            changed = changed.union(batch.sparkSession.read.parquet(f"{table_dir}/counts/batch={batch_id - 1}"))
+        counts = changed.groupBy(*CELL).agg(F.sum("n").alias("n"))
+        counts.write.mode("overwrite").parquet(f"{table_dir}/counts/batch={batch_id}")
 
     writer = deltas.writeStream.outputMode("append").foreachBatch(write_batch).option(
         "checkpointLocation", checkpoint_dir)
@@ -71,11 +77,11 @@ def start_counts(revisions: DataFrame, table_dir: str, checkpoint_dir: str, avai
 
 
 def read_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    """``label, attr_idx, attr_value, attr_count, class_count`` from all changes so far."""
-    deltas = spark.read.parquet(f"{table_dir}/deltas")
-    summed = deltas.groupBy("label", "attr_idx", "attr_value").agg(F.sum("delta").alias("n"))
-    classes = summed.filter(F.col("attr_idx") == CLASS_ROW).select("label", F.col("n").alias("class_count"))
-    cells = summed.filter((F.col("attr_idx") != CLASS_ROW) & (F.col("n") > 0))
+    """``label, attr_idx, attr_value, attr_count, class_count`` as the newest micro-batch left them."""
+    stored = spark.read.parquet(f"{table_dir}/counts")
+    counts = stored.where(F.col("batch") == F.lit(stored.agg(F.max("batch")).first()[0]))
+    classes = counts.filter(F.col("attr_idx") == CLASS_ROW).select("label", F.col("n").alias("class_count"))
+    cells = counts.filter((F.col("attr_idx") != CLASS_ROW) & (F.col("n") > 0))
     return cells.join(F.broadcast(classes), "label").select(
         "label", "attr_idx", "attr_value", F.col("n").alias("attr_count"), "class_count"
     )
