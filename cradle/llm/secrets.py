@@ -2,8 +2,8 @@
 
 A worklist starts with the text itself.  Every layer is scanned, and each encoded part
 found in it (URL escapes, Unicode escapes, base64, gzip or zlib data) is decoded into a
-new layer, until nothing new appears.  A layer seen before is not taken again, which
-ends cycles.  Each layer remembers which part of the original text it came from, so
+new layer, until nothing new appears.  A layer seen before at the same place is not
+taken again, which ends cycles.  Each layer remembers which part of the original text it came from, so
 that every finding is reported as a span of that text.
 """
 
@@ -128,7 +128,7 @@ def find_secrets(text: str | None) -> tuple[list[Span], list[Span]]:
     text = text or ""
     plain, hidden = scan(text), set()
     # Surrogates would not survive hashing as UTF-8, so they are passed through.
-    seen = {text}
+    seen = {(text, (0, len(text)))}
     work = [Layer([(text, 0, len(text), True)])]
     while work:
         layer = work.pop()
@@ -141,8 +141,8 @@ def find_secrets(text: str | None) -> tuple[list[Span], list[Span]]:
             if decoded := _from_base64(m[0]):
                 found.append(Layer([(decoded, *layer.source(*m.span()), False)]))
         for new in found:
-            if new is not None and new.text and new.text not in seen:
-                seen.add(new.text)
+            if new is not None and new.text and (known := (new.text, new.source(0, len(new.text)))) not in seen:
+                seen.add(known)
                 work.append(new)
                 hidden.update((*new.source(a, b), kind) for a, b, kind in scan(new.text))
     return plain, sorted(hidden - set(plain))

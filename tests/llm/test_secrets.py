@@ -54,5 +54,13 @@ def test_wrapped_secrets_map_to_the_text(layer):
     assert all(7 <= a < b <= 7 + len(part) for a, b, _ in hidden)
 
 
+@pytest.mark.parametrize("layer", ["base64", "twice", "gzip"])
+def test_a_repeated_wrapped_secret_is_found_at_each_place(layer):
+    part = wrapped(f"password={ACCESS}")[layer]
+    _, hidden = find_secrets(f"{part} and {part}")
+    again = len(part) + 5
+    assert hidden == [(a, a + len(part), kind) for a in (0, again) for kind in ("access", "assign")]
+
+
 def test_decoding_ends():
     assert find_secrets("%2525252541 " * 500 + "%25" * 2000)[1] == []
