@@ -1,9 +1,9 @@
 """Near-duplicate vectors: spherical k-means cells, compared in blocks.
 
-Every vector lives in the cell of its nearest centroid and visits the next nearest
-ones.  A cell's own vectors are compared with all that live there or visit, in blocks
-of bounded size whose cosines are one matrix product.  Blocks return counts of links
-and a spanning forest of what is linked inside them, never the pairs.
+Every vector lives in the cell of its nearest centroid and visits all other cells that
+can hold a partner.  A cell's own vectors are compared with all that live there or
+visit, in blocks of bounded size whose cosines are matrix products.  Blocks return
+counts of links and a spanning forest of what is linked inside them, never the pairs.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,10 +22,10 @@ from cradle.session import read_table, work_path, write_table
 
 LEAST_COSINE = 0.9
 TRAINING_VECTORS = 20_000
-VECTORS_PER_CELL = 400
+VECTORS_PER_CELL = 4_000
 MOST_CELLS = 2_000
-VISITS = 6
-BLOCK = 1_500
+BLOCK = 8_000
+_TILE = 500  # rows of a block whose cosines are held at once
 _LAST_ID = (1 << 63) - 1
 
 
@@ -51,18 +51,36 @@ def spherical_k_means(x: np.ndarray, k: int, rounds: int = 12, seed: int = 3) ->
     return centroids
 
 
+def _may_hold_partners(near: np.ndarray, home: np.ndarray, between: np.ndarray) -> np.ndarray:
+    """Which cells (columns) can hold a vector linked to each row; ``near`` has the cosines to all centroids.
+
+    A vector y lives in cell c only if it is no closer to the centroid h of x's own cell,
+    so y(c - h) >= 0.  Among all y with a cosine of ``LEAST_COSINE`` or more to x, the
+    largest y(c - h) is that of x, times this cosine, plus the part of c - h that is
+    orthogonal to x, times its sine.
+    """
+    along = near - near[np.arange(len(near)), home][:, None]
+    across = np.sqrt(np.maximum(2 - 2 * between[home] - along ** 2, 0))
+    return LEAST_COSINE * along + math.sqrt(1 - LEAST_COSINE ** 2) * across >= -1e-6
+
+
 def _assigner(centroids: np.ndarray) -> Callable:
-    visits = min(VISITS, len(centroids))
+    between, number = centroids @ centroids.T, np.arange(len(centroids))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 4096):
                 part = batch.slice(at, 4096)
                 near = unit_rows(part.column("embedding")) @ centroids.T
-                cells = np.argpartition(-near, visits - 1, axis=1)[:, :visits]
-                cells = np.take_along_axis(cells, np.argsort(-np.take_along_axis(near, cells, 1), axis=1, kind="stable"), 1)
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(0, cells.size + 1, visits, dtype=np.int32)), pa.array(cells.ravel().astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("node", "copies", "embedding")), lists], ["node", "copies", "embedding", "cells"])
+                home = np.argmax(near, axis=1)
+                # Of two cells only one sends its vectors to the other, so that no pair meets twice.
+                sends = ((home[:, None] + number) % 2 == 1) == (home[:, None] < number)
+                visits = _may_hold_partners(near, home, between) & sends
+                visits[np.arange(len(home)), home] = False
+                firsts = np.concatenate([[0], np.cumsum(visits.sum(axis=1))]).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(firsts), pa.array(np.nonzero(visits)[1].astype(np.int32)))
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("node", "copies", "embedding")), pa.array(home.astype(np.int32)), lists],
+                                                 ["node", "copies", "embedding", "home", "visits"])
     return assign
 
 
@@ -87,27 +105,32 @@ def _forest(linked: np.ndarray) -> Iterator[tuple[int, int]]:
                 stack.extend(more)
 
 
-def _compare(block: pd.DataFrame) -> pd.DataFrame:
+def _compare(block: pa.Table) -> pa.Table:
     """Links between a cell's own vectors and one block of all vectors in the cell."""
-    own, all_in = block[block["own"]], block[~block["own"]]
-    if own.empty or all_in.empty:
-        return pd.DataFrame({"a": [], "b": [], "links": []})
-    x, y = (unit_rows(pa.array(part["embedding"])) for part in (own, all_in))
-    a, b = own["node"].to_numpy(), all_in["node"].to_numpy()
-    cell = int(block["cell"].iloc[0])
-    home = np.array([c[0] for c in all_in["cells"]])
-    linked = (x @ y.T >= LEAST_COSINE) & (a[:, None] != b[None, :])
-    # Two vectors that visit each other's cells meet twice; the lower cell counts.
-    visited = np.stack(own["cells"])[:, :, None] == home[None, None, :]
-    linked &= ~((home != cell) & (home < cell) & visited.any(axis=1))
-    links_a, links_b = linked @ all_in["copies"].to_numpy(), own["copies"].to_numpy() @ linked
-    links_b = np.where(home == cell, 0, links_b)  # vectors at home are counted from both sides
-    edges = np.array(list(_forest(linked)), int).reshape(-1, 2)
-    nodes = np.concatenate([a, b, a[edges[:, 0]]])
-    others = np.concatenate([a, b, b[edges[:, 1]]])
-    links = np.concatenate([links_a, links_b, np.zeros(len(edges), int)])
+    own, all_in = block.filter(pc.field("own")), block.filter(~pc.field("own"))
+    nodes = others = links = np.empty(0, np.int64)
+    if len(own) and len(all_in):
+        x, y = (unit_rows(part["embedding"].combine_chunks()) for part in (own, all_in))
+        a, b = own["node"].to_numpy(), all_in["node"].to_numpy()
+        copies_a, copies_b = own["copies"].to_numpy().astype(float), all_in["copies"].to_numpy().astype(float)
+        linked = np.empty((len(a), len(b)), bool)
+        for at in range(0, len(a), _TILE):
+            np.greater_equal(x[at:at + _TILE] @ y.T, LEAST_COSINE, out=linked[at:at + _TILE])
+        _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
+        linked[i, j] = False
+        links_a, links_b = np.zeros(len(a)), np.zeros(len(b))
+        some = np.flatnonzero(linked.any(axis=1))
+        for at in range(0, len(some), _TILE):
+            rows = some[at:at + _TILE]
+            tile = linked[rows].astype(float)
+            links_a[rows] = tile @ copies_b
+            links_b += copies_a[rows] @ tile
+        links_b[~all_in["visitor"].to_numpy()] = 0  # vectors at home are counted from both sides
+        edges = np.array(list(_forest(linked)), int).reshape(-1, 2)
+        nodes, others = np.concatenate([a, b, a[edges[:, 0]]]), np.concatenate([a, b, b[edges[:, 1]]])
+        links = np.concatenate([links_a, links_b, np.zeros(len(edges))]).astype(np.int64)
     useful = (links > 0) | (nodes != others)
-    return pd.DataFrame({"a": nodes[useful], "b": others[useful], "links": links[useful]})
+    return pa.table({"a": nodes[useful], "b": others[useful], "links": links[useful]})
 
 
 def near_vectors(vectors: DataFrame) -> DataFrame:
@@ -120,13 +143,16 @@ def near_vectors(vectors: DataFrame) -> DataFrame:
     Equal vectors become one before the search and each counts; a NULL vec_id comes
     after all others.
 
-    The centroids are fitted on about ``TRAINING_VECTORS`` vectors; all are searched.
-    A link can only be missed if neither vector visits the other's cell.
+    The centroids are fitted on about ``TRAINING_VECTORS`` vectors; all are searched,
+    and no link is missed.  How many comparisons the cells save depends on the data:
+    vectors without any clusters are nearly all compared with each other.
     """
     spark = vectors.sparkSession
     path = work_path(spark, "vectors")
+    given = vectors.schema["embedding"].dataType.simpleString()
+    kind = given if given == "array<float>" else "array<double>"
     usable = F.expr("coalesce(size(embedding) > 0 and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(embedding, x -> x <> 0), false)")
-    rows = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), F.when(usable, F.col("embedding").cast("array<double>")).alias("embedding"))
+    rows = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), F.when(usable, F.col("embedding").cast(kind)).alias("embedding"))
     rows = rows.withColumn("node", F.when(F.col("embedding").isNotNull(), F.xxhash64("embedding")))
     rows = write_table(rows, f"{path}/rows")
     classes = rows.where("node is not null").groupBy("node").agg(
@@ -141,7 +167,7 @@ def near_vectors(vectors: DataFrame) -> DataFrame:
         x = unit_rows(sample.column("embedding").combine_chunks())
         cells = max(1, min(math.ceil(row["count"] / VECTORS_PER_CELL), MOST_CELLS, len(x) // 4))
         assigned = same.select("node", "copies", "embedding").mapInArrow(
-            _assigner(spherical_k_means(x, cells)), "node bigint, copies bigint, embedding array<double>, cells array<int>")
+            _assigner(spherical_k_means(x, cells)), f"node bigint, copies bigint, embedding {kind}, home int, visits array<int>")
         found.append(_links_in_cells(write_table(assigned, f"{path}/assigned-{row['length']}")))
     links = spark.createDataFrame([], "a bigint, b bigint, links bigint")
     for part in found:
@@ -161,15 +187,16 @@ def near_vectors(vectors: DataFrame) -> DataFrame:
 
 def _links_in_cells(assigned: DataFrame) -> DataFrame:
     """Compare each cell's own vectors with all in it, cut into blocks by their number."""
-    spread = assigned.select("node", "copies", "embedding", "cells", F.posexplode("cells").alias("rank", "cell"))
-    sizes = assigned.select(F.posexplode("cells").alias("rank", "cell")).groupBy("cell").agg(
-        F.ceil(F.count_if(F.col("rank") == 0) / BLOCK).cast("int").alias("own_blocks"), F.ceil(F.count("*") / BLOCK).cast("int").alias("all_blocks"))
-    sized = spread.join(F.broadcast(sizes), "cell").where("own_blocks > 0")  # at most MOST_CELLS rows
-    columns = ["cell", "node", "copies", "embedding", "cells"]
-    own = sized.where("rank = 0").select(*columns, F.lit(True).alias("own"), F.pmod("node", "own_blocks").alias("i"), F.explode(F.expr("sequence(0, all_blocks - 1)")).alias("j"))
-    all_in = sized.select(*columns, F.lit(False).alias("own"), F.explode(F.expr("sequence(0, own_blocks - 1)")).alias("i"), F.pmod("node", "all_blocks").alias("j"))
+    columns = ["node", "copies", "embedding"]
+    at_home = assigned.select(F.col("home").alias("cell"), *columns, F.lit(False).alias("visitor"))
+    spread = at_home.union(assigned.select(F.explode("visits").alias("cell"), *columns, F.lit(True)))
+    sizes = assigned.select(F.explode(F.concat(F.array("home"), "visits")).alias("cell"), "home").groupBy("cell").agg(
+        F.ceil(F.count_if(F.col("cell") == F.col("home")) / BLOCK).cast("int").alias("own_blocks"), F.ceil(F.count("*") / BLOCK).cast("int").alias("all_blocks"))
+    sizes = F.broadcast(sizes.where("own_blocks > 0"))  # at most MOST_CELLS rows
+    own = at_home.join(sizes, "cell").select("cell", *columns, "visitor", F.lit(True).alias("own"), F.expr("pmod(node, own_blocks)").alias("i"), F.explode(F.expr("sequence(0, all_blocks - 1)")).alias("j"))
+    all_in = spread.join(sizes, "cell").select("cell", *columns, "visitor", F.lit(False).alias("own"), F.explode(F.expr("sequence(0, own_blocks - 1)")).alias("i"), F.expr("pmod(node, all_blocks)").alias("j"))
     own, all_in = (part.withColumns({"i": F.col("i").cast("int"), "j": F.col("j").cast("int")}) for part in (own, all_in))
-    return own.unionByName(all_in).groupBy("cell", "i", "j").applyInPandas(_compare, "a bigint, b bigint, links bigint")
+    return own.unionByName(all_in).groupBy("cell", "i", "j").applyInArrow(_compare, "a bigint, b bigint, links bigint")
 
 
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Near-duplicate vectors against all cosines computed by brute force."""
 
 import numpy as np
+import pyarrow as pa
 
 from cradle.llm.embeddings import near_vectors
 
@@ -34,6 +35,17 @@ def test_links_and_groups_equal_brute_force(spark):
     assert np.mean([found[i][1] == want[i][1] for i in ids]) >= 0.99
 
 
+def test_every_link_of_one_large_group_is_found(spark):
+    rnd = np.random.default_rng(6)
+    x = np.concatenate([rnd.normal(size=16) + rnd.normal(scale=0.22, size=(12_000, 16)), rnd.normal(size=(3_000, 16))])
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    want = np.concatenate([(unit[at:at + 1000] @ unit.T >= 0.9).sum(axis=1) - 1 for at in range(0, len(x), 1000)])
+    table = pa.table({"vec_id": np.arange(len(x)), "embedding": pa.FixedSizeListArray.from_arrays(x.ravel(), 16).cast(pa.list_(pa.float64()))})
+    got = near_vectors(spark.createDataFrame(table)).toPandas().sort_values("vec_id")
+    assert want[:12_000].mean() > 5_000
+    assert (got["n_links"].to_numpy() == want).all()
+
+
 def test_odd_vectors_are_linked_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0]]
     rows = [(i, v, None, None) for i, v in enumerate(odd * 2)] + [(50, [1.0, 0.0], None, None), (None, [2.0, 0.0], None, None), (51, [1.0, 0.0, 0.0], None, None)]
