@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import binascii
+import codecs
 import hashlib
 import re
 import zlib
@@ -33,6 +34,11 @@ _NAMES = ("password", "passwd", "secret", "token", "key")
 _URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+# Base64 over several lines: a long run at the end of a line, then runs that begin the next lines.
+_WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:[\x20\t]*+\r?\n[\x20\t]*+[A-Za-z0-9+/_-]++)++")
+_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
+# Compressed data in URL escapes, where letters, digits and some signs stand for themselves.
+_URL_COMPRESSED = re.compile(r"(?:%1[Ff]%8[Bb]|(?:x|%78)%(?:01|5[Ee]|9[Cc]|[Dd][Aa]))(?:%[0-9A-Fa-f]{2}|[A-Za-z0-9_.~/!*'()+-])*")
 _COMPRESSED = (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda")
 Span = tuple[int, int, str]
 
@@ -48,26 +54,43 @@ def scan(text: str) -> list[Span]:
     return found
 
 
-def _readable(data: bytes) -> str | None:
-    """Decoded bytes as text, after decompression where they are compressed."""
+def _inflated(data: bytes) -> bytes | None:
+    """Compressed data as it was before; None where it is not compressed."""
     if data[:2] in _COMPRESSED:
         try:
-            data = zlib.decompressobj(47).decompress(data)
+            return zlib.decompressobj(47).decompress(data)
         except zlib.error:
             return None
+    return None
+
+
+def _readable(data: bytes | None) -> str | None:
+    """Decoded bytes as text."""
     try:
-        text = data.decode()
+        text = (data or b"").decode()
     except UnicodeDecodeError:
         return None
     return text if all(c.isprintable() or c in "\t\r\n" for c in text) else None
 
 
-def _from_base64(part: str) -> str | None:
+def _bytes_of_base64(part: str) -> bytes:
     part = part.rstrip("=").replace("-", "+").replace("_", "/")
     try:
-        return _readable(base64.b64decode(part + "=" * (-len(part) % 4)))
+        return base64.b64decode(part + "=" * (-len(part) % 4))
     except (binascii.Error, ValueError):
-        return None
+        return b""
+
+
+def _from_base64(part: str) -> str | None:
+    data = _bytes_of_base64(part)
+    return _readable(_inflated(data) or data)
+
+
+def _from_compressed_url(part: str) -> str | None:
+    for way in (part.replace("+", " "), part):  # forms write a space as a plus sign
+        if text := _readable(_inflated(unquote_to_bytes(way))):
+            return text
+    return None
 
 
 class Layer:
@@ -115,6 +138,44 @@ class Layer:
         return Layer(pieces + self.cut(at, len(self.text))) if changed else None
 
 
+def _from_lines(layer: Layer, lines: list[tuple[int, int]]) -> Layer | None:
+    """Base64 that goes on over ``lines`` of ``layer``; what is not compressed keeps its line."""
+    data = _bytes_of_base64("".join(layer.text[a:b] for a, b in lines))
+    if text := _readable(_inflated(data)):
+        return Layer([(text, *layer.source(lines[0][0], lines[-1][1]), False)])
+    if not _readable(data):
+        return None
+    pieces, decoder, letters, at = [], codecs.getincrementaldecoder("utf-8")(), 0, 0
+    for a, b in lines:
+        letters += b - a
+        pieces.append((decoder.decode(data[at:letters * 3 // 4]), *layer.source(a, b), False))
+        at = letters * 3 // 4
+    return Layer(pieces)
+
+
+def _unwrapped(layer: Layer) -> Iterator[Layer]:
+    """Layers decoded from base64 that is wrapped over lines.
+
+    Wrapped lines are equally long, but for the last, and the first where other text
+    precedes it.  A word on the line before or after may look like a part of the data, so
+    the lines are also tried without the first and the last.
+    """
+    for run in _WRAPPED.finditer(layer.text):
+        lines = [m.span() for m in _LINE.finditer(layer.text, *run.span())]
+        sizes = [b - a for a, b in lines]
+        first = 0
+        while first + 1 < len(lines):
+            last, width = first + 1, max(sizes[first:first + 2])
+            while last + 1 < len(lines) and sizes[last] == width >= sizes[last + 1]:
+                last += 1
+            for a, b in ((first, last + 1), (first + 1, last + 1), (first, last), (first + 1, last)):
+                if b - a > 1 and (new := _from_lines(layer, lines[a:b])):
+                    yield new
+                    last = b
+                    break
+            first = last
+
+
 def _from_url(part: str) -> str:
     return unquote_to_bytes(part).decode(errors="replace")
 
@@ -135,17 +196,23 @@ def find_secrets(text: str | None) -> tuple[list[Span], list[Span]]:
         found = []
         if "%" in layer.text:
             found.append(layer.unescaped(_URL, _from_url))
+            for m in _URL_COMPRESSED.finditer(layer.text):
+                if decoded := _from_compressed_url(m[0]):
+                    found.append(Layer([(decoded, *layer.source(*m.span()), False)]))
         if "\\" in layer.text:
             found.append(layer.unescaped(_UNICODE, _from_unicode))
         for m in _BASE64.finditer(layer.text):
             if decoded := _from_base64(m[0]):
                 found.append(Layer([(decoded, *layer.source(*m.span()), False)]))
+        found += _unwrapped(layer)
         for new in found:
             if new is not None and new.text and (known := (new.text, new.source(0, len(new.text)))) not in seen:
                 seen.add(known)
                 work.append(new)
                 hidden.update((*new.source(a, b), kind) for a, b, kind in scan(new.text))
-    return plain, sorted(hidden - set(plain))
+    # A secret cut off at the end of a line is also found whole, from the same place on.
+    longest = {(a, kind): b for a, b, kind in sorted(hidden)}
+    return plain, sorted({(a, b, kind) for (a, kind), b in longest.items()} - set(plain))
 
 
 def _joined(spans: list[Span]) -> str:

@@ -4,7 +4,8 @@ import base64
 import gzip
 import hashlib
 import re
-from urllib.parse import quote
+import zlib
+from urllib.parse import quote, quote_plus
 
 import pytest
 
@@ -62,5 +63,24 @@ def test_a_repeated_wrapped_secret_is_found_at_each_place(layer):
     assert hidden == [(a, a + len(part), kind) for a in (0, again) for kind in ("access", "assign")]
 
 
+@pytest.mark.parametrize("width", [64, 70, 76])
+@pytest.mark.parametrize("squeeze", [bytes, gzip.compress, zlib.compress])
+@pytest.mark.parametrize("around", ["{}", "-----BEGIN CERTIFICATE-----\n{}\n-----END CERTIFICATE-----", "data: {}\nRegards\n"])
+def test_secrets_in_wrapped_lines(width, squeeze, around):
+    noise = " ".join(hashlib.sha256(bytes([i])).hexdigest()[:9] for i in range(30))
+    for before in range(40, 60):  # moves the secret over a line break
+        coded = base64.b64encode(squeeze(f"{noise[:before]} password={ACCESS} {noise}".encode())).decode()
+        text = around.format("\r\n".join(coded[i:i + width] for i in range(0, len(coded), width)))
+        _, hidden = find_secrets(text)
+        assert sorted(kind for *_, kind in hidden) == ["access", "assign"]
+
+
+@pytest.mark.parametrize("squeeze", [gzip.compress, zlib.compress])
+@pytest.mark.parametrize("escape", [quote, quote_plus, lambda data: "".join(f"%{b:02x}" for b in data)])
+def test_compressed_secrets_in_url_escapes(squeeze, escape):
+    part = escape(squeeze(f"some words, password={ACCESS}".encode()))
+    assert find_secrets(f"a?b={part}&c=d")[1] == [(4, 4 + len(part), "access"), (4, 4 + len(part), "assign")]
+
+
 def test_decoding_ends():
     assert find_secrets("%2525252541 " * 500 + "%25" * 2000)[1] == []
