@@ -1,9 +1,10 @@
 """Shards that all hold the same mixture of sources.
 
-The rows of each source are shuffled by a seeded hash and numbered.  A row's number
-divided by its source's size is its place between 0 and 1; in the order of these
-places the sources are interleaved in proportion, so any stretch of that order, and
-with it every shard, has the mixture of the whole.
+The rows of each source are shuffled by a seeded hash and numbered.  A row's number,
+plus an offset below 1 that a hash gives its source, divided by the source's size is its
+place between 0 and 1.  In the order of these places the sources are interleaved in
+proportion, and the offsets spread sources of few rows evenly, so any stretch of that
+order, and with it every shard, has the mixture of the whole.
 """
 
 from __future__ import annotations
@@ -54,7 +55,8 @@ def assign_shards(docs: DataFrame, shards: int = 16, seed: int = 17) -> DataFram
     bits = max(1, math.ceil(math.log2(max(total, 1) / ROWS_PER_SLICE + 1)))
     sliced = rows.withColumn("slice", F.shiftrightunsigned("h", 64 - bits))
     ranked = _numbered(sliced, ["stratum", "slice"], ["h", "id", "key"], ["stratum"])
-    place = (F.col("n") + 0.5) / F.col("total")
+    offset = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "stratum"), 32) / (1 << 32)
+    place = (F.col("n") + offset) / F.col("total")
     placed = write_table(ranked.withColumn("place", place).drop("n", "total"), f"{path}/placed")
     placed = placed.withColumns({"slice": F.floor(F.col("place") * (1 << bits)), "all": F.lit(0)})
     dealt = _numbered(placed, ["all", "slice"], ["place", "stratum", "h", "id", "key"], ["all"])

@@ -55,6 +55,15 @@ def test_shards_are_even_gapless_and_mixed_alike(spark):
         assert all(abs(m[name] - n / 16) <= 2 for m in mixture.values())
 
 
+def test_small_sources_are_spread_over_all_shards(spark):
+    size = {"large": 3200} | {f"one{i}": 1 for i in range(1600)} | {f"two{i}": 2 for i in range(800)}
+    names = [name for name, n in size.items() for _ in range(n)]
+    rows = [(i, f"text {i}", None, name, None, None, None) for i, name in enumerate(names)]
+    found = Counter((r.shard, size[names[r.doc_id]]) for r in assign_shards(spark.createDataFrame(rows, SCHEMA)).collect())
+    assert all(abs(found[shard, 3200] - 200) < 40 for shard in range(16))
+    assert all(abs(found[shard, n] - 100) < 50 for shard in range(16) for n in (1, 2))
+
+
 def test_sizes_and_checksums(spark):
     rows = [(1, "é", None, "a", None, None, None), (2, None, None, "a", None, None, None)]
     got = {r.doc_id: (r["size"], r.text_crc32) for r in assign_shards(spark.createDataFrame(rows, SCHEMA)).collect()}
