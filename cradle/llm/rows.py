@@ -20,3 +20,22 @@ def keyed(docs: DataFrame, *more: Column) -> DataFrame:
     own columns stay inside ``row``, none of their names can clash.
     """
     return docs.select(id_or_last().alias("id"), F.xxhash64("text").alias("key"), *more, F.struct("*").alias("row"))
+
+
+def chosen(share: float, *keys: Column | str, seed: int = 5) -> Column:
+    """True for about ``share`` of all values of ``keys``, the same ones each time.
+
+    The hash has 63 bits, so that even a share of one in many billions keeps its size.
+    """
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 1) < F.lit(hash_limit(share))
+
+
+def hash_limit(share: float) -> int:
+    """How many of the 2**63 hash values make up ``share`` of them."""
+    return min(int(share * 2**63), 2**63 - 1)
+
+
+def at_most(rows: DataFrame, n: int, *keys: Column | str, seed: int = 5) -> DataFrame:
+    """All of ``rows``, or about ``n`` of them chosen by a hash of ``keys`` where there are more."""
+    share = n / max(rows.count(), 1)
+    return rows if share >= 1 else rows.where(chosen(share, *keys, seed=seed))
