@@ -119,5 +119,7 @@ def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
     apart = F.zip_with("x", F.array(*(F.lit(r.sum) for r in sums)).cast("array<bigint>"), lambda x, s: n * x - s)
     square = F.aggregate(apart, F.lit(0).cast("decimal(38,0)"), lambda a, d: (a + d.cast("decimal(19,0)") * d.cast("decimal(19,0)")).cast("decimal(38,0)"))
     shares = F.array(*(F.lit(float(e)) for e in explained)).cast("array<double>")
-    return rows.select("vec_id", F.lit(n).cast("bigint").alias("n"), square.try_cast("bigint").alias("deviation"), F.posexplode("whitened").alias("place", "whitened")).select(
+    # Worked out before the vectors are taken apart, not again for every component.
+    measured = rows.select("vec_id", F.lit(n).cast("bigint").alias("n"), square.try_cast("bigint").alias("deviation"), "whitened")
+    return measured.select("vec_id", "n", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
         "vec_id", (F.col("place") + 1).cast("int").alias("component"), "n", "deviation", "whitened", shares[F.col("place")].alias("explained"), F.lit(error).alias("identity_error"))
