@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cradle.operators.current import merge_current, out_of_order_revisions
 from cradle.operators.domain import ATTRIBUTES, value_quality
 from cradle.operators.ids import dense_index
-from cradle.operators.split import exact_test_flags, with_hash_split
+from cradle.operators.split import exact_test_flags, with_grouped_split, with_hash_split
 from cradle.plans.common import (
     BUCKET_SQL, CLEAN_SQL, CURRENT_SQL, NORMALIZED_SQL, current_applications, normalized_applications,
     with_features,
@@ -163,6 +163,18 @@ def _decided_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_hash_split(cur, "app_id")
 
 
+def household_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training and test side of decided applications, with no household on both.
+
+    Siblings resemble each other, so a model judged on the sibling of a case it learned
+    from would look better than it is.
+    """
+    decided = current_applications(spark, data_dir, ("household_id", "decision")).filter(F.col("decision").isNotNull())
+    path = work_path(spark, "household_split", data_dir)
+    decided = write_and_read(decided.select("app_id", "household_id", "decision"), f"{path}/decided")
+    return with_grouped_split(decided, "household_id", "decision", path)
+
+
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """``n_train, n_test, n_features`` of the hash split of decided current applications."""
     return _decided_split(spark, data_dir).agg(

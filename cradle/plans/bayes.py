@@ -23,7 +23,7 @@ N_FOLDS = 5
 APPLICATION_K = 5
 
 
-def _decided(spark: SparkSession, data_dir: str) -> DataFrame:
+def decided_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decided current applications with ``features``, ``label`` and the hash split.
 
     Written once per call: the model is fitted on one side and applied to the
@@ -43,14 +43,14 @@ def _fit(spark: SparkSession, data_dir: str, rows: DataFrame, label: str = "labe
     return nb.materialize(model, work_path(spark, "nb_model_tables", data_dir))
 
 
-def _split_model(spark: SparkSession, data_dir: str) -> tuple[nb.NaiveBayesModel, DataFrame]:
+def split_model(spark: SparkSession, data_dir: str) -> tuple[nb.NaiveBayesModel, DataFrame]:
     """Model fitted on the training side of the decided applications, and the test side."""
-    rows = _decided(spark, data_dir)
+    rows = decided_applications(spark, data_dir)
     return _fit(spark, data_dir, rows.filter(~F.col("is_test"))), rows.filter(F.col("is_test"))
 
 
 def _model(spark: SparkSession, data_dir: str) -> nb.NaiveBayesModel:
-    return _split_model(spark, data_dir)[0]
+    return split_model(spark, data_dir)[0]
 
 
 def _class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def nb_priors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nb_feature_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per training application and present attribute."""
-    train = _decided(spark, data_dir).filter(~F.col("is_test"))
+    train = decided_applications(spark, data_dir).filter(~F.col("is_test"))
     return nb.feature_cells(train, "app_id", "features", "label").withColumnRenamed("id", "app_id")
 
 
@@ -90,19 +90,19 @@ def nb_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nb_likelihood_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likelihood of each test application's value per class and position."""
-    model, test = _split_model(spark, data_dir)
+    model, test = split_model(spark, data_dir)
     return nb.likelihood_lookup(model, test, "app_id", "features").withColumnRenamed("id", "app_id")
 
 
 def nb_log_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log score of every test application under every class."""
-    model, test = _split_model(spark, data_dir)
+    model, test = split_model(spark, data_dir)
     return nb.log_scores(model, test, "app_id", "features").withColumnRenamed("id", "app_id")
 
 
 def nb_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted class of every test application, with its features as text."""
-    model, test = _split_model(spark, data_dir)
+    model, test = split_model(spark, data_dir)
     test = test.withColumn("features_text", F.concat_ws(",", *[F.coalesce(F.col(a), F.lit("")) for a in ATTRIBUTES]))
     return nb.predict(model, test, "app_id", "features", keep=["features_text"]).select(
         "app_id", "features_text", "predicted_class"
@@ -144,7 +144,7 @@ def nb_kfold_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     The model of fold f is the whole-data model minus fold f's counts, so the
     data is counted once rather than five times.
     """
-    rows = with_fold(_decided(spark, data_dir), "app_id", N_FOLDS)
+    rows = with_fold(decided_applications(spark, data_dir), "app_id", N_FOLDS)
     per_fold = _fit(spark, data_dir, rows, group=("fold",))
     whole_cls = per_fold.classes.groupBy("label").agg(F.sum("class_count").alias("_all"))
     whole_cnt = per_fold.counts.groupBy("label", "attr_idx", "attr_value").agg(F.sum("attr_count").alias("_all"))
@@ -182,7 +182,7 @@ def nb_monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     the counts of the months before it (a join against the short list of
     months), so the data is read once however many months there are.
     """
-    rows = _decided(spark, data_dir).withColumn("month", F.trunc("submitted_at", "month").cast("date"))
+    rows = decided_applications(spark, data_dir).withColumn("month", F.trunc("submitted_at", "month").cast("date"))
     monthly = _fit(spark, data_dir, rows, group=("month",))
     months = rows.select("month").distinct()
     first = months.agg(F.min("month").alias("_first"))
@@ -215,7 +215,7 @@ def nb_monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accuracy_by_office(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out accuracy of one Naive Bayes model, per intake office."""
-    model, test = _split_model(spark, data_dir)
+    model, test = split_model(spark, data_dir)
     pred = nb.predict(model, test, "app_id", "features", keep=["office_id", "label"])
     return accuracy_row(pred, group=["office_id"]).select(
         "office_id", F.col("n").alias("n_test"), "n_correct", "accuracy"
@@ -234,7 +234,7 @@ def nb_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     same bin whatever the order of summation.  Tells how far a score can be
     trusted.
     """
-    model, test = _split_model(spark, data_dir)
+    model, test = split_model(spark, data_dir)
     pred = nb.predict_with_probability(model, test, "app_id", "features", keep=["label"])
     binned = pred.withColumn("score_decile", F.least(
         F.floor(F.round("probability", 9) * CALIBRATION_BINS), F.lit(CALIBRATION_BINS - 1)).cast("int"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cradle.functions.vectors import vector_problem
 from cradle.operators import approx_knn, knn
+from cradle.operators.cell_knn import label_audit
 from cradle.operators.split import with_hash_split
 from cradle.plans.common import BUCKET_SQL
 from cradle.session import work_path
@@ -116,6 +117,11 @@ def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_read(pred.select("query_id", "predicted_class"), work_path(spark, "knn_predictions", data_dir))
 
 
+def knn_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled points that their own nearest neighbours contradict, to be checked by hand."""
+    return label_audit(_train(spark, data_dir), FEATURE_DIM, DEFAULT_K).withColumnRenamed("id", "point_id")
+
+
 def _holdout(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     rows = with_hash_split(_train(spark, data_dir), "id")
     return rows.filter(~F.col("is_test")).drop("bucket", "is_test"), rows.filter(F.col("is_test"))
@@ -343,3 +349,14 @@ pred AS (SELECT k, qid, arg_min(label, (-vc, br)) AS p FROM votes GROUP BY k, qi
 SELECT ks.k, count(*) AS n_test, count(*) FILTER (WHERE p = e.label) AS n_correct,
        CAST(count(*) FILTER (WHERE p = e.label) AS DOUBLE) / nullif(count(*), 0) AS accuracy
 FROM e CROSS JOIN ks LEFT JOIN pred ON pred.qid = e.id AND pred.k = ks.k WHERE e.is_test GROUP BY ks.k"""
+
+KNN_LABEL_AUDIT_SQL = """
+WITH p AS MATERIALIZED (SELECT point_id, label, features AS f FROM feature_points
+  WHERE len(features) = 16 AND label IS NOT NULL AND len(list_filter(features, lambda x: x IS NOT NULL AND isfinite(x))) = 16),
+near AS (SELECT a.point_id, b.label, row_number() OVER (PARTITION BY a.point_id ORDER BY list_distance(a.f, b.f), b.point_id) AS rank
+         FROM p a JOIN p b ON a.f <> b.f QUALIFY rank <= 5),
+votes AS (SELECT point_id, label, count(*) AS n, min(rank) AS best FROM near GROUP BY ALL),
+won AS (SELECT point_id, arg_min(label, (-n, best)) AS suggested, max(n) AS suggested_votes FROM votes GROUP BY point_id)
+SELECT p.point_id, p.label, suggested, coalesce(votes.n, 0) AS own_votes, suggested_votes
+FROM p JOIN won USING (point_id) LEFT JOIN votes ON votes.point_id = p.point_id AND votes.label = p.label
+WHERE suggested <> p.label"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cradle.operators.bootstrap import difference_intervals
 from cradle.operators.domain import CLASS_NAME, canonicalize
 from cradle.operators.evaluate import class_metrics as metrics_per_class
 from cradle.plans.common import CLEAN_SQL, CURRENT_SQL, current_applications
@@ -124,6 +125,14 @@ def prediction_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _run_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every two runs, the smaller name first."""
+    runs = read_table(spark, data_dir, "run_predictions").select("run_name").distinct()
+    return runs.select(F.col("run_name").alias("run_a")).crossJoin(
+        F.broadcast(runs.select(F.col("run_name").alias("run_b")))
+    ).filter(F.col("run_a") < F.col("run_b"))
+
+
 def run_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every pair of runs, how often they agree on applications both predicted.
 
@@ -138,17 +147,30 @@ def run_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_common"),
         F.count_if(F.coalesce(F.col("pa") == F.col("pb"), F.lit(False))).alias("n_agree"),
     )
-    runs = read_table(spark, data_dir, "run_predictions").select("run_name").distinct()
-    grid = runs.select(F.col("run_name").alias("run_a")).crossJoin(
-        F.broadcast(runs.select(F.col("run_name").alias("run_b")))
-    ).filter(F.col("run_a") < F.col("run_b"))
-    return grid.join(counts, ["run_a", "run_b"], "left").select(
+    return _run_pairs(spark, data_dir).join(counts, ["run_a", "run_b"], "left").select(
         "run_a", "run_b",
         F.coalesce(F.col("n_common"), F.lit(0)).cast("bigint").alias("n_common"),
         F.coalesce(F.col("n_agree"), F.lit(0)).cast("bigint").alias("n_agree"),
     ).withColumn("agreement", F.try_divide(F.col("n_agree").cast("double"), F.col("n_common")))
 
 
+def run_difference_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every pair of runs, whether their accuracies differ by more than chance.
+
+    Compares them on the decided applications that both predicted.
+    """
+    scored = _scored(spark, data_dir).select("run_name", "app_id", "correct")
+    a = scored.select(F.col("run_name").alias("run_a"), "app_id", F.col("correct").alias("right_a"))
+    b = scored.select(F.col("run_name").alias("run_b"), "app_id", F.col("correct").alias("right_b"))
+    counts = a.join(b, "app_id").filter(F.col("run_a") < F.col("run_b")).groupBy("run_a", "run_b").agg(
+        F.count(F.lit(1)).alias("n_common"),
+        F.count_if(F.col("right_a") & ~F.col("right_b")).alias("only_a"),
+        F.count_if(F.col("right_b") & ~F.col("right_a")).alias("only_b"),
+    )
+    pairs = _run_pairs(spark, data_dir).join(counts, ["run_a", "run_b"], "left")
+    return difference_intervals(pairs.fillna(0, ["n_common", "only_a", "only_b"]))
+
+
 # --- DuckDB reference SQL ---------------------------------------------------
 
 LATEST_SQL = """

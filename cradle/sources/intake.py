@@ -64,15 +64,26 @@ def csv_rows(lines: DataFrame) -> DataFrame:
     )
 
 
+def _folder_path(spark: SparkSession, path: str) -> str:
+    """Full path of a folder on its own file system, without scheme, host and escapes."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(folder).toUri().getPath().rstrip("/")
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of the text files under ``path`` as ``file_name, line_no, line``.
+    """Lines of all text files in folder ``path``, at any depth, as ``file_name, line_no, line``.
 
-    ``line_no`` counts from 1 within a file.  Large files are read in blocks:
-    lines are numbered within their block, and a block starts after the lines
-    of the blocks before it.  Lines end with a line feed alone.
+    ``file_name`` is the path below the folder, with forward slashes.  Files and folders
+    whose names begin with ``_`` or ``.`` are not read.  ``line_no`` counts from 1 within
+    a file.  Large files are read in blocks: lines are numbered within their block, and a
+    block starts after the lines of the blocks before it.  Lines end with a line feed alone.
     """
-    text = spark.read.option("lineSep", "\n").text(path).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
+    root = _folder_path(spark, path)
+    # Addresses are escaped, but for the plus sign, which decoding would turn into a space.
+    address = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    below = F.substring(F.regexp_replace(address, "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", ""), len(root) + 2, 1 << 20)
+    text = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(path).select(
+        below.alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line"))
     before = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = text.groupBy("file_name", "block").agg(F.count("*").alias("n")).select(

@@ -3,6 +3,8 @@
 The lines below are made up for the test; some are deliberately damaged.
 """
 
+import os
+
 import pytest
 
 from cradle.operators.domain import ATTRIBUTES
@@ -87,16 +89,18 @@ def test_a_large_domain_gives_the_same_status(tables, monkeypatch):
 
 
 def test_files_are_read_with_line_numbers(spark, tables, scratch_dir):
-    text = {"a.csv": [l for _, l, _ in LINES], "b.csv": [f"{GOOD},{i}" for i in range(2000)], "empty.csv": []}
+    text = {"a.csv": [l for _, l, _ in LINES], "2025-01/north + south/b 100%.csv": [f"{GOOD},{i}" for i in range(2000)], "2025-01/b.csv": [GOOD], "empty.csv": []}
+    scratch_dir += "/new files"
     for name, lines in text.items():
+        os.makedirs(os.path.dirname(f"{scratch_dir}/{name}"), exist_ok=True)
         with open(f"{scratch_dir}/{name}", "w", newline="") as f:
             f.writelines(f"{line}\n" for line in lines)
     old = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")  # several blocks to a file
     try:
         read = intake.read_lines(spark, scratch_dir)
-        got = {(r.file_name.rsplit("/", 1)[1], r.line_no): r.line for r in read.collect()}
-        status = {r.line_no: r.status for r in intake.line_status(read.filter("file_name like '%a.csv'"), tables[1]).collect()}
+        got = {(r.file_name, r.line_no): r.line for r in read.collect()}
+        status = {r.line_no: r.status for r in intake.line_status(read.filter("file_name = 'a.csv'"), tables[1]).collect()}
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     strip = lambda line: line.removeprefix("﻿")  # a reader may drop the mark itself

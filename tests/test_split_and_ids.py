@@ -1,11 +1,14 @@
 """Seeded hash splits, folds and dense row numbers."""
 
 import math
+import random
+from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from cradle.operators.ids import dense_index
-from cradle.operators.split import exact_test_flags, with_fold, with_hash_split
+from cradle.operators.split import exact_test_flags, with_fold, with_grouped_split, with_hash_split
 
 
 def test_hash_buckets_of_small_ids(spark):
@@ -44,3 +47,23 @@ def test_dense_index_is_a_global_order(spark):
     assert sorted(r.row_id for r in out) == list(range(1000))
     by_pos = [r.k for r in sorted(out, key=lambda r: r.row_id)]
     assert by_pos == [k for _, k in sorted(((r.v, r.k) for r in out))]
+
+
+@pytest.mark.parametrize("largest", [4, 400])
+def test_groups_stay_whole_and_labels_keep_their_share(spark, scratch_dir, largest):
+    rnd = random.Random(6)
+    sizes = [rnd.choice([1, 1, 2, 3, 4]) for _ in range(1_500)] + [largest]
+    groups = [(g, rnd.choices("abc", [8, 3, 1])[0]) for g, size in enumerate(sizes) for _ in range(size)] + [(None, "a")]
+    rows = [(i, *row) for i, row in enumerate(groups)]
+    table = spark.createDataFrame(rows, "id long, household long, label string")
+    split = with_grouped_split(table, "household", "label", f"{scratch_dir}/a").collect()
+    sides = defaultdict(set)
+    for r in split:
+        sides[r.household].add(r.is_test)
+    assert len(split) == len(rows) and all(len(s) == 1 for s in sides.values())
+    for label in "abc":
+        own = [r.is_test for r in split if r.label == label]
+        assert abs(sum(own) - 0.3 * len(own)) <= largest
+    assert abs(sum(s == {True} for s in sides.values()) - 0.3 * len(sides)) <= 0.02 * len(sides) + 1
+    again = with_grouped_split(table.orderBy(F.desc("id")).repartition(7), "household", "label", f"{scratch_dir}/b")
+    assert sorted(map(str, again.collect())) == sorted(map(str, split))
