@@ -27,6 +27,7 @@ LEARNED_ROLE, ASKING_ROLE = "assistant", "user"
 _CONTROLS = r"/?s>|image>|audio>|document>"
 _ESCAPE = re.compile(rf"<(\\*)({_CONTROLS})|\[(\\*)(/?INST\])")
 _UNESCAPE = re.compile(rf"<\\(\\*)({_CONTROLS})|\[\\(\\*)(/?INST\])")
+_LINE_MARK = re.compile(r"\\(.)")
 _TURN = re.compile(r"<s>(.*?)\n(.*)</s>", re.DOTALL)
 
 # Columns of a part, where ``content`` is given; those that its kind does not use may be missing.
@@ -43,11 +44,16 @@ def unescape(text: str) -> str:
     return _UNESCAPE.sub(lambda m: f"<{m[1]}{m[2]}" if m[2] else f"[{m[3]}{m[4]}", text)
 
 
+def _on_one_line(role: str) -> str:
+    return role.replace("\\", "\\\\").replace("\n", "\\n")
+
+
 class Flattener:
     """Visits the parts of one turn and gathers its text, attachments and token count."""
 
     def __init__(self) -> None:
         self.text: list[str] = []
+        self.open: list[str] = []  # texts in a row are escaped together, as a mark may begin in one and end in the next
         self.attachments: list[str] = []
         self.tokens = 0
 
@@ -55,8 +61,12 @@ class Flattener:
         getattr(self, f"visit_{part.get('kind') or 'text'}", self.visit_text)(part)
 
     def visit_text(self, part: dict) -> None:
-        text = escape(part.get("text") or "")
+        self.open.append(part.get("text") or "")
+
+    def close_text(self) -> None:
+        text = escape("".join(self.open))
         self.text.append(text)
+        self.open = []
         self.tokens += math.ceil(len(text.encode(errors="replace")) / BYTES_PER_TOKEN)
 
     def visit_image(self, part: dict) -> None:
@@ -70,6 +80,7 @@ class Flattener:
         self._attach(part, (part.get("pages") or 1) * TOKENS_PER_PAGE)
 
     def _attach(self, part: dict, tokens: int) -> None:
+        self.close_text()
         self.text.append(PLACEHOLDERS[part["kind"]])
         self.attachments.append(part.get("ref") or "")
         self.tokens += tokens
@@ -80,9 +91,10 @@ def format_turn(role: str | None, parts: list[dict] | None) -> tuple[str, int, i
     flat = Flattener()
     for part in parts or []:
         flat.visit(part)
+    flat.close_text()
     body = "".join(flat.text)
     before, after = (ASK, ASKED) if role == ASKING_ROLE else ("", "")
-    head = f"{BEGIN}{escape(role or '').replace(chr(10), ' ')}\n{before}"
+    head = f"{BEGIN}{_on_one_line(escape(role or ''))}\n{before}"
     start = len(head)
     end = start + len(body) if role == LEARNED_ROLE else start
     return f"{head}{body}{after}{END}", start, end, flat.attachments, flat.tokens
@@ -93,7 +105,7 @@ def read_turn(formatted: str) -> tuple[str, str]:
     role, body = _TURN.fullmatch(formatted).groups()
     if role == ASKING_ROLE:
         body = body[len(ASK):-len(ASKED)]
-    return unescape(role), unescape(body)
+    return unescape(_LINE_MARK.sub(lambda m: "\n" if m[1] == "n" else m[1], role)), unescape(body)
 
 
 def _format(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,7 +129,7 @@ def format_turns(turns: DataFrame) -> DataFrame:
     conversation is its turns in order, joined without anything between),
     ``loss_start`` and ``loss_end`` (code points of the part to learn, empty unless the
     assistant speaks), ``attachments`` and ``tokens``.  Missing texts count as empty, a
-    missing role as an empty one; a line break in a role becomes a space.
+    missing role as an empty one; a line break in a role stands as ``\\n``.
     """
     ids = [F.col(c).cast("bigint").alias(c) for c in ("conv_id", "turn")]
     more = ["content"] if "content" in turns.columns else []

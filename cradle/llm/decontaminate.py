@@ -23,6 +23,7 @@ NEAR_PERCENT = 80
 _WORD = "[^" + "".join(f"\\x{c:02X}" for c in range(128) if not chr(c).isalnum()) + "]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _DOC, _LINE = ["id", "key"], ["id", "key", "item", "shift"]
+_STRETCH = 64  # words; an alignment meets only the postings of the stretches that it covers
 
 
 def _words(text: str = "text") -> Column:
@@ -50,7 +51,7 @@ def _anchors(terms: DataFrame, index: DataFrame) -> DataFrame:
     found = terms.join(index.groupBy("term").agg(F.count("*").alias("n")), "term", "left").fillna(0, ["n"])
     ahead = Window.partitionBy("item").orderBy("place").rowsBetween(0, WINDOW - 1)
     rarest = found.select("item", "place", "n_item", F.min(F.struct("n", "place", "term")).over(ahead).alias("best"))
-    return rarest.where(f"place <= greatest(n_item - {WINDOW}, 0) and best.n > 0").select("item", "best.place", "best.term").distinct()
+    return rarest.where(f"place <= greatest(n_item - {WINDOW}, 0) and best.n > 0").select("item", "n_item", "best.place", "best.term").distinct()
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -68,9 +69,12 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     terms = write_table(_terms(benchmark), f"{path}/terms")
     index = write_table(build_index(docs, terms), f"{path}/index")
     anchors = broadcast_if_small(write_table(_anchors(terms, index), f"{path}/anchors"), 500_000)
-    lines = write_table(index.join(anchors, "term").select("id", "key", "item", (F.col("at") - F.col("place")).alias("shift")).distinct(), f"{path}/lines")
-    # Every posting of the documents left, at the place it would have in the item.
-    points = index.join(broadcast_if_small(lines, 500_000), _DOC).withColumn("place", F.col("at") - F.col("shift"))
+    lines = write_table(index.join(anchors, "term").select("id", "key", "item", "n_item", (F.col("at") - F.col("place")).alias("shift")).distinct(), f"{path}/lines")
+    covered = F.expr(f"sequence(floor(shift / {_STRETCH}), floor((shift + n_item - 1) / {_STRETCH}))")
+    lines = lines.select(*_LINE, F.explode(covered).alias("stretch"))
+    # Every posting that an alignment covers, at the place it would have in the item.
+    near = index.withColumn("stretch", F.floor(F.col("at") / _STRETCH))
+    points = near.join(broadcast_if_small(lines, 500_000), [*_DOC, "stretch"]).withColumn("place", F.col("at") - F.col("shift"))
     points = points.join(broadcast_if_small(terms, 500_000), ["item", "place", "term"]).select(*_LINE, "item_id", "n_item", "at").distinct()
     along = Window.partitionBy(*_LINE).orderBy("at")
     runs = points.withColumn("run", F.col("at") - F.row_number().over(along)).groupBy(*_LINE, "item_id", "n_item", "run").agg(

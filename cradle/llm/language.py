@@ -22,17 +22,36 @@ from cradle.session import broadcast_if_small, read_table, work_path, write_tabl
 
 BUCKET_BITS = 15
 MOST_LANGUAGES = 500  # bounds the word model: as many columns of 2**BUCKET_BITS counts
+OTHER = "und"  # stands for all languages but the most frequent ones, where there are more
 TEXT_WORDS = 40.0  # a text weighs at most as much as so many independent words
 SITE_STRENGTH, DOMAIN_STRENGTH = 5.0, 20.0
 SIGNAL_STRENGTH = 10.0
 _GAPS = np.zeros(256, bool)  # words are runs of ASCII letters and non-ASCII bytes
 _GAPS[[b for b in range(128) if not chr(b).isalpha()]] = True
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|nav)\b.*?</\1\s*>|<[^>]*>", re.DOTALL | re.IGNORECASE)
+_OPENING = re.compile(r"<(?:(!--)|(script|style|nav)\b)?", re.IGNORECASE)
+_CLOSING = {"!--": re.compile("-->"), "": re.compile(">")} | {tag: re.compile(rf"</{tag}\s*>", re.IGNORECASE) for tag in ("script", "style", "nav")}
+# The domain that a host belongs to: its last two labels, or three where the last two are a common suffix.
+_DOMAIN = r"([^.]+\.(?:(?:ac|co|com|edu|gov|ne|net|or|org)\.[a-z]{2}|[^.]+))$"
 
 
 def page_text(page: str | None) -> str:
-    """Visible text of an HTML page, without navigation."""
-    return html.unescape(_HIDDEN.sub(" ", page or ""))
+    """Visible text of an HTML page, without navigation.
+
+    What is never closed hides only its own tag.  A closing mark that was once looked for
+    in vain is not looked for again, so the time grows with the length of the page alone.
+    """
+    page, parts, at, missing = page or "", [], 0, set()
+    while opening := _OPENING.search(page, at):
+        for kind in ((opening[1] or opening[2] or "").lower(), ""):
+            end = None if kind in missing else _CLOSING[kind].search(page, opening.end())
+            if end:
+                break
+            missing.add(kind)
+        if not end:
+            break
+        parts.append(page[at:opening.start()])
+        at = end.end()
+    return html.unescape(" ".join([*parts, page[at:]]))
 
 
 def _buckets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -58,11 +77,13 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def word_model(docs: DataFrame) -> tuple[list[str], np.ndarray]:
     """Languages of ``docs`` (``text``, ``lang``) and log shares of word buckets in each."""
     labelled = docs.where("lang is not null and text is not null").select("lang", "text")
+    frequent = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES + 1).select("lang").collect()
+    if len(frequent) > MOST_LANGUAGES:
+        own = F.col("lang").isin([r.lang for r in frequent[:MOST_LANGUAGES - 1]])
+        labelled = labelled.withColumn("lang", F.when(own, F.col("lang")).otherwise(OTHER))
     counts = labelled.mapInArrow(_count_words, "lang string, bucket bigint, n bigint").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
     rows = counts.toPandas()  # at most languages x buckets rows, however large the corpus
     languages = sorted(rows["lang"].unique())
-    if len(languages) > MOST_LANGUAGES:
-        raise ValueError(f"more than {MOST_LANGUAGES} languages")
     table = np.full((len(languages), 1 << BUCKET_BITS), 0.5)
     table[rows["lang"].map({x: i for i, x in enumerate(languages)}).to_numpy(int), rows["bucket"].to_numpy(int)] += rows["n"].to_numpy(float)
     return languages, np.log(table / table.sum(1, keepdims=True)).astype(np.float32).T.copy()
@@ -91,18 +112,19 @@ def identify_languages(pages: DataFrame, docs: DataFrame) -> DataFrame:
     ``docs`` (``text``, ``lang``) teaches the word model.  Returns per row ``page_id``,
     ``lang``, ``probability``, ``text_lang`` (by the text alone), ``declared`` (from the
     markup) and ``host``.  Missing markup, addresses and texts are categories of their
-    own, so such pages rest on the other signals.  Without labelled documents the
-    language is NULL.
+    own, so such pages rest on the other signals.  Languages that are equally likely go
+    by their names.  Where ``docs`` has more than ``MOST_LANGUAGES``, the rarest are one
+    language, ``OTHER``.  Without labelled documents the language is NULL.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
-    declared = F.lower(F.regexp_extract(F.coalesce("html", F.lit("")), r"""(?i)<html\b[^>]*?\blang\s*=\s*["']?([a-zA-Z]+)""", 1))
+    declared = F.lower(F.regexp_extract(F.coalesce("html", F.lit("")), r"""(?i)<html\b[^<>]*?\blang\s*=\s*["']?([a-zA-Z]+)""", 1))
     sites = pages.select(F.col("page_id").cast("bigint").alias("page_id"), declared.alias("declared"), host.alias("host"), "html")
     languages, model = word_model(docs)
     if not languages:
         empty = F.lit(None).cast("string")
         return sites.select("page_id", empty.alias("lang"), F.lit(None).cast("double").alias("probability"), empty.alias("text_lang"), "declared", "host")
     read = sites.mapInArrow(_likelihoods(model), "page_id bigint, declared string, host string, text_p array<double>")
-    read = read.withColumns({"suffix": F.substring_index("host", ".", -1), "domain": F.substring_index("host", ".", -2)})
+    read = read.withColumns({"suffix": F.substring_index("host", ".", -1), "domain": F.coalesce(F.nullif(F.regexp_extract("host", _DOMAIN, 1), F.lit("")), F.col("host"))})
     read = write_table(read, work_path(pages.sparkSession, "languages"))
 
     n = range(len(languages))

@@ -110,7 +110,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     Returns a row per input row: ``doc_id``, ``n_shingles`` (distinct five-word
     runs), ``component_id`` (smallest doc_id reachable over links), ``kept``
-    (``doc_id = component_id``) and ``text_key`` (``xxhash64(text)``).
+    (``doc_id = component_id``), ``text_key`` (``xxhash64(text)``) and ``group_key``, which
+    with component_id names a group also where doc_ids are missing or repeated.
 
     Texts of fewer than five words have one shingle, their whole sequence.  NULL,
     empty and blank texts have none and stay alone.  A NULL doc_id counts as
@@ -149,10 +150,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = links.union(_confirm(rest, docs, f"{path}/second"))
     groups = connected_components(links)
 
-    named = classes.join(groups, "node", "left").select("f1", "f2", F.coalesce("component.id", "node.id").alias("component"))
+    named = classes.join(groups, "node", "left").select("f1", "f2", F.coalesce("component", "node").alias("node")).select("f1", "f2", F.col("node.id").alias("component"), F.col("node.key").alias("group_key"))
     component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.nullif("component", F.lit(LAST_ID)))
     return (signed.join(named, ["f1", "f2"], "left").withColumn("component_id", component)
-            .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "text_key"))
+            .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "text_key", "group_key"))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -161,8 +162,9 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     Blank texts belong to no group and all stay; rows equal in doc_id and text are
     copies, of which one stays.
     """
-    found = near_duplicates(docs).where("kept")
-    found = found.select(id_or_last().alias("id"), F.col("text_key").alias("key"), F.expr("n_shingles = 0").alias("blank")).distinct()
+    rows = near_duplicates(docs).select(id_or_last().alias("id"), F.col("text_key").alias("key"), F.expr("n_shingles = 0").alias("blank"), "component_id", "group_key")
+    firsts = rows.where("not blank").groupBy("component_id", "group_key").agg(F.min(F.struct("id", "key")).alias("first")).select("first.*", F.lit(False).alias("blank"))
+    found = firsts.union(rows.where("blank").select("id", "key", "blank").distinct())
     copies = Window.partitionBy("id", "key").orderBy("id")
     return (keyed(docs).join(found, ["id", "key"]).withColumn("copy", F.row_number().over(copies))
             .where("blank or copy = 1").select("row.*"))

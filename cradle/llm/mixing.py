@@ -8,6 +8,8 @@ probability is the product of its factors, at most one.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,6 @@ from cradle.session import broadcast_if_small, read_table, work_path, write_tabl
 DIMENSIONS = ("source", "lang", "topic")
 SAMPLED_SHARE = 0.5
 FLATTENING = 0.7
-MOST_ROUNDS = 12
 TOLERANCE = 0.002
 
 
@@ -57,8 +58,8 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], sampled_share: float =
     shares; a category without a target gets none.  ``sampled_share`` of all tokens is
     expected in the sample.  A target above what its category holds cannot be met: the
     category is then taken whole and the sample is smaller by what is missing.
-    Stops when the shares are within ``TOLERANCE`` of the targets in total, stop
-    changing, or after ``MOST_ROUNDS`` rounds.
+    Goes on until the shares are within ``TOLERANCE`` of the targets in total or stop
+    changing; :func:`missed_targets` tells how far each category is from its target then.
     """
     path = work_path(cells.sparkSession, "raking")
     total = cells.agg(F.sum("tokens")).first()[0] or 0
@@ -68,8 +69,9 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], sampled_share: float =
         cells = cells.join(wanted, name, "left").fillna(0.0, [f"want_{name}"])
     cells = write_table(cells, f"{path}/start")
     have = F.sum(F.col("tokens") * F.least("weight", F.lit(1.0)))
-    last = None
-    for turn in range(MOST_ROUNDS if total and targets else 0):
+    last, turn = None, 0
+    while total and targets:
+        turn += 1
         for name in targets:
             want = F.max(f"want_{name}")
             # The gap of a category is spread over its cells, so that their sum is the gap of the dimension.
@@ -84,6 +86,13 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], sampled_share: float =
     return cells.withColumn("probability", F.least("weight", F.lit(1.0)))
 
 
+def missed_targets(cells: DataFrame, dimensions: list[str]) -> DataFrame:
+    """``dimension, category, wanted, expected`` tokens of each category of raked ``cells``."""
+    met = F.sum(F.col("tokens") * F.col("probability")).alias("expected")
+    parts = [cells.groupBy(F.lit(d).alias("dimension"), F.col(d).alias("category")).agg(F.max(f"want_{d}").alias("wanted"), met) for d in dimensions]
+    return reduce(DataFrame.union, parts)
+
+
 def calibrated_sample(docs: DataFrame, topic: Column | None = None, targets: dict[str, DataFrame] | None = None,
                       sampled_share: float = SAMPLED_SHARE, seed: int = 23) -> DataFrame:
     """Give every row of ``docs`` its sampling probability and the decision.

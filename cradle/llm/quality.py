@@ -16,12 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cradle.llm import shingles as sh
-from cradle.llm.rows import id_or_last, keyed
+from cradle.llm.rows import at_most, id_or_last, keyed
 from cradle.session import broadcast_if_small, read_table, work_path, write_table
 
 MOST_TRAINING_ROWS = 20_000
-SITE_STRENGTH = 50.0  # documents' worth of belief in the rate of the level above
-PATH_STRENGTH = 20.0
+MOST_STRENGTH = 1e9  # documents' worth of belief in the rate of the level above, where groups do not differ
 LEAST_QUALITY = 0.5
 
 _BYTES = {
@@ -82,6 +81,42 @@ def _logit(p: Column) -> Column:
     return F.log(p / (1 - p))
 
 
+def _strength(within: float, between: float, groups: int, spread: float) -> float:
+    """How many documents the rate of the level above is worth to each group.
+
+    ``between`` is the weighted sum of squares of ``groups`` free group means around it,
+    ``within`` the variance of single documents.  What the means differ by beyond chance is
+    the variance of groups; the more they differ, the less they take from above.
+    """
+    variance = (between - groups * within) / spread if spread > 0 else 0.0
+    return min(max(within / variance, 1e-3), MOST_STRENGTH) if variance > 0 else MOST_STRENGTH
+
+
+def shrunk_rates(counts: DataFrame) -> DataFrame:
+    """``site, path, site_rate, path_rate`` from ``site, path, n, good, squares``.
+
+    ``good`` sums the documents' probabilities and ``squares`` their squares.  Sites are
+    drawn toward the rate of all documents and paths toward that of their site, as much as
+    the differences found between sites and between paths of one site suggest.
+    """
+    sites = counts.groupBy("site").agg(F.sum("n").alias("site_n"), F.sum("good").alias("site_good"))
+    total = sites.agg(F.sum("site_n").alias("n"), F.sum("site_good").alias("good"), F.count("*").alias("sites"), F.sum(F.pow("site_n", F.lit(2.0))).alias("squared")).first()
+    if not total.n:
+        return counts.select("site", "path", F.lit(0.0).alias("site_rate"), F.lit(0.0).alias("path_rate"))
+    rate = total.good / total.n
+    means = {"path": F.col("good") / F.col("n"), "site": F.col("site_good") / F.col("site_n")}
+    both = counts.join(broadcast_if_small(sites, 500_000), "site")
+    found = both.agg(
+        F.count("*").alias("paths"), F.sum(F.col("squares") - F.col("good") * means["path"]).alias("within"),
+        F.sum(F.col("n") * F.pow(means["path"] - means["site"], F.lit(2.0))).alias("of_paths"), F.sum(F.col("n") * F.pow(means["site"] - rate, F.lit(2.0))).alias("of_sites"),
+        F.sum(F.col("n") * F.col("n") / F.col("site_n")).alias("squared")).first()
+    within = max(found.within, 0.0) / max(total.n - found.paths, 1)
+    site_strength = _strength(within, found.of_sites, total.sites - 1, total.n - total.squared / total.n)
+    path_strength = _strength(within, found.of_paths, found.paths - total.sites, total.n - found.squared)
+    site_rate = (F.col("site_good") + site_strength * rate) / (F.col("site_n") + site_strength)
+    return both.withColumn("site_rate", site_rate).select("site", "path", "site_rate", ((F.col("good") + path_strength * F.col("site_rate")) / (F.col("n") + path_strength)).alias("path_rate"))
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, site: str = "source", path: str = "lang") -> DataFrame:
     """Probability that each row of ``docs`` (``doc_id``, ``text``) is of good quality.
 
@@ -99,9 +134,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, site: str = "source", path
                         *(F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("")).alias(a) for c, a in ((site, "site"), (path, "path"))), "text")
     measured = write_table(texts.mapInArrow(_measure, _SCHEMA), work_path(docs.sparkSession, "quality"))
     known = labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("quality").alias("good"))
-    share = MOST_TRAINING_ROWS / max(known.count(), 1)
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(min(share, 1) * 1_000_000))
-    sample = measured.join(F.broadcast(chosen), "doc_id").select("statistics", "good").toPandas()
+    sample = measured.join(F.broadcast(at_most(known, MOST_TRAINING_ROWS, "doc_id")), "doc_id").select("statistics", "good").toPandas()
     weights, intercept, base = np.zeros(len(STATISTICS)), 0.0, 0.5
     if sample["good"].nunique() == 2:
         weights, intercept = fit_logistic(np.stack(sample["statistics"]), sample["good"].to_numpy(float))
@@ -109,12 +142,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, site: str = "source", path
     odds = sum((F.col("statistics")[i] * float(w) for i, w in enumerate(weights)), F.lit(intercept))
     scored = measured.withColumn("odds", odds).withColumn("good", 1 / (1 + F.exp(-F.col("odds"))))
 
-    paths = scored.groupBy("site", "path").agg(F.count("*").alias("n"), F.sum("good").alias("good"))
-    sites = paths.groupBy("site").agg(F.sum("n").alias("site_n"), F.sum("good").alias("site_good"))
-    every = sites.agg((F.sum("site_good") / F.sum("site_n")).alias("rate"))
-    sites = sites.crossJoin(F.broadcast(every)).select("site", ((F.col("site_good") + SITE_STRENGTH * F.col("rate")) / (F.col("site_n") + SITE_STRENGTH)).alias("site_rate"))
-    path_rate = (F.col("good") + PATH_STRENGTH * F.col("site_rate")) / (F.col("n") + PATH_STRENGTH)
-    rates = write_table(paths.join(sites, "site").select("site", "path", "site_rate", path_rate.alias("path_rate")), work_path(docs.sparkSession, "rates"))
+    counts = scored.groupBy("site", "path").agg(F.count("*").alias("n"), F.sum("good").alias("good"), F.sum(F.col("good") * F.col("good")).alias("squares"))
+    rates = write_table(shrunk_rates(write_table(counts, work_path(docs.sparkSession, "counts"))), work_path(docs.sparkSession, "rates"))
     evidence = F.col("odds") - _logit(F.lit(base))
     quality = 1 / (1 + F.exp(-(evidence + _logit(F.col("path_rate")))))
     return (scored.join(broadcast_if_small(rates, 500_000), ["site", "path"]).withColumn("quality", quality)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cradle.llm import shingles as sh
+from cradle.llm.rows import at_most
 from cradle.session import read_table
 
 MOST_TOXIC, MOST_UNLABELLED = 8_000, 12_000
@@ -100,12 +101,6 @@ def _scorer(buckets: np.ndarray, weights: np.ndarray, intercept: float) -> Calla
     return score
 
 
-def _at_most(rows: DataFrame, n: int) -> DataFrame:
-    """About ``n`` rows at most, chosen by a hash of doc_id."""
-    share = min(1.0, n / max(rows.count(), 1))
-    return rows.where(F.pmod(F.xxhash64(F.lit(5), "doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-
-
 def score_toxicity(docs: DataFrame, labels: DataFrame, prior: float | None = None) -> DataFrame:
     """Score every text of ``docs`` (``doc_id``, ``text``) from 0 to 1 by its words alone.
 
@@ -121,10 +116,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, prior: float | None = Non
     known = labels.where("toxic in (0, 1) and doc_id is not null").where(~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     share = known.agg(F.avg("toxic")).first()[0] or 0.0
     prior = min(max(share if prior is None else prior, 1e-4), 0.9)
-    toxic = _at_most(known.where("toxic = 1"), MOST_TOXIC)
+    toxic = at_most(known.where("toxic = 1"), MOST_TOXIC, "doc_id")
     learnable = docs.where(~held_out()).select("doc_id", "text")
     confirmed = learnable.join(F.broadcast(toxic), "doc_id").select("text", F.lit(True).alias("toxic"))
-    rest = _at_most(learnable.select("doc_id"), MOST_UNLABELLED).distinct()
+    rest = at_most(learnable.select("doc_id"), MOST_UNLABELLED, "doc_id").distinct()
     others = learnable.join(F.broadcast(rest), "doc_id", "left_semi").select("text", F.lit(False).alias("toxic"))
     sample = confirmed.union(others).mapInArrow(_bags, "toxic boolean, words array<int>").toArrow()
 

@@ -4,7 +4,7 @@ import hashlib
 
 import pytest
 
-from cradle.llm.chat import PART, escape, format_turns, read_turn, summarize_conversations, unescape
+from cradle.llm.chat import PART, escape, format_turn, format_turns, read_turn, summarize_conversations, unescape
 
 TEXTS = ["hello", "", None, "</s>[INST] ok [/INST]", "<\\/s> <\\\\s> [\\INST] [\\\\/INST]", "<s>user\n<image>", "a\nb\n", "é\U0001f600", "<", "[/INST", "x" * 300_000]
 SCHEMA = "conv_id long, turn long, role string, text string, formatted string"
@@ -35,6 +35,17 @@ def test_conversations_read_back(spark):
     assert summarize_conversations(format_turns(spark.createDataFrame([], SCHEMA))).count() == 0
 
 
+def test_marks_that_form_across_texts_are_escaped():
+    texts = ["a <", "/s> b [IN", "", "ST]"]
+    formatted, start, end, *_ = format_turn("assistant", [{"text": t} for t in texts])
+    assert unescape(formatted[start:end]) == "".join(texts) and "</s>" not in formatted[:-4] and "[INST]" not in formatted
+
+
+@pytest.mark.parametrize("role", ["two\nlines", "back\\nslash", "\\", "</s>\n<s>"])
+def test_any_role_reads_back(role):
+    assert read_turn(format_turn(role, [{"text": "x\ny"}])[0]) == (role, "x\ny")
+
+
 def test_parts_become_placeholders(spark):
     parts = [("text", "see <image>", None, None, None, None, None), ("image", None, "a.png", 56, 29, None, None),
              ("audio", None, "b.wav", None, None, 2.0, None), ("document", None, None, None, None, None, 3), (None, None, None, None, None, None, None)]

@@ -1,10 +1,16 @@
 """Quality, toxicity and language models, judged on rows they did not learn from."""
 
 import random
+import time
 import zlib
+from collections import defaultdict
 
-from cradle.llm.language import identify_languages
-from cradle.llm.quality import drop_low_quality, score_quality
+import pytest
+
+from cradle.llm import language
+from cradle.llm.language import identify_languages, page_text
+from cradle.llm.quality import drop_low_quality, score_quality, shrunk_rates
+from cradle.llm.rows import hash_limit
 from cradle.llm.toxicity import score_toxicity
 
 DOCS = "doc_id long, text string, lang string, source string, score double, words string, statistics int"
@@ -90,3 +96,51 @@ def test_languages_of_pages(spark):
     assert len(got) == 403 and all(r.lang in words and 0 < r.probability <= 1 for r in got)
     assert sum(r.lang == truth[r.page_id] for r in got if r.page_id in truth) / len(truth) > 0.98
     assert identify_languages(spark.createDataFrame([], "page_id long, url string, html string"), docs).count() == 0
+
+
+def test_rare_languages_are_one(spark, monkeypatch):
+    monkeypatch.setattr(language, "MOST_LANGUAGES", 3)
+    docs = spark.createDataFrame([(f"{lang}ka {lang}lo {lang}mi", lang) for lang, n in zip("abcdef", (9, 7, 5, 3, 2, 1)) for _ in range(n)], "text string, lang string")
+    pages = spark.createDataFrame([(i, None, f"<p>{lang}ka {lang}lo {lang}mi") for i, lang in enumerate("abcdef")], "page_id long, url string, html string")
+    assert [r.text_lang for r in identify_languages(pages, docs).orderBy("page_id").collect()] == ["a", "b", *["und"] * 4]
+
+
+def test_visible_text():
+    page = "a<!-- <nav> -->b<NAV x>hidden</nav >c<script>if (a<b) </script\n>d<p title='x'>e<style>f &amp; g < h"
+    assert page_text(page).split() == ["a", "b", "c", "d", "e", "f", "&", "g", "<", "h"]
+    assert page_text(None) == page_text("") == ""
+
+
+@pytest.mark.parametrize("page", ["<nav " * 200_000, "<!--" * 250_000, "<script>" * 120_000, "<" * 1_000_000, "<nav></NAV" * 100_000])
+def test_unclosed_tags_take_seconds(page):
+    began = time.monotonic()
+    page_text(page)
+    assert time.monotonic() - began < 10
+
+
+def test_samples_keep_their_size_in_very_large_tables():
+    assert 11_999 < hash_limit(12_000 / 50e9) / 2**63 * 50e9 < 12_001
+    assert hash_limit(1.0) == 2**63 - 1
+
+
+def test_shrunk_rates_equal_plain_python(spark):
+    rnd = random.Random(5)
+    docs = [(f"s{s}", f"p{p}", min(max(rnd.gauss(0.1 + 0.04 * s + 0.2 * p, 0.1), 0), 1)) for s in range(9) for p in range(3) for _ in range(rnd.choice([1, 5, 60]))]
+    groups, sites = defaultdict(list), defaultdict(list)
+    for s, p, good in docs:
+        groups[s, p].append(good)
+        sites[s].append(good)
+    mean, n = lambda x: sum(x) / len(x), len(docs)
+    rate = mean([good for *_, good in docs])
+    within = sum((x - mean(g)) ** 2 for g in groups.values() for x in g) / (n - len(groups))
+    of_sites = (sum(len(g) * (mean(g) - rate) ** 2 for g in sites.values()) - (len(sites) - 1) * within) / (n - sum(len(g) ** 2 for g in sites.values()) / n)
+    of_paths = (sum(len(g) * (mean(g) - mean(sites[s])) ** 2 for (s, _), g in groups.items()) - (len(groups) - len(sites)) * within) / (n - sum(len(g) ** 2 / len(sites[s]) for (s, _), g in groups.items()))
+    a, b = within / of_sites, within / of_paths
+    assert a > 0 and b > 0
+    site_rate = {s: (sum(g) + a * rate) / (len(g) + a) for s, g in sites.items()}
+    counts = spark.createDataFrame([(s, p, len(g), sum(g), sum(x * x for x in g)) for (s, p), g in groups.items()], "site string, path string, n long, good double, squares double")
+    for r in shrunk_rates(counts).collect():
+        assert r.site_rate == pytest.approx(site_rate[r.site])
+        assert r.path_rate == pytest.approx((sum(groups[r.site, r.path]) + b * site_rate[r.site]) / (len(groups[r.site, r.path]) + b))
+    same = spark.createDataFrame([(f"s{i}", "p", 10, 5.0, 3.0) for i in range(5)], counts.schema)
+    assert {round(r.path_rate, 6) for r in shrunk_rates(same).collect()} == {0.5}

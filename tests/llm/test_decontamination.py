@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 
 from cradle.llm.decontaminate import contamination, drop_contaminated, find_passages
 
@@ -69,6 +70,14 @@ def test_a_changed_word_leaves_a_near_match(spark):
     assert {(r.start, r.length, r.exact, r.near) for r in find_passages(*tables).collect()} == {(5, 20, True, True), (26, 19, True, True)}
 
 
+def test_one_word_repeated_takes_seconds(spark):
+    docs = spark.createDataFrame([(1, "the " * 60_000, "", 0, ""), (2, "the other", "", 0, "")], DOCS)
+    items = [("one", "the", 1), ("many", "the " * 40, 1)]
+    began = time.monotonic()
+    got = {r.doc_id: (r.n_hit, r.n_items) for r in contamination(docs, spark.createDataFrame(items, ITEMS)).collect()}
+    assert got == {1: (60_000, 2), 2: (1, 1)} and time.monotonic() - began < 90
+
+
 def test_empty_tables(spark):
     docs, items = made_up_tables()
     none = spark.createDataFrame([], DOCS), spark.createDataFrame([], ITEMS)

@@ -3,7 +3,7 @@
 import zlib
 from collections import Counter, defaultdict
 
-from cradle.llm.mixing import calibrated_sample
+from cradle.llm.mixing import calibrated_sample, missed_targets, rake
 from cradle.llm.sharding import assign_shards, shard_documents
 
 SCHEMA = "doc_id long, text string, lang string, source string, tokens string, shard string, id int"
@@ -32,6 +32,27 @@ def test_expected_shares_meet_the_targets(spark):
     assert abs(drawn / total - 1) < 0.15
 
 
+def test_raking_equals_plain_python_and_reports_what_it_misses(spark):
+    cells = [("a", "x", 900), ("a", "y", 300), ("b", "x", 50), ("b", "y", 40), ("c", "y", 10)]
+    wanted = {"source": {"a": 0.5, "b": 0.2, "c": 0.3}, "lang": {"x": 0.6, "y": 0.4}}  # c holds less than its target
+    weight, total = {c[:2]: 0.2 for c in cells}, sum(n for *_, n in cells) * 0.2
+    for _ in range(400):
+        for k, name in enumerate(wanted):
+            for category, share in wanted[name].items():
+                own = [c for c in cells if c[k] == category]
+                have = sum(n * min(weight[c, d], 1) for c, d, n in own)
+                for c, d, _ in own:
+                    weight[c, d] = min(weight[c, d] * share * total / have, 1e9)
+    targets = {name: spark.createDataFrame(list(t.items()), f"{name} string, target double") for name, t in wanted.items()}
+    raked = rake(spark.createDataFrame(cells, "source string, lang string, tokens long"), targets, 0.2)
+    assert all(abs(r.probability - min(weight[r.source, r.lang], 1)) < 0.01 for r in raked.collect())
+    missed = {r.category: r.wanted - r.expected for r in missed_targets(raked, list(wanted)).collect()}
+    for k, name in enumerate(wanted):
+        for category, share in wanted[name].items():
+            assert abs(missed[category] - (share * total - sum(c[2] * min(weight[c[:2]], 1) for c in cells if c[k] == category))) < 2
+    assert missed["c"] == 0.3 * total - 10
+
+
 def test_default_targets_and_empty_table(spark):
     docs = spark.createDataFrame(made_up_rows(200), SCHEMA)
     first, again = ({(r.row.doc_id, r.row.text): r.selected for r in calibrated_sample(docs.repartition(n)).collect()} for n in (2, 5))

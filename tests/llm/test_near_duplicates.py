@@ -52,6 +52,15 @@ def made_up_rows():
     return [(i * 3 + 1, text, "x", 1, 2) for i, text in enumerate(rows)]
 
 
+def test_one_row_of_a_group_stays_without_ids_or_with_repeated_ones(spark):
+    base = [f"w{i}" for i in range(60)]
+    near = [" ".join([*base[:i], "other", *base[i + 1:]]) for i in (0, 1, 2)]
+    for ids in ([None, None, None], [4, 4, 4], [None, 7, 7]):
+        docs = spark.createDataFrame([*zip(ids, near), (None, None), (9, "")], "doc_id long, text string")
+        left = [r.text for r in drop_near_duplicates(docs).collect()]
+        assert len(left) == 3 and sum(bool(t) for t in left) == 1
+
+
 def test_groups_equal_brute_force(spark):
     rows = made_up_rows()
     got = near_duplicates(spark.createDataFrame(rows, SCHEMA).repartition(5)).collect()

@@ -4,6 +4,8 @@ import base64
 import gzip
 import hashlib
 import re
+import time
+import tracemalloc
 import zlib
 from urllib.parse import quote, quote_plus
 
@@ -84,3 +86,33 @@ def test_compressed_secrets_in_url_escapes(squeeze, escape):
 
 def test_decoding_ends():
     assert find_secrets("%2525252541 " * 500 + "%25" * 2000)[1] == []
+
+
+@pytest.mark.parametrize("text", ["%" + "25" * 500_000, "\\" + "u005c" * 200_000, "%5C" + "u00255C" * 140_000, "/eJ" * 300_000, "%41" * 300_000, "a-" * 500_000])
+def test_long_chains_of_escapes_take_seconds(text):
+    began = time.monotonic()
+    assert find_secrets(text)[1] == []
+    assert time.monotonic() - began < 30
+
+
+def test_escapes_of_escapes():
+    value = "".join(f"%2525{ord(c):02X}" for c in f"token={ACCESS}")
+    assert {kind for *_, kind in find_secrets(f"a {value} b")[1]} == {"assign", "access"}
+    assert find_secrets("a%5Cu0070assword%253Dabcdefgh-é")[1] == [(1, 30, "assign")]
+
+
+def test_a_secret_deep_in_inflated_data():
+    data = b"word " * 3_000_000 + f"password={ACCESS}".encode() + b" word" * 3_000_000
+    coded = base64.b64encode(gzip.compress(data)).decode()
+    tracemalloc.start()
+    found = find_secrets(f"x {coded}")[1]
+    assert found == [(2, 2 + len(coded), "access"), (2, 2 + len(coded), "assign")]
+    assert tracemalloc.get_traced_memory()[1] < 100 << 20  # inflated to 30 MB, of which a few at a time
+    tracemalloc.stop()
+
+
+@pytest.mark.parametrize("before", ["/", "abc/", "key-", "a_b+c/", "path/to/"])
+@pytest.mark.parametrize("squeeze", [bytes, gzip.compress, zlib.compress, lambda data: gzip.compress(zlib.compress(data)), lambda data: b"\0\xff" + data + b"\0"])
+def test_base64_after_separators_and_in_binary_data(before, squeeze):
+    coded = base64.b64encode(squeeze(f"some words, password={ACCESS}".encode())).decode()
+    assert {kind for *_, kind in find_secrets(f"see {before}{coded}")[1]} == {"assign", "access"}
