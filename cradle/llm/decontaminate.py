@@ -23,7 +23,7 @@ NEAR_PERCENT = 80
 _WORD = "[^" + "".join(f"\\x{c:02X}" for c in range(128) if not chr(c).isalnum()) + "]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _DOC, _LINE = ["id", "key"], ["id", "key", "item", "shift"]
-_STRETCH = 64  # words; an alignment meets only the postings of the stretches that it covers
+_STRETCH = 256  # words; an alignment meets only the postings of the stretches that it covers
 
 
 def _words(text: str = "text") -> Column:
@@ -74,7 +74,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     lines = lines.select(*_LINE, F.explode(covered).alias("stretch"))
     # Every posting that an alignment covers, at the place it would have in the item.
     near = index.withColumn("stretch", F.floor(F.col("at") / _STRETCH))
-    points = near.join(broadcast_if_small(lines, 500_000), [*_DOC, "stretch"]).withColumn("place", F.col("at") - F.col("shift"))
+    points = near.join(broadcast_if_small(lines, 700_000), [*_DOC, "stretch"]).withColumn("place", F.col("at") - F.col("shift"))
     points = points.join(broadcast_if_small(terms, 500_000), ["item", "place", "term"]).select(*_LINE, "item_id", "n_item", "at").distinct()
     along = Window.partitionBy(*_LINE).orderBy("at")
     runs = points.withColumn("run", F.col("at") - F.row_number().over(along)).groupBy(*_LINE, "item_id", "n_item", "run").agg(
