@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cradle.functions.vectors import euclidean_distance
-from cradle.session import broadcast_if_small
+from cradle.session import broadcast_if_small, work_path, write_table
 
 # Above this many query-training pairs the blocked strategy is used.
 SQL_PAIR_LIMIT = 4_000_000
@@ -305,15 +305,16 @@ def classify(train: DataFrame, queries: DataFrame, dim: int, k: int, method: str
     _check_k(k)
     if collapse:
         train = collapse_training(train, k)
+        path = work_path(queries.sparkSession, "vector_votes")
         # One query per distinct vector, named by the smallest query id holding it.
-        vectors = queries.groupBy(F.col("features").alias("_qv")).agg(F.min("id").alias("_vid"))
+        vectors = write_table(queries.groupBy(F.col("features").alias("_qv")).agg(F.min("id").alias("_vid")), f"{path}/vectors")
         neigh = nearest(train, vectors.select(F.col("_vid").alias("id"), F.col("_qv").alias("features")),
                         dim, k, method)
         pred = majority(vote_counts(neigh)).withColumnRenamed("query_id", "_vid")
-        return (
-            queries.join(vectors, queries["features"] == vectors["_qv"])
-            .join(pred, "_vid")
-            .select(F.col("id").alias("query_id"), "predicted_class", "vote_count")
-        )
+        # Read from files, the votes are sent to every task or, if there are too many, joined by
+        # a shuffle in which Spark can split a vector that very many queries share.
+        votes = broadcast_if_small(write_table(vectors.join(pred, "_vid").drop("_vid"), f"{path}/votes"))
+        return queries.join(votes, queries["features"] == votes["_qv"]).select(
+            F.col("id").alias("query_id"), "predicted_class", "vote_count")
     neigh = nearest(train, queries, dim, k, method, n_train)
     return majority(vote_counts(neigh))

@@ -25,7 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cradle.session import broadcast_if_small, has_at_most
+from cradle.session import broadcast_if_small, has_at_most, work_path
 from cradle.sources.sinks import write_and_read
 
 # Number of decimals scores are rounded to before they are compared.
@@ -219,6 +219,8 @@ def _scored_by_join(model: NaiveBayesModel, queries: DataFrame, features_col: st
     sums = cells.groupBy(*g, F.col("id").alias("_x"), "label").agg(F.sum(F.log("likelihood")).alias("_ll"))
     scores = base.join(sums, [*g, "_x", "label"], "left").groupBy(*g, "_x").agg(F.array_sort(F.collect_list(
         F.struct("label", (F.col("log_prior") + F.coalesce("_ll", F.lit(0.0))).alias("log_score")))).alias("_scores"))
+    # Read from files, so that Spark can split the join where very many rows share one array.
+    scores = broadcast_if_small(write_and_read(scores, work_path(queries.sparkSession, "nb_array_scores")))
     return rows.join(scores, [*g, "_x"], "inner" if g else "left").drop("_x")
 
 
@@ -269,3 +271,24 @@ def predict_with_probability(model: NaiveBayesModel, queries: DataFrame, id_col:
         F.col("b.label").alias("predicted_class"), F.col("b.log_score").alias("log_score"),
         _winner_probability(F.col("_scores"), F.col("b")).alias("probability"),
     )
+
+
+def explain(model: NaiveBayesModel, queries: DataFrame, id_col: str = "id", features_col: str = "features") -> DataFrame:
+    """What each cell of a query adds to its prediction.
+
+    Returns ``id_col, attr_idx, attr_value, predicted_class, runner_up, ratio``, where
+    ``ratio`` is the cell's likelihood under the predicted class over the one under the
+    class ranked second.  With a single class, ``runner_up`` and ``ratio`` are NULL.
+    """
+    scored = _with_scores(model, queries.select(F.col(id_col).alias("id"), features_col), features_col)
+    ranked = F.array_sort(F.transform("_scores", lambda s: F.struct((-F.round(s["log_score"], SCORE_DECIMALS)).alias("behind"), s["label"].alias("label"))))
+    cells = scored.select("id", F.get(ranked, 0)["label"].alias("predicted_class"), F.get(ranked, 1)["label"].alias("runner_up"),
+                          F.posexplode(features_col).alias("attr_idx", "attr_value"))
+    unseen = broadcast_if_small(model.classes.select("label", (F.lit(1.0) / (F.col("class_count") + 1)).alias("unseen")))
+    seen = broadcast_if_small(model.likelihoods().select("label", "attr_idx", "attr_value", "likelihood"))
+    for role in ("predicted_class", "runner_up"):
+        cells = cells.join(unseen.withColumnRenamed("label", role), role, "left").join(
+            seen.withColumnRenamed("label", role), [role, "attr_idx", "attr_value"], "left")
+        cells = cells.withColumn(f"_{role}", F.coalesce("likelihood", "unseen")).drop("likelihood", "unseen")
+    return cells.select(F.col("id").alias(id_col), "attr_idx", "attr_value", "predicted_class", "runner_up",
+                        (F.col("_predicted_class") / F.col("_runner_up")).alias("ratio"))

@@ -14,8 +14,9 @@ from cradle.plans.common import (
     with_features,
 )
 from cradle.session import work_path
-from cradle.sources.sinks import read_if_written, write_and_read
+from cradle.sources.sinks import write_and_read
 from cradle.sources.tables import read_table
+from cradle.sources.versions import VersionedTable
 
 # Number of attributes per example.
 N_FEATURES = len(ATTRIBUTES)
@@ -24,13 +25,11 @@ N_FEATURES = len(ATTRIBUTES)
 def applications_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per application (highest revision), with ``n_revisions``.
 
-    Revisions are merged into a table that stays in place between runs.  The
-    merged rows are written aside first, as the table is one of their inputs.
+    Revisions are merged into a table that is kept between runs.  Each run adds a
+    version of it, so a run that fails leaves the table as it was.
     """
-    path = work_path(spark, "applications_current", data_dir, stable=True)
-    merged = merge_current(read_if_written(spark, path), read_table(spark, data_dir, "applications"))
-    merged = write_and_read(merged, work_path(spark, "applications_merged", data_dir))
-    table = write_and_read(merged, path)
+    stored = VersionedTable(spark, work_path(spark, "applications_current_versions", data_dir, stable=True))
+    table = stored.write(merge_current(stored.read(), read_table(spark, data_dir, "applications")))
     return table.withColumn("n_revisions", F.size("versions")).drop("versions")
 
 

@@ -119,12 +119,16 @@ def nb_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return nb.predict(model, apps, "app_id", "features").select("app_id", "predicted_class", "log_score")
 
 
-def undecided_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``app_id, predicted_class`` for every undecided current application."""
+def undecided_model(spark: SparkSession, data_dir: str) -> tuple[nb.NaiveBayesModel, DataFrame]:
+    """Model fitted on all decided current applications, and the undecided ones."""
     apps = with_features(normalized_applications(spark, data_dir)).select("app_id", "decision", "features")
     apps = write_and_read(apps, work_path(spark, "current_features", data_dir))
-    model = _fit(spark, data_dir, apps.filter(F.col("decision").isNotNull()), "decision")
-    queries = apps.filter(F.col("decision").isNull())
+    return _fit(spark, data_dir, apps.filter(F.col("decision").isNotNull()), "decision"), apps.filter(F.col("decision").isNull())
+
+
+def undecided_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``app_id, predicted_class`` for every undecided current application."""
+    model, queries = undecided_model(spark, data_dir)
     return nb.predict(model, queries, "app_id", "features").select("app_id", "predicted_class")
 
 
@@ -397,7 +401,7 @@ SELECT predicted_class, score_decile, count(*) AS n_predictions,
        avg(probability) AS mean_probability
 FROM binned GROUP BY predicted_class, score_decile"""
 
-_UNDECIDED_SQL = NORMALIZED_SQL + """,
+UNDECIDED_SQL = NORMALIZED_SQL + """,
 train AS (SELECT *, decision AS label FROM normalized WHERE decision IS NOT NULL),
 test AS (SELECT * FROM normalized WHERE decision IS NULL),
 cls AS (SELECT label, count(*) AS class_count, (SELECT count(*) FROM train) AS total_count FROM train GROUP BY label),
@@ -415,7 +419,7 @@ scores AS (
   LEFT JOIN cnt ON cnt.label = cls.label AND cnt.attr_idx = t.attr_idx AND cnt.attr_value = t.attr_value
   GROUP BY t.app_id, cls.label, cls.class_count, cls.total_count)"""
 
-NB_CLASSIFY_UNDECIDED_SQL = "WITH " + _UNDECIDED_SQL + """
+NB_CLASSIFY_UNDECIDED_SQL = "WITH " + UNDECIDED_SQL + """
 SELECT app_id, arg_min(label, (-round(s, 9), label)) AS predicted_class FROM scores GROUP BY app_id"""
 PREDICTION_SINK_SQL = NB_CLASSIFY_UNDECIDED_SQL
 

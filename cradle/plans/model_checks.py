@@ -145,13 +145,13 @@ SELECT test.month, tot.n AS n_train, count(*) AS n_test, count(*) FILTER (WHERE
        count(*) FILTER (WHERE p = label) / count(*) AS accuracy
 FROM test JOIN tot USING (month) JOIN pred USING (app_id) GROUP BY test.month, tot.n"""
 
-_SPLIT_PARTS_SQL = NORMALIZED_SQL + """,
+SPLIT_PARTS_SQL = NORMALIZED_SQL + """,
 decided AS (SELECT app_id, decision AS label, """ + _CELLS + " AS f, " + BUCKET_SQL.format(id="app_id") + """ < 30 AS is_test
             FROM normalized WHERE decision IS NOT NULL),
 cls AS (SELECT label, count(*) AS nc, sum(count(*)) OVER () AS n FROM decided WHERE NOT is_test GROUP BY label),
 cnt AS (SELECT label, i, f[i] AS v, count(*) AS c FROM decided, range(1, 9) r(i) WHERE NOT is_test AND f[i] IS NOT NULL GROUP BY ALL)"""
 
-NB_ATTRIBUTE_SELECTION_SQL = "WITH " + _SPLIT_PARTS_SQL + """,
+NB_ATTRIBUTE_SELECTION_SQL = "WITH " + SPLIT_PARTS_SQL + """,
 parts AS MATERIALIZED (
   SELECT t.app_id, cls.label AS c, t.i, ln((coalesce(cnt.c, 0) + 1) / (nc + 1)) AS ll
   FROM (SELECT app_id, i, f[i] AS v FROM decided, range(1, 9) r(i) WHERE is_test) t CROSS JOIN cls

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cradle.functions.vectors import vector_problem
 from cradle.operators import approx_knn, knn
 from cradle.operators.cell_knn import label_audit
+from cradle.operators.familiarity import familiarity
 from cradle.operators.split import with_hash_split
 from cradle.plans.common import BUCKET_SQL
 from cradle.session import work_path
@@ -122,6 +123,11 @@ def knn_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_audit(_train(spark, data_dir), FEATURE_DIM, DEFAULT_K).withColumnRenamed("id", "point_id")
 
 
+def knn_unfamiliar_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each query lies outside the labelled points, beside the class that they vote for."""
+    return familiarity(_train(spark, data_dir), _queries(spark, data_dir), FEATURE_DIM, DEFAULT_K)
+
+
 def _holdout(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     rows = with_hash_split(_train(spark, data_dir), "id")
     return rows.filter(~F.col("is_test")).drop("bucket", "is_test"), rows.filter(F.col("is_test"))
@@ -360,3 +366,12 @@ won AS (SELECT point_id, arg_min(label, (-n, best)) AS suggested, max(n) AS sugg
 SELECT p.point_id, p.label, suggested, coalesce(votes.n, 0) AS own_votes, suggested_votes
 FROM p JOIN won USING (point_id) LEFT JOIN votes ON votes.point_id = p.point_id AND votes.label = p.label
 WHERE suggested <> p.label"""
+
+KNN_UNFAMILIAR_QUERIES_SQL = "WITH " + POINTS_SQL + ",\n" + _VOTES.format(k=5) + """,
+pred AS (SELECT query_id, arg_min(label, (-vote_count, best_rank)) AS predicted_class FROM votes GROUP BY query_id),
+own AS (SELECT a.id, list_distance(a.vec, b.vec) AS reach FROM tr a JOIN tr b ON a.id <> b.id
+        QUALIFY row_number() OVER (PARTITION BY a.id ORDER BY list_distance(a.vec, b.vec), b.id) = 5),
+asked AS (SELECT query_id, distance AS reach FROM ranked WHERE rank = 5 AND EXISTS (SELECT 1 FROM own))
+SELECT qs.id AS query_id, predicted_class, asked.reach,
+       CASE WHEN asked.reach IS NOT NULL THEN (SELECT count(*) FROM own WHERE own.reach >= asked.reach) / (SELECT count(*) FROM own) END AS familiarity
+FROM qs LEFT JOIN pred ON pred.query_id = qs.id LEFT JOIN asked ON asked.query_id = qs.id"""

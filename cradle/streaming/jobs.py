@@ -24,7 +24,9 @@ from cradle.sources import intake as intake_src
 from cradle.sources.points import FEATURE_DIM, point_problem, query_vectors, training_points
 from cradle.sources.sinks import read_if_written, write_and_read
 from cradle.sources.tables import read_table
+from cradle.sources.versions import VersionedTable
 from cradle.streaming.counts import read_counts, start_counts
+from cradle.streaming.neighbours import start_neighbours
 from cradle.streaming.sources import table_stream
 from cradle.streaming.upsert import read_current, start_upsert
 
@@ -113,6 +115,25 @@ def knn_classify_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/predictions").select("query_id", "predicted_class")
 
 
+def run_neighbours_stream(spark: SparkSession, data_dir: str, out_dir: str, max_files: int | None = None,
+                          available_now: bool = True):
+    """Start keeping the nearest labelled points of every query vector; returns the query."""
+    queries = write_and_read(query_vectors(read_table(spark, data_dir, "query_points")),
+                             work_path(spark, "neighbours_stream_queries", data_dir))
+    return start_neighbours(table_stream(spark, data_dir, "feature_points", max_files), training_points, queries,
+                            FEATURE_DIM, STREAM_K, f"{out_dir}/table", f"{out_dir}/checkpoint", available_now)
+
+
+def knn_neighbors_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest labelled points of every valid query, kept from a stream of points."""
+    out = work_path(spark, "knn_neighbors_stream", data_dir, stable=True)
+    _run(run_neighbours_stream(spark, data_dir, out))
+    stored = VersionedTable(spark, f"{out}/table").read()
+    if stored is None:  # no point has ever arrived
+        stored = _points.knn_neighbors(spark, data_dir)
+    return stored.select("query_id", "train_id", "label", "distance", F.col("rank").cast("int").alias("rank"))
+
+
 def _normalized_stream(spark: SparkSession, data_dir: str, max_files: int | None) -> DataFrame:
     domain = read_table(spark, data_dir, "attribute_domain")
     stream = table_stream(spark, data_dir, "applications", max_files)
@@ -174,6 +195,7 @@ INTAKE_VALIDATE_STREAM_SQL = "WITH " + _intake.INTAKE_STATUS_SQL + """
 SELECT file_name, line_no, status FROM status"""
 
 KNN_CLASSIFY_STREAM_SQL = _points.KNN_CLASSIFY_SQL
+KNN_NEIGHBORS_STREAM_SQL = _points.KNN_NEIGHBORS_SQL
 
 NB_SCORE_STREAM_SQL = "WITH p AS (" + _bayes.NB_PREDICT_SQL + "), " + CURRENT_SQL + """
 SELECT p.app_id, current.revision, p.predicted_class FROM p JOIN current USING (app_id)"""

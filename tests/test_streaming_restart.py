@@ -11,7 +11,8 @@ from cradle.plans.applications import applications_current
 from cradle.plans.bayes import nb_predict
 from cradle.plans.common import normalized_applications, with_features
 from cradle.plans.intake import intake_line_status
-from cradle.plans.points import knn_classify
+from cradle.plans.points import knn_classify, knn_neighbors
+from cradle.sources.versions import VersionedTable
 from cradle.streaming import jobs
 from cradle.streaming.counts import read_counts
 from cradle.streaming.upsert import read_current
@@ -80,6 +81,21 @@ def test_classification_survives_restart(spark, sf_small, scratch_dir):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_neighbours_survive_restart(spark, sf_small, scratch_dir):
+    live, full, publish_rest = _stage(spark, sf_small, scratch_dir, "feature_points", "label", ["query_points"])
+    out = os.path.join(scratch_dir, "neighbours")
+    jobs.run_neighbours_stream(spark, live, out, max_files=1).awaitTermination()
+    table = VersionedTable(spark, f"{out}/table")
+    assert sorted(map(tuple, table.read().collect())) == sorted(map(tuple, knn_neighbors(spark, live).collect()))
+    # A micro-batch that was stored but not yet noted as done is repeated after the restart.
+    last = sorted(os.listdir(f"{out}/checkpoint/commits"), key=lambda name: (name.isdigit(), name))[-1]
+    for name in (last, f".{last}.crc"):
+        os.unlink(f"{out}/checkpoint/commits/{name}")
+    publish_rest()
+    jobs.run_neighbours_stream(spark, live, out, max_files=1).awaitTermination()
+    assert sorted(map(tuple, table.read().collect())) == sorted(map(tuple, knn_neighbors(spark, full).collect()))
+
+
 def test_upsert_survives_restart(spark, staged, scratch_dir):
     live, full, publish_rest = staged
     out = os.path.join(scratch_dir, "upsert")
