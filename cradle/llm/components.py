@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cradle.session import work_path, write_table
+from cradle.session import broadcast_if_small, work_path, write_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,7 +19,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbours, then its smaller ones), which ends with one star per component
     after a number of rounds that grows with the logarithm of the longest path.
     Only minima are gathered by node, so a node with very many edges is combined
-    before the shuffle.  Each round is written to the shared folder.
+    before the shuffle.  Minima and rounds are written to the shared folder; read from
+    there, the minima are sent to every task or, if there are too many, joined by a
+    shuffle in which Spark can split the edges of the root of a large group.
     """
     spark = edges.sparkSession
     path = work_path(spark, "components")
@@ -30,10 +32,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         turn += 1
         both = stars.union(stars.select("lo", "hi")).toDF("u", "v")
         low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.when(F.col("m") < F.col("u"), F.col("m")).otherwise(F.col("u")).alias("m"))
+        low = broadcast_if_small(write_table(low, f"{path}/{turn}-next"), 500_000)
         large = both.join(low, "u").where("v > u").select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct()
         large = write_table(large, f"{path}/{turn}-large")
-        low = large.groupBy("hi").agg(F.min("lo").alias("m"))
-        small = large.join(low, "hi").where("lo <> m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+        low = write_table(large.groupBy("hi").agg(F.min("lo").alias("m")), f"{path}/{turn}-low")
+        small = large.join(broadcast_if_small(low, 500_000), "hi").where("lo <> m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
         stars = write_table(small.union(low).distinct(), f"{path}/{turn}")
     roots = stars.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct()
     return stars.select(F.col("hi").alias("node"), F.col("lo").alias("component")).union(roots)

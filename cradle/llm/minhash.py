@@ -133,6 +133,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     banded = classes.select("node", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("members")).where("members > 1")
+    shared = broadcast_if_small(write_table(shared, f"{path}/shared"), 500_000)
     members = banded.join(shared, "band").select("band", "first", "node")
     members = write_table(members.join(classes.select("node", "n", "sketch"), "node"), f"{path}/members")
     firsts = members.where("node = first").select("band", F.col("n").alias("first_n"), F.col("sketch").alias("first_sketch"))
