@@ -33,6 +33,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from cradle.functions.vectors import euclidean_distance
 from cradle.session import broadcast_if_small, work_path, write_table
@@ -102,6 +103,23 @@ def _small_integers(x: np.ndarray) -> bool:
     return bool(np.all(np.abs(x) < 2.0 ** 20) and np.all(np.floor(x) == x))
 
 
+def select_nearest(far: np.ndarray, k: int, allowed: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column numbers of the ``k`` smallest entries of each row, smallest first, ties by column.
+
+    With ``allowed``, a mask of the same shape, only its entries count; a row may then have fewer.
+    """
+    k = min(k, far.shape[1])
+    if allowed is not None:
+        far = np.where(allowed, far, np.inf)
+    near = far <= np.partition(far, k - 1, axis=1)[:, k - 1:k]
+    rows, cols = np.nonzero(near if allowed is None else near & allowed)
+    order = np.lexsort((cols, far[rows, cols], rows))
+    rows, cols = rows[order], cols[order]
+    first = np.searchsorted(rows, np.arange(len(far)))
+    keep = np.arange(len(rows)) - first[rows] < k
+    return rows[keep], cols[keep]
+
+
 def block_topk_function(k: int, dim: int):
     """Function for ``cogroup().applyInPandas``: k nearest of each query within a block pair."""
 
@@ -147,16 +165,10 @@ def block_topk_function(k: int, dim: int):
                 else:
                     np.add(a, b, out=a)
             np.sqrt(a, out=a)
-            kth = np.partition(a, kk - 1, axis=1)[:, kk - 1]
-            rows, cols = np.nonzero(a <= kth[:, None])
-            dv = a[rows, cols]
-            order = np.lexsort((cols, dv, rows))
-            rows, cols, dv = rows[order], cols[order], dv[order]
-            first = np.searchsorted(rows, np.arange(m))
-            keep = (np.arange(len(rows)) - first[rows]) < kk
-            out_q.append(qid[start + rows[keep]])
-            out_t.append(cols[keep])
-            out_d.append(dv[keep])
+            rows, cols = select_nearest(a, kk)
+            out_q.append(qid[start + rows])
+            out_t.append(cols)
+            out_d.append(a[rows, cols])
         idx = np.concatenate(out_t)
         return pd.DataFrame({
             "query_id": np.concatenate(out_q),
@@ -168,9 +180,8 @@ def block_topk_function(k: int, dim: int):
     return run
 
 
-def blocked_candidates(train: DataFrame, queries: DataFrame, dim: int, k: int,
-                       n_train: int, n_query: int) -> DataFrame:
-    """Per query and training block, the k nearest candidates (see module doc)."""
+def block_pairs(train: DataFrame, queries: DataFrame, n_train: int, n_query: int) -> PandasCogroupedOps:
+    """Both tables cut into blocks by ``id``; each pair of blocks is a group for ``applyInPandas``."""
     qb = max(1, math.ceil(n_query / QUERY_BLOCK_ROWS))
     tb = max(1, math.ceil(n_train / TRAIN_BLOCK_ROWS))
     # Enough block pairs to keep every core busy, without splitting blocks
@@ -178,17 +189,20 @@ def blocked_candidates(train: DataFrame, queries: DataFrame, dim: int, k: int,
     target = 2 * train.sparkSession.sparkContext.defaultParallelism
     if tb * qb < target:
         tb = max(tb, min(math.ceil(target / qb), math.ceil(n_train / MIN_BLOCK_ROWS)))
-    t = train.select("id", "label", "features", F.pmod(F.xxhash64("id"), F.lit(tb)).alias("tb")).withColumn(
+    t = train.withColumn("tb", F.pmod(F.xxhash64("id"), F.lit(tb))).withColumn(
         "qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1)))
     )
-    q = queries.select("id", "features", F.pmod(F.xxhash64("id"), F.lit(qb)).alias("qb")).withColumn(
+    q = queries.withColumn("qb", F.pmod(F.xxhash64("id"), F.lit(qb))).withColumn(
         "tb", F.explode(F.sequence(F.lit(0), F.lit(tb - 1)))
     )
-    return (
-        t.groupBy("tb", "qb")
-        .cogroup(q.groupBy("tb", "qb"))
-        .applyInPandas(block_topk_function(k, dim), NEIGHBOUR_SCHEMA)
-    )
+    return t.groupBy("tb", "qb").cogroup(q.groupBy("tb", "qb"))
+
+
+def blocked_candidates(train: DataFrame, queries: DataFrame, dim: int, k: int,
+                       n_train: int, n_query: int) -> DataFrame:
+    """Per query and training block, the k nearest candidates (see module doc)."""
+    pairs = block_pairs(train.select("id", "label", "features"), queries.select("id", "features"), n_train, n_query)
+    return pairs.applyInPandas(block_topk_function(k, dim), NEIGHBOUR_SCHEMA)
 
 
 def grouped_candidates(train: DataFrame, queries: DataFrame, dim: int, k: int) -> DataFrame:

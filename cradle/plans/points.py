@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from cradle.functions.vectors import vector_problem
 from cradle.operators import approx_knn, knn
 from cradle.operators.cell_knn import label_audit
+from cradle.operators.condense import condense
 from cradle.operators.familiarity import familiarity
+from cradle.operators.replay import replay
 from cradle.operators.split import with_hash_split
 from cradle.plans.common import BUCKET_SQL
 from cradle.session import work_path
@@ -128,6 +130,19 @@ def knn_unfamiliar_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     return familiarity(_train(spark, data_dir), _queries(spark, data_dir), FEATURE_DIM, DEFAULT_K)
 
 
+def knn_request_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every classification request answered from the points known at its time, beside today's answer."""
+    train = training_points(read_table(spark, data_dir, "feature_points"), FEATURE_DIM, "collected_at")
+    asked = query_vectors(read_table(spark, data_dir, "query_points"), FEATURE_DIM, "requested_at")
+    return replay(train, asked, DEFAULT_K)
+
+
+def knn_condensed_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled points that mark the borders between classes; they are written with their vectors for later searches."""
+    kept = write_and_read(condense(_train(spark, data_dir), FEATURE_DIM), work_path(spark, "condensed_points", data_dir))
+    return kept.select(F.col("id").alias("point_id"), "label", "round")
+
+
 def _holdout(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     rows = with_hash_split(_train(spark, data_dir), "id")
     return rows.filter(~F.col("is_test")).drop("bucket", "is_test"), rows.filter(F.col("is_test"))
@@ -375,3 +390,15 @@ asked AS (SELECT query_id, distance AS reach FROM ranked WHERE rank = 5 AND EXIS
 SELECT qs.id AS query_id, predicted_class, asked.reach,
        CASE WHEN asked.reach IS NOT NULL THEN (SELECT count(*) FROM own WHERE own.reach >= asked.reach) / (SELECT count(*) FROM own) END AS familiarity
 FROM qs LEFT JOIN pred ON pred.query_id = qs.id LEFT JOIN asked ON asked.query_id = qs.id"""
+
+KNN_REQUEST_REPLAY_SQL = "WITH " + POINTS_SQL + """,
+dated AS (SELECT ranked.*, collected_at < requested_at AS known FROM ranked
+          JOIN feature_points ON point_id = train_id JOIN query_points USING (query_id)),
+known AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY rank) AS place FROM dated WHERE known),
+votes AS (SELECT query_id, 'then' AS day, label, count(*) AS n, min(place) AS best FROM known WHERE place <= 5 GROUP BY ALL
+          UNION ALL SELECT query_id, 'now', label, count(*), min(rank) FROM dated WHERE rank <= 5 GROUP BY ALL),
+won AS (SELECT query_id, day, arg_min(label, (-n, best)) AS label FROM votes GROUP BY ALL)
+SELECT qs.id AS query_id, (SELECT count(*) FROM known WHERE known.query_id = qs.id) AS n_known,
+       (SELECT label FROM won WHERE won.query_id = qs.id AND day = 'then') AS predicted_then,
+       (SELECT label FROM won WHERE won.query_id = qs.id AND day = 'now') AS predicted_now
+FROM qs"""

@@ -19,20 +19,22 @@ def point_problem(df: DataFrame, dim: int = FEATURE_DIM, label_col: str | None =
     return reason
 
 
-def training_points(points: DataFrame, dim: int = FEATURE_DIM) -> DataFrame:
-    """Passing labelled points as ``id, features (array<double>), label (string)``."""
+def training_points(points: DataFrame, dim: int = FEATURE_DIM, *more: str) -> DataFrame:
+    """Passing labelled points as ``id, features (array<double>), label (string)`` and the columns named in ``more``."""
     return points.filter(point_problem(points, dim).isNull()).select(
         F.col("point_id").cast("bigint").alias("id"),
         F.col("features").cast("array<double>").alias("features"),
         F.col("label").cast("string").alias("label"),
+        *more,
     )
 
 
-def query_vectors(queries: DataFrame, dim: int = FEATURE_DIM) -> DataFrame:
-    """Passing query vectors as ``id, features``."""
+def query_vectors(queries: DataFrame, dim: int = FEATURE_DIM, *more: str) -> DataFrame:
+    """Passing query vectors as ``id, features`` and the columns named in ``more``."""
     return queries.filter(point_problem(queries, dim, None).isNull()).select(
         F.col("query_id").cast("bigint").alias("id"),
         F.col("features").cast("array<double>").alias("features"),
+        *more,
     )
 
 
