@@ -28,7 +28,7 @@ from cradle.sources.versions import VersionedTable
 from cradle.streaming.counts import read_counts, start_counts
 from cradle.streaming.neighbours import start_neighbours
 from cradle.streaming.sources import table_stream
-from cradle.streaming.upsert import read_current, start_upsert
+from cradle.streaming.upsert import start_upsert
 
 # Neighbours that vote in the streaming classifier.
 STREAM_K = 5
@@ -50,7 +50,7 @@ def applications_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current application table kept from a stream of revisions."""
     out = work_path(spark, "applications_upsert_stream", data_dir, stable=True)
     _run(run_applications_upsert(spark, data_dir, out))
-    return read_current(spark, f"{out}/table", "app_id", "revision").select(
+    return VersionedTable(spark, f"{out}/table").read().select(
         "app_id", "revision", "office_id", "submitted_at", "decision")
 
 
@@ -168,7 +168,7 @@ def nb_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One prediction per application, for its highest revision seen in the stream."""
     out = work_path(spark, "nb_score_stream", data_dir, stable=True)
     _run(run_nb_score_stream(spark, data_dir, out))
-    return read_current(spark, f"{out}/table", "app_id", "revision").select("app_id", "revision", "predicted_class")
+    return VersionedTable(spark, f"{out}/table").read().select("app_id", "revision", "predicted_class")
 
 
 def run_nb_counts_stream(spark: SparkSession, data_dir: str, out_dir: str, max_files: int | None = None,

@@ -1,54 +1,44 @@
 """Keep the highest version of every key from a stream of revisions.
 
-The stream is aggregated per key in Spark's state store with ``max_by``, so a
-lower or repeated version never replaces a higher one, whatever the arrival
-order.  Each micro-batch writes the keys it changed to its own folder
-(``changes/batch=<id>``), replaced if the batch is replayed; the current
-table is the latest change of every key.  Progress and state live in the
-checkpoint folder, so the query resumes after a stop.
+Each micro-batch is merged into a stored table of current rows, in which a lower or
+repeated version never replaces a higher one, whatever the arrival order.  The table is
+all the state there is: reading it costs the same after any number of batches, and a
+batch repeated after a stop is merged into the version before it, as the first time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from cradle.operators.current import current_rows
+from cradle.sources.versions import VersionedTable
 
 
 def start_upsert(stream: DataFrame, key: str, version: str, columns: list[str], table_dir: str,
                  checkpoint_dir: str, available_now: bool = True, query_name: str | None = None,
-                 finish: Callable[[DataFrame], DataFrame] | None = None):
-    """Start the streaming upsert; returns the running :class:`StreamingQuery`.
+                 finish: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
+    """Start the upsert into the :class:`VersionedTable` at ``table_dir``; returns the running query.
 
-    ``finish`` turns the rows that a micro-batch changed into those to be stored;
-    as it gets a plain table, it may join and aggregate freely.
+    ``finish`` turns the newest rows of a micro-batch, one per key, into those to be
+    stored, still with ``key`` and ``version``; as it gets a plain table, it may join and
+    aggregate freely.
     """
-    latest = stream.groupBy(key).agg(
-        F.max_by(F.struct(F.col(version), *[F.col(c) for c in columns]), F.col(version)).alias("_cur")
-    )
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(key, "_cur.*")
-        (finish(rows) if finish else rows).write.mode("overwrite").parquet(f"{table_dir}/changes/batch={batch_id}")
-
-    writer = (
-        latest.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint_dir)
-    )
+    table = VersionedTable(stream.sparkSession, table_dir)
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = current_rows(batch.select(key, version, *columns), key, version, None)
+        rows = finish(rows) if finish else rows
+        stored = table.read(before=batch_id)
+        if stored is not None:
+            rows = current_rows(stored.unionByName(rows), key, version, None)
+        table.write(rows, batch_id)
+
+    writer = stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint_dir)
     if query_name:
         writer = writer.queryName(query_name)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
-
-
-def read_current(spark: SparkSession, table_dir: str, key: str, version: str) -> DataFrame:
-    """The current table: for every key, its highest version among all changes."""
-    changes = spark.read.parquet(f"{table_dir}/changes")
-    cols = [c for c in changes.columns if c not in (key, "batch")]
-    best = changes.groupBy(key).agg(
-        F.max_by(F.struct(*cols), F.struct(F.col(version), F.col("batch"))).alias("_cur")
-    )
-    return best.select(key, *[F.col(f"_cur.{c}").alias(c) for c in cols])

@@ -15,7 +15,6 @@ from cradle.plans.points import knn_classify, knn_neighbors
 from cradle.sources.versions import VersionedTable
 from cradle.streaming import jobs
 from cradle.streaming.counts import read_counts
-from cradle.streaming.upsert import read_current
 
 N_FILES = 4
 
@@ -81,16 +80,20 @@ def test_classification_survives_restart(spark, sf_small, scratch_dir):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
+def _forget_last_batch(checkpoint):
+    """A micro-batch that was stored but not yet noted as done is repeated after the restart."""
+    last = sorted(os.listdir(f"{checkpoint}/commits"), key=lambda name: (name.isdigit(), name))[-1]
+    for name in (last, f".{last}.crc"):
+        os.unlink(f"{checkpoint}/commits/{name}")
+
+
 def test_neighbours_survive_restart(spark, sf_small, scratch_dir):
     live, full, publish_rest = _stage(spark, sf_small, scratch_dir, "feature_points", "label", ["query_points"])
     out = os.path.join(scratch_dir, "neighbours")
     jobs.run_neighbours_stream(spark, live, out, max_files=1).awaitTermination()
     table = VersionedTable(spark, f"{out}/table")
     assert sorted(map(tuple, table.read().collect())) == sorted(map(tuple, knn_neighbors(spark, live).collect()))
-    # A micro-batch that was stored but not yet noted as done is repeated after the restart.
-    last = sorted(os.listdir(f"{out}/checkpoint/commits"), key=lambda name: (name.isdigit(), name))[-1]
-    for name in (last, f".{last}.crc"):
-        os.unlink(f"{out}/checkpoint/commits/{name}")
+    _forget_last_batch(f"{out}/checkpoint")
     publish_rest()
     jobs.run_neighbours_stream(spark, live, out, max_files=1).awaitTermination()
     assert sorted(map(tuple, table.read().collect())) == sorted(map(tuple, knn_neighbors(spark, full).collect()))
@@ -100,11 +103,13 @@ def test_upsert_survives_restart(spark, staged, scratch_dir):
     live, full, publish_rest = staged
     out = os.path.join(scratch_dir, "upsert")
     jobs.run_applications_upsert(spark, live, out, max_files=1).awaitTermination()
+    _forget_last_batch(f"{out}/checkpoint")
     publish_rest()
     jobs.run_applications_upsert(spark, live, out, max_files=1).awaitTermination()
-    got = read_current(spark, f"{out}/table", "app_id", "revision")
+    got = VersionedTable(spark, f"{out}/table").read()
     want = applications_current(spark, full).select("app_id", "revision", "office_id", "submitted_at", "decision")
     assert got.count() == got.select("app_id").distinct().count()
+    assert len(VersionedTable(spark, f"{out}/table").versions()) <= 4  # two of each run, however many batches came
     assert sorted(map(tuple, got.select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
 
 
@@ -130,6 +135,6 @@ def test_restarted_scoring_keeps_its_model(spark, staged, scratch_dir):
     os.unlink(os.path.join(live, "intake_lines.parquet"))
     spark.read.parquet(os.path.join(full, "intake_lines.parquet")).limit(1).write.parquet(os.path.join(live, "intake_lines.parquet"))
     jobs.run_nb_score_stream(spark, live, out, max_files=1).awaitTermination()
-    got = read_current(spark, f"{out}/table", "app_id", "revision").select("app_id", "predicted_class")
+    got = VersionedTable(spark, f"{out}/table").read().select("app_id", "predicted_class")
     want = nb_predict(spark, full).select("app_id", "predicted_class")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
