@@ -5,8 +5,8 @@ Each application's current revision is held in Spark's state store by an
 operator emits count changes: -1 for every cell (and the class) of the
 revision it replaces, +1 for the new one.  Lower or repeated revisions emit
 nothing.  Each micro-batch adds its changes to the counts that the one before it
-stored, and writes the result to its own folder (``counts/batch=<id>``), replaced
-if the batch is replayed.  The newest folder is the model.
+stored and stores the sums as a version of the table under its own number, so a
+batch that is repeated after a stop counts once.  The newest version is the model.
 """
 
 from __future__ import annotations
@@ -20,6 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from cradle.session import broadcast_if_small
+from cradle.sources.versions import VersionedTable
+
 # The state operator runs in Python workers; ship this module with the task.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -62,12 +65,14 @@ def start_counts(revisions: DataFrame, table_dir: str, checkpoint_dir: str, avai
         _apply_revisions, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
+    table = VersionedTable(revisions.sparkSession, table_dir)
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select(*CELL, F.col("delta").alias("n"))
-        if batch_id:
-            changed = changed.union(batch.sparkSession.read.parquet(f"{table_dir}/counts/batch={batch_id - 1}"))
-        counts = changed.groupBy(*CELL).agg(F.sum("n").alias("n"))
-        counts.write.mode("overwrite").parquet(f"{table_dir}/counts/batch={batch_id}")
+        stored = table.read(before=batch_id)
+        if stored is not None:
+            changed = changed.union(stored)
+        table.write(changed.groupBy(*CELL).agg(F.sum("n").alias("n")), batch_id)
 
     writer = deltas.writeStream.outputMode("append").foreachBatch(write_batch).option(
         "checkpointLocation", checkpoint_dir)
@@ -78,10 +83,9 @@ def start_counts(revisions: DataFrame, table_dir: str, checkpoint_dir: str, avai
 
 def read_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """``label, attr_idx, attr_value, attr_count, class_count`` as the newest micro-batch left them."""
-    stored = spark.read.parquet(f"{table_dir}/counts")
-    counts = stored.where(F.col("batch") == F.lit(stored.agg(F.max("batch")).first()[0]))
+    counts = VersionedTable(spark, table_dir).read()
     classes = counts.filter(F.col("attr_idx") == CLASS_ROW).select("label", F.col("n").alias("class_count"))
     cells = counts.filter((F.col("attr_idx") != CLASS_ROW) & (F.col("n") > 0))
-    return cells.join(F.broadcast(classes), "label").select(
+    return cells.join(broadcast_if_small(classes), "label").select(
         "label", "attr_idx", "attr_value", F.col("n").alias("attr_count"), "class_count"
     )
