@@ -1,81 +1,60 @@
 """Naive Bayes counts over current revisions, kept up to date from a stream.
 
-Each application's current revision is held in Spark's state store by an
-``applyInPandasWithState`` operator.  When a higher revision arrives, the
-operator emits count changes: -1 for every cell (and the class) of the
-revision it replaces, +1 for the new one.  Lower or repeated revisions emit
-nothing.  Each micro-batch adds its changes to the counts that the one before it
-stored and stores the sums as a version of the table under its own number, so a
-batch that is repeated after a stop counts once.  The newest version is the model.
+Each micro-batch is merged into a stored table of current revisions, which also
+keeps the revision that the batch replaced.  Every cell (and the class) of a replaced
+revision counts -1, of a new one +1; lower or repeated revisions change nothing.  The
+changes are added to the counts that the micro-batch before stored.  Both tables are
+stored as versions under the number of the batch, so one that is repeated after a stop
+counts once.  The newest version of the counts is the model.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cradle.session import broadcast_if_small
 from cradle.sources.versions import VersionedTable
 
-# The state operator runs in Python workers; ship this module with the task.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-DELTA_SCHEMA = "label string, attr_idx int, attr_value string, delta long"
-STATE_SCHEMA = "revision int, label string, features array<string>"
 CELL = ["label", "attr_idx", "attr_value"]
 # attr_idx of the rows that change a class count.
 CLASS_ROW = -1
 
 
-def _contribution(label, features, sign: int) -> list[tuple]:
-    if label is None:
-        return []
-    rows = [(label, CLASS_ROW, None, sign)]
-    rows += [(label, i, v, sign) for i, v in enumerate(features) if v is not None]
-    return rows
+def _cells(rows: DataFrame, sign: int) -> DataFrame:
+    """One row for the class of each labelled row and one for each of its values, counting ``sign``."""
+    values = F.concat(F.array(F.lit(None).cast("string")), "features")
+    cells = rows.where("label is not null").select("label", F.posexplode(values).alias("place", "attr_value"))
+    cells = cells.select("label", (F.col("place") + CLASS_ROW).alias("attr_idx"), "attr_value", F.lit(sign).cast("long").alias("n"))
+    return cells.where((F.col("attr_idx") == CLASS_ROW) | F.col("attr_value").isNotNull())
 
 
-def _apply_revisions(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    previous = state.get if state.exists else None
-    best = previous
-    for pdf in batches:
-        for rev, label, feats in zip(pdf["revision"], pdf["label"], pdf["features"]):
-            if best is None or rev > best[0]:
-                best = (int(rev), None if label is None or pd.isna(label) else label, list(feats))
-    if best is previous:
-        return
-    out = []
-    if previous is not None:
-        out += _contribution(previous[1], previous[2], -1)
-    out += _contribution(best[1], best[2], 1)
-    state.update(best)
-    if out:
-        yield pd.DataFrame(out, columns=["label", "attr_idx", "attr_value", "delta"])
+def _merge(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """``app_id, revision, label, features`` of every current revision, and ``replaced``, the stored one it was compared with."""
+    row = F.struct("revision", "label", "features").alias("row")
+    rows = batch.select("app_id", row, F.lit(False).alias("stored"))
+    if stored is not None:
+        rows = rows.union(stored.select("app_id", row, F.lit(True)))
+    newest = F.max_by("row", F.struct("row.revision", "stored")).alias("row")
+    replaced = F.max_by("row", F.when(F.col("stored"), F.lit(1))).alias("replaced")
+    return rows.groupBy("app_id").agg(newest, replaced).select("app_id", "row.*", "replaced")
 
 
 def start_counts(revisions: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True):
     """Start the counting query over ``app_id, revision, label, features`` rows."""
-    deltas = revisions.groupBy("app_id").applyInPandasWithState(
-        _apply_revisions, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
-    table = VersionedTable(revisions.sparkSession, table_dir)
+    current, counts = (VersionedTable(revisions.sparkSession, f"{table_dir}/{name}") for name in ("current", "counts"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(*CELL, F.col("delta").alias("n"))
-        stored = table.read(before=batch_id)
+        merged = current.write(_merge(current.read(before=batch_id), batch), batch_id)
+        changed = merged.where("replaced is null or replaced.revision < revision")
+        changes = _cells(changed, 1).union(_cells(changed.where("replaced is not null").select("replaced.*"), -1))
+        stored = counts.read(before=batch_id)
         if stored is not None:
-            changed = changed.union(stored)
-        table.write(changed.groupBy(*CELL).agg(F.sum("n").alias("n")), batch_id)
+            changes = changes.union(stored.select(*changes.columns))
+        counts.write(changes.groupBy(*CELL).agg(F.sum("n").alias("n")), batch_id)
 
-    writer = deltas.writeStream.outputMode("append").foreachBatch(write_batch).option(
-        "checkpointLocation", checkpoint_dir)
+    # The folder's own name keeps a checkpoint apart from one that belongs to tables of another layout.
+    writer = revisions.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{checkpoint_dir}/current")
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -83,7 +62,7 @@ def start_counts(revisions: DataFrame, table_dir: str, checkpoint_dir: str, avai
 
 def read_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """``label, attr_idx, attr_value, attr_count, class_count`` as the newest micro-batch left them."""
-    counts = VersionedTable(spark, table_dir).read()
+    counts = VersionedTable(spark, f"{table_dir}/counts").read()
     classes = counts.filter(F.col("attr_idx") == CLASS_ROW).select("label", F.col("n").alias("class_count"))
     cells = counts.filter((F.col("attr_idx") != CLASS_ROW) & (F.col("n") > 0))
     return cells.join(broadcast_if_small(classes), "label").select(
