@@ -105,6 +105,39 @@ def test_blocked_neighbours_equal_sql_neighbours(spark, monkeypatch):
     assert a == b
 
 
+def test_every_block_meets_every_other_in_separate_partitions(spark, monkeypatch):
+    train, queries, tx, qx = _random_case(6, 900, 50, 4, False)
+    monkeypatch.setattr(knn, "TRAIN_BLOCK_ROWS", 150)
+    monkeypatch.setattr(knn, "QUERY_BLOCK_ROWS", 20)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else small partitions are joined to one
+    try:
+        assert _predict(spark, train, queries, 4, 5, "blocked") == _brute(train, queries, tx, qx, 5)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+@pytest.mark.parametrize("scale,shift", [(1.0, 1e6), (1e200, 0.0), (1e-30, 0.0), (1.0, 0.0)])
+def test_offered_rows_equal_a_full_sort(monkeypatch, scale, shift):
+    rnd = np.random.default_rng(8)
+    monkeypatch.setattr(knn, "CHUNK_CELLS", 5_000)
+    monkeypatch.setattr(knn, "MOST_CANDIDATES", 300)
+    points, vectors = (rnd.integers(0, 9, size=(n, 3)) / 7 * scale + shift for n in (3_000, 90))  # many ties
+    ids, times, asked = rnd.permutation(3_000), np.sort(rnd.integers(0, 50, 3_000)), np.sort(rnd.integers(-1, 52, 90))
+    everything, known = knn.Nearest(vectors, 6), knn.Nearest(vectors, 6, asked)
+    for start in range(0, 3_000, 700):
+        part = slice(start, start + 700)
+        everything.offer(ids[part], ids[part].astype(str).astype(object), points[part])
+        known.offer(ids[part], ids[part].astype(str).astype(object), points[part], times[part])
+    for i, vector in enumerate(vectors):
+        with np.errstate(over="ignore"):
+            far = np.sqrt(sum((points[:, j] - vector[j]) ** 2 for j in range(3)))
+        for best, some in ((everything, np.arange(3_000)), (known, np.flatnonzero(times < asked[i]))):
+            order = some[np.lexsort((ids[some], far[some]))][:6]
+            found = ~np.isnan(best.far[i])
+            assert list(best.ids[i][found]) == list(ids[order]) and list(best.far[i][found]) == list(far[order])
+            assert list(best.labels[i][found]) == [str(n) for n in ids[order]]
+
+
 def test_blocked_shard_neighbours_equal_sql_ones(spark, monkeypatch):
     from pyspark.sql import functions as F
     train, queries, _, _ = _random_case(4, 300, 30, 6, False)
