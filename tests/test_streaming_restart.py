@@ -14,7 +14,7 @@ from cradle.plans.intake import intake_line_status
 from cradle.plans.points import knn_classify, knn_neighbors
 from cradle.sources.versions import VersionedTable
 from cradle.streaming import jobs
-from cradle.streaming.counts import read_counts
+from cradle.streaming.counts import read_counts, start_counts
 
 N_FILES = 4
 
@@ -126,6 +126,21 @@ def test_counts_retract_superseded_revisions(spark, staged, scratch_dir):
     assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))
 
 
+def test_counts_keep_revisions_in_a_stored_table(spark, scratch_dir):
+    def send(*rows):
+        table = spark.createDataFrame(rows, "app_id long, revision int, label string, features array<string>")
+        table.coalesce(1).write.mode("append").parquet(f"{scratch_dir}/in")
+        stream = spark.readStream.schema(table.schema).parquet(f"{scratch_dir}/in")
+        start_counts(stream, f"{scratch_dir}/table", f"{scratch_dir}/checkpoint").awaitTermination()
+        return sorted(tuple(r) for r in read_counts(spark, f"{scratch_dir}/table").collect())
+
+    assert send((1, 1, "a", ["x", None]), (2, 2, "a", ["x", "y"])) == [("a", 0, "x", 2, 2), ("a", 1, "y", 1, 2)]
+    # A higher revision replaces, a lower or a repeated one does not.
+    assert send((1, 2, "b", ["x", "y"]), (2, 1, "b", ["z", "z"]), (2, 2, "a", ["x", "y"])) == [
+        ("a", 0, "x", 1, 1), ("a", 1, "y", 1, 1), ("b", 0, "x", 1, 1), ("b", 1, "y", 1, 1)]
+    assert VersionedTable(spark, f"{scratch_dir}/table/current").read().count() == 2
+
+
 def test_restarted_scoring_keeps_its_model(spark, staged, scratch_dir):
     live, full, publish_rest = staged
     out = os.path.join(scratch_dir, "scores")
