@@ -34,7 +34,7 @@ def _searcher(k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
             ids, asked = queries["id"].to_numpy(), queries["time"].to_numpy()
             vectors = knn.matrix(queries["features"].combine_chunks())
             now, then, n_known = knn.Nearest(vectors, k), knn.Nearest(vectors, k, asked), np.zeros(len(ids), np.int64)
-            for rows in train:
+            for rows in knn.gathered(train):
                 points = rows["id"].to_numpy(), rows["label"].to_numpy(zero_copy_only=False), knn.matrix(rows["features"])
                 times = rows["time"].to_numpy()
                 now.offer(*points)

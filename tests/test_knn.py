@@ -138,6 +138,36 @@ def test_offered_rows_equal_a_full_sort(monkeypatch, scale, shift):
             assert list(best.labels[i][found]) == [str(n) for n in ids[order]]
 
 
+@pytest.mark.parametrize("timed", [False, True])
+@pytest.mark.parametrize("scale,shift", [(1.0, 1e6), (1e-30, 0.0), (1.0, 0.0)])
+def test_tiles_lose_no_neighbour(monkeypatch, scale, shift, timed):
+    rnd = np.random.default_rng(9)
+    monkeypatch.setattr(knn, "TILE_ROWS", 40)
+    monkeypatch.setattr(knn, "TILED_VECTORS", 70)
+    points, vectors = ((rnd.integers(0, 9, size=(n, 3)) / 7 + 50 * rnd.integers(0, 3, size=(n, 1))) * scale + shift for n in (2_000, 150))
+    ids, times, asked = rnd.permutation(2_000), np.sort(rnd.integers(0, 50, 2_000)), np.sort(rnd.integers(-1, 52, 150))
+    best = knn.Nearest(vectors, 6, asked if timed else None)
+    for part in (slice(0, 900), slice(900, 2_000)):
+        best.offer(ids[part], ids[part].astype(str).astype(object), points[part], times[part] if timed else None)
+    for i, vector in enumerate(vectors):
+        far = np.sqrt(sum((points[:, j] - vector[j]) ** 2 for j in range(3)))
+        some = np.flatnonzero(times < asked[i]) if timed else np.arange(2_000)
+        order = some[np.lexsort((ids[some], far[some]))][:6]
+        found = ~np.isnan(best.far[i])
+        assert list(best.ids[i][found]) == list(ids[order]) and list(best.far[i][found]) == list(far[order])
+
+
+def test_tiles_far_away_are_passed_over(monkeypatch):
+    monkeypatch.setattr(knn, "TILE_ROWS", 50)
+    rnd = np.random.default_rng(10)
+    points, vectors = (rnd.normal(size=(n, 2)) + 100 * (np.arange(n) % 4)[:, None] for n in (2_000, 200))
+    best = knn.Nearest(vectors, 3)
+    compared, matmul = [], np.matmul
+    monkeypatch.setattr(np, "matmul", lambda a, b, out: compared.append(out.size) or matmul(a, b, out=out))
+    best.offer(np.arange(2_000), np.full(2_000, "A", object), points)
+    assert 0 < sum(compared) < 2_000 * 200 / 4
+
+
 def test_blocked_shard_neighbours_equal_sql_ones(spark, monkeypatch):
     from pyspark.sql import functions as F
     train, queries, _, _ = _random_case(4, 300, 30, 6, False)
