@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,16 +89,26 @@ def nb_calibrated_undecided(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     model, test = split_model(spark, data_dir)
 
-    def proposals(rows: DataFrame, *keep: str) -> DataFrame:
-        return nb.predict_with_probability(model, rows, "app_id", "features", keep=list(keep)).withColumn("raw", F.round("probability", 9))
+    def proposals(rows: DataFrame, row_id: str, *keep: str) -> DataFrame:
+        return nb.predict_with_probability(model, rows, row_id, "features", keep=list(keep)).withColumn("raw", F.round("probability", 9))
 
-    right = F.coalesce(F.col("predicted_class") == F.col("label"), F.lit(False)).cast("double")
-    outcomes = proposals(test, "label").where("raw is not null").groupBy("raw").agg(F.avg(right).alias("share"), F.count("*").cast("double").alias("weight"))
-    outcomes = write_and_read(outcomes, work_path(spark, "nb_outcomes", data_dir))
-    undecided = proposals(with_features(normalized_applications(spark, data_dir)).where("decision is null"))
+    outcomes = write_and_read(held_out_outcomes(test, proposals), work_path(spark, "nb_outcomes", data_dir))
+    undecided = proposals(with_features(normalized_applications(spark, data_dir)).where("decision is null"), "app_id")
     return undecided.select("app_id", "predicted_class", "raw", calibrated(outcomes, "raw").alias("probability"))
 
 
+def held_out_outcomes(test: DataFrame, proposals: Callable[..., DataFrame]) -> DataFrame:
+    """``raw, share, weight``: the share of ``test`` (``features, label``) that was predicted rightly at each probability.
+
+    Applications with the same attributes and decision are counted first and scored once.
+    """
+    alike = test.groupBy("features", "label").agg(F.count(F.lit(1)).alias("n"))
+    # Scoring a row takes far longer than moving it, so the few rows left are spread over all cores.
+    scored = proposals(alike.repartition(2 * test.sparkSession.sparkContext.defaultParallelism), "label", "n").where("raw is not null")
+    right = F.when(F.col("predicted_class") == F.col("label"), F.col("n")).otherwise(0)
+    return scored.groupBy("raw").agg((F.sum(right) / F.sum("n")).alias("share"), F.sum("n").cast("double").alias("weight"))
+
+
 def calibrated(outcomes: DataFrame, raw: str) -> Column:
     """The rising curve through ``outcomes`` (``raw, share, weight``) at column ``raw``; NULL without outcomes.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cradle.operators.bootstrap import difference_interval, difference_intervals
 from cradle.operators.drift import value_distance
 from cradle.operators.history import changes, known_labels
-from cradle.plans.model_checks import calibrated
+from cradle.plans.model_checks import calibrated, held_out_outcomes
 
 REVISIONS = "app_id long, revision int, loaded_at timestamp"
 DECISIONS = "app_id long, revision int, decision string, decided_at timestamp"
@@ -92,6 +92,19 @@ def test_calibration_equals_pooling_neighbours(spark):
     assert table.select(calibrated(outcomes.limit(0), "p")).first()[0] is None
 
 
+def test_alike_applications_are_scored_once(spark):
+    rows = [(i, ["abc"[i % 3], None], "yes" if i % 4 else "no") for i in range(120)] + [(200, ["d", None], "yes")]
+    test, scored = spark.createDataFrame(rows, "app_id long, features array<string>, label string"), []
+
+    def proposals(alike, row_id, *keep):
+        scored.append(alike.count())
+        raw = F.when(F.col("features")[0] == "a", 0.5).when(F.col("features")[0] != "d", 0.75)
+        return alike.select(row_id, *keep, F.lit("yes").alias("predicted_class"), raw.alias("raw"))
+
+    got = {r.raw: (r.share, r.weight) for r in held_out_outcomes(test, proposals).collect()}
+    assert got == {0.5: (0.75, 40.0), 0.75: (0.75, 80.0)} and scored == [7]
+
+
 def test_interval_equals_a_plain_bootstrap(spark):
     n, only_a, only_b = 300, 60, 30
     cases = np.array([1] * only_a + [-1] * only_b + [0] * (n - only_a - only_b))
