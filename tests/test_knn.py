@@ -168,6 +168,20 @@ def test_tiles_far_away_are_passed_over(monkeypatch):
     assert 0 < sum(compared) < 2_000 * 200 / 4
 
 
+def test_round_clusters_of_many_dimensions_are_passed_over(monkeypatch):
+    monkeypatch.setattr(knn, "TILE_ROWS", 100)
+    rnd = np.random.default_rng(11)
+    centres = 12 * np.eye(16)[:5]
+    points, vectors = (rnd.normal(size=(n, 16)) + centres[np.arange(n) % 5] for n in (5_000, 400))
+    best = knn.Nearest(vectors, 3)
+    compared, matmul = [], np.matmul
+    monkeypatch.setattr(np, "matmul", lambda a, b, out: compared.append(out.size) or matmul(a, b, out=out))
+    best.offer(np.arange(5_000), np.full(5_000, "A", object), points)
+    assert 0 < sum(compared) < 5_000 * 400 / 3
+    far = np.sqrt(((vectors[:, None] - points) ** 2).sum(axis=2))
+    assert (best.ids == far.argsort(axis=1)[:, :3]).all()
+
+
 def test_blocked_shard_neighbours_equal_sql_ones(spark, monkeypatch):
     from pyspark.sql import functions as F
     train, queries, _, _ = _random_case(4, 300, 30, 6, False)
