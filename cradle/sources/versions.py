@@ -11,11 +11,12 @@ class VersionedTable:
     Spark marks a folder as complete once all of its files are in place, so the newest
     marked folder is the table.  A writer that stops half-way leaves the version before
     it as it was, also for DataFrames that still read it.  The last two versions are
-    kept; older ones are removed if this object wrote them.
+    kept; older ones are removed if this object wrote them.  ``compression`` is that of the
+    files, Spark's own choice if not given.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
+    def __init__(self, spark: SparkSession, path: str, compression: str | None = None):
+        self.spark, self.path, self.compression = spark, path, compression
         self._written: list[int] = []
 
     def _folder(self, version: int) -> str:
@@ -45,7 +46,7 @@ class VersionedTable:
         A number given again, as by a repeated micro-batch, replaces that version.
         """
         version = max(self.versions(), default=-1) + 1 if version is None else version
-        table.write.mode("overwrite").parquet(self._folder(version))
+        table.write.mode("overwrite").parquet(self._folder(version), compression=self.compression)
         self._written = [*(n for n in self._written if n != version), version]
         for old in self._written[:-2]:
             files, folder = self._hadoop(self._folder(old))
