@@ -12,7 +12,7 @@ from cradle.operators import naive_bayes as nb
 from cradle.operators.domain import ATTRIBUTES, CLASS_NAME, canonicalize
 from cradle.operators.drift import value_distance
 from cradle.operators.evaluate import accuracy_row
-from cradle.operators.history import changes, known_labels
+from cradle.operators.history import known_labels, value_changes
 from cradle.operators.selection import forward_selection
 from cradle.plans.bayes import decided_applications, split_model
 from cradle.plans.common import BUCKET_SQL, CLEAN_SQL, NORMALIZED_SQL, current_applications, normalized_applications, with_features
@@ -31,10 +31,9 @@ def nb_point_in_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     apps = read_table(spark, data_dir, "applications").select("app_id", "revision", "loaded_at", *ATTRIBUTES)
     spans = known_labels(apps, read_table(spark, data_dir, "decision_log"))
-    values = canonicalize(apps.dropDuplicates(["app_id", "revision"]), read_table(spark, data_dir, "attribute_domain"), {a: a for a in ATTRIBUTES})
-    learned = with_features(values).select("app_id", "revision", "features").join(spans, ["app_id", "revision"])
-    known = write_and_read(changes(learned.select("label", "features", "begin", "end")).groupBy("month", "label", "features").agg(F.sum("change").alias("change")).where("change <> 0"),
-                           work_path(spark, "nb_known_changes", data_dir))
+    values = canonicalize(apps, read_table(spark, data_dir, "attribute_domain"), {a: a for a in ATTRIBUTES})
+    learned = with_features(values).select("app_id", "revision", "features").dropDuplicates(["app_id", "revision"]).join(spans, ["app_id", "revision"])
+    known = write_and_read(value_changes(learned.select("label", "features", "begin", "end")), work_path(spark, "nb_known_changes", data_dir))
 
     test = decided_applications(spark, data_dir).withColumn("month", F.trunc("submitted_at", "month").cast("date"))
     months = F.broadcast(test.select(F.col("month").alias("test_month")).distinct())
@@ -44,10 +43,10 @@ def nb_point_in_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
         part = parts.groupBy("month", *keys).agg(F.sum("change").alias("change"))
         return part.join(months, F.col("month") <= F.col("test_month")).groupBy(F.col("test_month").alias("month"), *keys).agg(F.sum("change").alias("n")).where("n > 0")
 
-    classes = up_to(known, "label").withColumnRenamed("n", "class_count")
+    # Every application has a first attribute, given or missing.
+    classes = up_to(known.where("attr_idx = 0"), "label").withColumnRenamed("n", "class_count")
     classes = classes.join(classes.groupBy("month").agg(F.sum("class_count").alias("total_count")), "month")
-    cells = known.select("month", "label", "change", F.posexplode("features").alias("attr_idx", "attr_value")).where("attr_value is not null")
-    model = nb.materialize(nb.NaiveBayesModel(classes, up_to(cells, "label", "attr_idx", "attr_value").withColumnRenamed("n", "attr_count"), ("month",)),
+    model = nb.materialize(nb.NaiveBayesModel(classes, up_to(known.where("attr_value is not null"), "label", "attr_idx", "attr_value").withColumnRenamed("n", "attr_count"), ("month",)),
                            work_path(spark, "nb_known_models", data_dir))
     trained = model.classes.groupBy("month").agg(F.max("total_count").alias("n_train"))
     predicted = nb.predict(model, test.join(F.broadcast(trained.select("month")), "month"), "app_id", "features", keep=["month", "label"])

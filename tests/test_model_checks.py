@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cradle.operators.bootstrap import difference_interval, difference_intervals
 from cradle.operators.drift import value_distance
-from cradle.operators.history import changes, known_labels
+from cradle.operators.history import changes, known_labels, value_changes
 from cradle.plans.model_checks import calibrated, held_out_outcomes
 
 REVISIONS = "app_id long, revision int, loaded_at timestamp"
@@ -58,6 +59,31 @@ def test_late_rows_change_no_earlier_month(spark):
     assert all(before[m] == after[m] for m in MONTHS if m.month <= 7) and before[MONTHS[7]] != after[MONTHS[7]]
 
 
+def test_revisions_and_decisions_without_keys_or_dates(spark):
+    day = dt.datetime(2025, 3, 9)
+    revisions = [(1, 1, None), (2, 1, day), (2, 2, None), (3, None, day), (None, 1, day), (4, 1, day), (4, None, day), (5, 1, day)]
+    decisions = [(1, 1, "a", day), (2, 1, "b", None), (2, 1, "b", None), (2, 2, "c", None), (3, None, "d", day), (None, 1, "e", day), (4, 1, "f", None), (4, 1, "g", day), (5, 1, None, None)]
+    spans = known_labels(spark.createDataFrame(revisions, REVISIONS), spark.createDataFrame(decisions, DECISIONS))
+    april = dt.date(2025, 4, 1)
+    assert sorted(map(tuple, spans.collect())) == [(1, 1, "a", april, None), (2, 1, "b", april, None), (2, 2, "c", None, None), (4, 1, "g", april, None)]
+
+
+def test_only_replaced_revisions_are_dealt_out_again(spark):
+    spans = known_labels(spark.createDataFrame([], REVISIONS), spark.createDataFrame([], DECISIONS))
+    plan = spans._jdf.queryExecution().executedPlan().toString()
+    again = re.findall(r"Exchange hashpartitioning\(app_id#\d+L, revision#\d+, .*\n.*Project .*end#.*\n(.*)", plan)
+    assert len(again) == 1 and "Filter isnotnull(end#" in again[0]
+
+
+def test_changes_are_counted_by_value(spark):
+    first, second = dt.date(2025, 1, 1), dt.date(2025, 2, 1)
+    rows = [("yes", ["a", None], first, second)] * 2 + [("yes", [None, "b"], first, None), ("no", ["a", "b"], second, None), ("no", ["a", "c"], first, first)]
+    found = value_changes(spark.createDataFrame(rows, "label string, features array<string>, begin date, end date"))
+    assert {tuple(r) for r in found.collect()} == {
+        (first, "yes", 0, "a", 2), (first, "yes", 1, None, 2), (second, "yes", 0, "a", -2), (second, "yes", 1, None, -2),
+        (first, "yes", 0, None, 1), (first, "yes", 1, "b", 1), (second, "no", 0, "a", 1), (second, "no", 1, "b", 1)}
+
+
 def test_distance_of_equal_disjoint_and_empty_sides(spark):
     rows = [("a", "same", v) for v in "xxy"] + [("a", "other", v) for v in "xxx"] + [("a", "half", v) for v in ["x", None]]
     compared = spark.createDataFrame(rows, "month string, attr string, value string")
