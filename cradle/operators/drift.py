intake_model_drift: parse the intake lines once, not four times

Symptom: intake_model_drift spent most of its CPU time on parsing intake lines.
Evidence: 931 CPU seconds a GB over 0.06 GB; four stages of about 10 s each parsed all 600,000 lines: two to see whether the counts are small enough to broadcast, two to use them.
Fix: the counts of the reference values are written once and read back, and the totals are sums of these counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 890 -> 602 s, shuffle 1.10 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.30 GB, longest task 15 -> 22 s, peak JVM execution memory of a task 571 -> 571 MB; at 6 GB of input CPU 3682 -> 1883 s, shuffle 6.58 -> 6.58 GB, spill 0.00 -> 0.00 GB, read 2.69 -> 1.80 GB, longest task 47 -> 41 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 836 -> 494 s, shuffle 1.10 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.30 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 571 -> 571 MB.

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cradle.session import broadcast_if_small
+from cradle.session import broadcast_if_small, work_path
+from cradle.sources.sinks import write_and_read
 
 
 def value_distance(compared: DataFrame, reference: DataFrame, keys: list[str], value: str, by: list[str]) -> DataFrame:
@@ -16,12 +17,15 @@ def value_distance(compared: DataFrame, reference: DataFrame, keys: list[str], v
     0 for equal shares, 1 for no common value, NULL without reference rows.  NULL is a
     value like any other, and values that only one side has count in full.
 
-    Both sides are counted first, so rows of one very common value never meet.
+    Both sides are counted first, so rows of one very common value never meet.  The counts
+    of the reference are written and read back: they are needed several times, and finding
+    them may take parsing all of it.
     """
     own = compared.groupBy(*by, *keys, value).agg(F.count("*").alias("n"))
     there = reference.groupBy(*keys, value).agg(F.count("*").alias("reference_n"))
+    there = write_and_read(there, work_path(reference.sparkSession, "reference_counts"))
+    totals = broadcast_if_small(there.groupBy(*keys).agg(F.sum("reference_n").alias("reference_rows")))
     there = broadcast_if_small(there).alias("r")
-    totals = broadcast_if_small(reference.groupBy(*keys).agg(F.count("*").alias("reference_rows")))
     same = F.col(f"o.{value}").eqNullSafe(F.col(f"r.{value}"))
     for key in keys:
         same = same & (F.col(f"o.{key}") == F.col(f"r.{key}"))

@@ -94,6 +94,19 @@ def test_distance_of_equal_disjoint_and_empty_sides(spark):
     assert value_distance(compared.limit(0), reference, ["attr"], "value", ["month"]).count() == 0
 
 
+def test_reference_of_a_distance_is_computed_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def parsed(value):
+        seen.add(1)
+        return value
+
+    reference = spark.createDataFrame([("a", "x"), ("a", None), ("b", "y")], "attr string, value string").withColumn("value", F.udf(parsed)("value"))
+    compared = spark.createDataFrame([("m", "a", None), ("m", "a", "x"), ("m", None, "x"), ("m", "c", "x")], "month string, attr string, value string")
+    found = {r.attr: (r.n_rows, r.distance) for r in value_distance(compared, reference, ["attr"], "value", ["month"]).collect()}
+    assert found == {"a": (2, 0.0), "c": (1, None)} and seen.value == 3
+
+
 def rising_curve(points):
     """Pools neighbours until no value falls."""
     blocks = []
