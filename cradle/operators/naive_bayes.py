nb_predict: score each application with less work

Symptom: nb_predict spent most of its CPU time on scoring applications.
Evidence: 1424 CPU seconds a GB over 0.06 GB; the stage that scores took 63 of its task seconds. Each value was searched among the values of all attributes and then again for each class, and every score was rounded before it was compared.
Fix: a value is searched among those of its own attribute and found with the likelihoods of all classes. Only scores that are close enough to tie are rounded.
Effect: at 1 GB of input CPU 942 -> 849 s, shuffle 1.17 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 16 -> 22 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3989 -> 3117 s, shuffle 7.05 -> 7.05 GB, spill 0.00 -> 0.00 GB, read 2.90 -> 2.90 GB, longest task 49 -> 61 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 980 -> 842 s, shuffle 1.17 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -111,13 +111,9 @@ def fit(df: DataFrame, features_col: str = "features", label_col: str = "label",
     return NaiveBayesModel(classes=classes, counts=counts, group=tuple(group))
 
 
-def _cell_key(pos: Column, value: Column) -> Column:
-    return F.concat(pos.cast("string"), F.lit("\u0001"), value)
-
-
 def _model_row(model: NaiveBayesModel) -> DataFrame:
-    """The model as one row: ``cls`` (classes sorted by label) and ``lik``
-    (map from position-and-value to a map from label to log-likelihood)."""
+    """The model as one row: ``cls`` (classes sorted by label) and ``lik`` (map from
+    position to a map from value to its log-likelihoods, in the order of ``cls``)."""
     g = list(model.group)
     cls = model.classes.select(
         *g, "label",
@@ -127,23 +123,18 @@ def _model_row(model: NaiveBayesModel) -> DataFrame:
     cls_row = cls.groupBy(*g).agg(
         F.array_sort(F.collect_list(F.struct("label", "log_prior", "log_unseen"))).alias("cls")
     )
-    lik = model.likelihoods().select(
-        *g, _cell_key(F.col("attr_idx"), F.col("attr_value")).alias("key"),
-        "label",
-        F.log("likelihood").alias("ll"),
-    )
-    per_key = lik.groupBy(*g, "key").agg(F.map_from_entries(F.collect_list(F.struct("label", "ll"))).alias("m"))
-    lik_row = per_key.groupBy(*g).agg(
-        F.coalesce(
-            F.map_from_entries(F.collect_list(F.struct("key", "m"))),
-            F.create_map().cast("map<string,map<string,double>>"),
-        ).alias("lik")
-    )
+    per_value = model.likelihoods().groupBy(*g, "attr_idx", "attr_value").agg(
+        F.map_from_entries(F.collect_list(F.struct("label", F.log("likelihood").alias("ll")))).alias("by_label"))
+    per_value = per_value.join(F.broadcast(cls_row), g) if g else per_value.crossJoin(F.broadcast(cls_row))
+    in_order = F.transform("cls", lambda c: F.coalesce(F.try_element_at(F.col("by_label"), c["label"]), c["log_unseen"]))
+    per_position = per_value.groupBy(*g, "attr_idx").agg(
+        F.map_from_entries(F.collect_list(F.struct("attr_value", in_order.alias("lls")))).alias("found"))
+    none = F.create_map().cast("map<int,map<string,array<double>>>")
+    lik_row = per_position.groupBy(*g).agg(
+        F.coalesce(F.map_from_entries(F.collect_list(F.struct("attr_idx", "found"))), none).alias("lik"))
     if not g:
         return cls_row.crossJoin(lik_row)
-    return cls_row.join(lik_row, g, "left").withColumn(
-        "lik", F.coalesce(F.col("lik"), F.create_map().cast("map<string,map<string,double>>"))
-    )
+    return cls_row.join(lik_row, g, "left").withColumn("lik", F.coalesce(F.col("lik"), none))
 
 
 def _features(features_col: str) -> Column:
@@ -154,14 +145,15 @@ def _features(features_col: str) -> Column:
 def _scored(model: NaiveBayesModel, queries: DataFrame, features_col: str) -> DataFrame:
     """Queries with a ``_scores`` array of (label, log_score), in label order.
 
-    Each cell is looked up once; all classes then read what was found.
+    Each cell is looked up once, among the values of its position alone; every class
+    then reads its own place in what was found.
     """
     model_row = F.broadcast(_model_row(model))
-    found = F.transform(_features(features_col), lambda v, i: F.try_element_at(F.col("lik"), _cell_key(i, v)))
+    found = F.transform(_features(features_col), lambda v, i: F.try_element_at(F.try_element_at(F.col("lik"), i), v))
 
     def class_scores(cells: Column) -> Column:
-        def score(c: Column) -> Column:
-            total = F.aggregate(cells, c["log_prior"], lambda acc, cell: acc + F.coalesce(F.try_element_at(cell, c["label"]), c["log_unseen"]))
+        def score(c: Column, place: Column) -> Column:
+            total = F.aggregate(cells, c["log_prior"], lambda acc, cell: acc + F.coalesce(F.get(cell, place), c["log_unseen"]))
             return F.struct(c["label"].alias("label"), total.alias("log_score"))
         return F.transform(F.col("cls"), score)
 
@@ -230,13 +222,19 @@ def _with_scores(model: NaiveBayesModel, queries: DataFrame, features_col: str)
 
 
 def _best(scores: Column) -> Column:
-    """The (label, log_score) with the highest rounded score; first (smallest label) on ties."""
+    """The (label, log_score) with the highest rounded score; first (smallest label) on ties.
+
+    Rounding takes longer than all the rest, so only scores that may round to the same
+    number are rounded.
+    """
+    def beats(x: Column, acc: Column) -> Column:
+        rounded = F.round(x, SCORE_DECIMALS) > F.round(acc, SCORE_DECIMALS)
+        return (x > acc) & ((x > acc + 10 * 10.0 ** -SCORE_DECIMALS) | rounded)
+
     return F.aggregate(
         F.slice(scores, 2, F.greatest(F.size(scores) - 1, F.lit(0))),
         F.element_at(scores, 1),
-        lambda acc, x: F.when(
-            F.round(x["log_score"], SCORE_DECIMALS) > F.round(acc["log_score"], SCORE_DECIMALS), x
-        ).otherwise(acc),
+        lambda acc, x: F.when(beats(x["log_score"], acc["log_score"]), x).otherwise(acc),
     )
 
 

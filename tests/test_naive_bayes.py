@@ -142,3 +142,18 @@ def test_tied_classes_share_probability(spark):
     model = nb.fit(spark.createDataFrame([(0, ["v"], "b"), (1, ["v"], "a")], TRAIN_SCHEMA))
     row = nb.predict_with_probability(model, _queries(spark, [(5, ["v"])])).collect()[0]
     assert row.predicted_class == "a" and row.probability == pytest.approx(0.5)
+
+
+def test_values_are_looked_up_by_position_with_all_classes_in_order(weather):
+    row = nb._model_row(weather).first()
+    assert [c.label for c in row.cls] == ["no", "yes"] and set(row.lik) == {0, 1, 2, 3}
+    assert set(row.lik[0]) == {"sunny", "overcast", "rain"}
+    assert row.lik[0]["overcast"] == pytest.approx([math.log(1 / 5), math.log(3 / 7)])
+
+
+def test_best_score_equals_comparing_rounded_scores(spark):
+    steps = [0.0, 4e-10, 6e-10, 1.4e-9, 9e-9, 1.1e-8, 1e-3]
+    rows = [[("a", -7.5), ("b", -7.5 + x), ("c", -7.5 + y)] for x in steps for y in steps] + [[("a", -1.0), ("b", None)], [("a", -2.0)]]
+    df = spark.createDataFrame([(r,) for r in rows], "s array<struct<label:string,log_score:double>>")
+    expected = [max(r, key=lambda c: -math.inf if c[1] is None else round(c[1], 9)) for r in rows]
+    assert [tuple(r[0]) for r in df.select(nb._best(F.col("s"))).collect()] == expected
